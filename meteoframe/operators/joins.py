@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a side may have to be broadcast on purpose.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count is one small job over a side expected to be small (a reference
+    list, a version history).  Above the bound the side is left to the planner,
+    which shuffles both sides (and adaptive execution still broadcasts it if its
+    real size turns out small).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
