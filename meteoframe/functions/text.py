@@ -57,8 +57,9 @@ def tenths_text(c) -> Column:
     """Round half away from zero to one decimal and print exactly one decimal
     digit, never an exponent and never '-0.0'; NaN prints 'NaN'."""
     x = _col(c)
-    rounded = x.try_cast("decimal(38,10)").try_cast("decimal(38,1)")
-    printed = F.regexp_replace(rounded.cast("string"), r"^-(0\.0)$", "$1")
+    # The cast rounds the shortest decimal form of the double half away from
+    # zero; a decimal has no negative zero, so -0.04 prints '0.0'.
+    printed = x.try_cast("decimal(38,1)").cast("string")
     return F.when(F.isnan(x), F.lit("NaN")).otherwise(printed)
 
 
@@ -69,3 +70,28 @@ def double_literal_text(c) -> Column:
     return F.when(
         plain.rlike(r"^-?\d+$"), F.concat(plain, F.lit(".0"))
     ).otherwise(plain)
+
+
+def python_float_text(c) -> Column:
+    """Text of a double as Python's ``str`` prints a float: shortest
+    round-trip digits, '.0' on whole values, and scientific notation below
+    1e-4 and from 1e16 (mantissa without '.0', exponent of at least two
+    digits with its sign, e.g. '1e-05', '1.5e+16')."""
+    x = _col(c)
+    s = x.cast("string")
+    # Java prints these ranges in scientific form too, as 'd.dddE-5'.
+    mantissa = F.regexp_replace(F.regexp_extract(s, r"^(-?\d(\.\d+)?)E", 1), r"\.0$", "")
+    exponent = F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
+    scientific = F.concat(
+        mantissa,
+        F.lit("e"),
+        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
+    )
+    tiny_or_huge = (x != 0) & ((F.abs(x) < 1e-4) | (F.abs(x) >= 1e16)) & s.contains("E")
+    return (
+        F.when(F.isnan(x), F.lit("nan"))
+        .when(F.abs(x) == float("inf"), F.when(x > 0, F.lit("inf")).otherwise(F.lit("-inf")))
+        .when(tiny_or_huge, scientific)
+        .otherwise(double_literal_text(x))
+    )

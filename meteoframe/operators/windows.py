@@ -25,14 +25,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_seconds(c) -> Column:
     """Seconds since 1970-01-01 00:00 of a zoneless timestamp, on the wall
     clock (no zone involved)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, c)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, c)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

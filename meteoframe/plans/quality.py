@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.operators.quality import below, freshness, null_rows, outside, pass_or_fail, repeated_values
@@ -22,13 +22,16 @@ UNIQUE_PLACE_COLUMNS = ["city_id", "city_name"]
 
 TEMPERATURE_LOW, TEMPERATURE_HIGH = -90.0, 60.0
 
-# (check, column, failing-row predicate) for the reading checks.
-READING_CHECKS = [
-    *[("not_null", c, F.col(c).isNull()) for c in REQUIRED_READING_COLUMNS],
-    ("temperature_range", "temperature_c", outside("temperature_c", TEMPERATURE_LOW, TEMPERATURE_HIGH)),
-    ("precipitation_non_negative", "precipitation_mm", below("precipitation_mm", 0.0)),
-    ("wind_speed_non_negative", "wind_speed_kmh", below("wind_speed_kmh", 0.0)),
-]
+
+
+def reading_checks() -> list[tuple[str, str, Column]]:
+    """(check, column, failing-row predicate) for the seven reading checks."""
+    return [
+        *[("not_null", c, F.col(c).isNull()) for c in REQUIRED_READING_COLUMNS],
+        ("temperature_range", "temperature_c", outside("temperature_c", TEMPERATURE_LOW, TEMPERATURE_HIGH)),
+        ("precipitation_non_negative", "precipitation_mm", below("precipitation_mm", 0.0)),
+        ("wind_speed_non_negative", "wind_speed_kmh", below("wind_speed_kmh", 0.0)),
+    ]
 
 WARN_AFTER = dt.timedelta(hours=2)
 ERROR_AFTER = dt.timedelta(hours=24)
@@ -36,11 +39,12 @@ ERROR_AFTER = dt.timedelta(hours=24)
 
 def reading_failure_counts(staged: DataFrame) -> DataFrame:
     """(check, column, failures) for the seven reading checks, one scan."""
-    wide = staged.agg(*[F.count_if(p).alias(f"c{i}") for i, (_, _, p) in enumerate(READING_CHECKS)])
+    checks = reading_checks()
+    wide = staged.agg(*[F.count_if(p).alias(f"c{i}") for i, (_, _, p) in enumerate(checks)])
     rows = F.array(
         *[
             F.struct(F.lit(check).alias("check"), F.lit(col).alias("column"), F.col(f"c{i}").cast("bigint").alias("failures"))
-            for i, (check, col, _) in enumerate(READING_CHECKS)
+            for i, (check, col, _) in enumerate(checks)
         ]
     )
     return wide.select(F.inline(rows))
