@@ -94,17 +94,23 @@ def update_fact_table(
 BATCH = "load_batch"
 
 
+def hourly_batches(keyed: DataFrame) -> DataFrame:
+    """Tag rows with their load batch: ``loaded_at`` truncated to the hour."""
+    return keyed.withColumn(BATCH, F.date_trunc("hour", F.col("loaded_at")))
+
+
 def replay_admissions(
     keyed: DataFrame,
     mark: Optional[DataFrame] = None,
 ) -> DataFrame:
-    """Rows admitted when the load batches (``loaded_at`` truncated to the
-    hour) are applied in order, each under the global high-water rule.
+    """Rows admitted when the batches in column ``load_batch`` (hourly load
+    batches when the column is absent) are applied in order, each under the
+    global high-water rule.
 
     ``mark`` optionally holds one row (``fact_rows``, ``mark``) describing a
     fact that already exists before the first batch.
     """
-    batched = keyed.withColumn(BATCH, F.date_trunc("hour", F.col("loaded_at")))
+    batched = keyed if BATCH in keyed.columns else hourly_batches(keyed)
     per_batch = batched.groupBy(BATCH).agg(
         F.max("measured_at").alias("_batch_max"), F.count(F.lit(1)).alias("_batch_rows")
     )
@@ -131,8 +137,9 @@ def replay_hourly(
     keyed: DataFrame,
     output_dir: str,
 ) -> DataFrame:
-    """Replay every load batch not yet applied into the fact at
-    ``output_dir/fact`` and return the whole fact.
+    """Replay every batch not yet applied into the fact at ``output_dir/fact``
+    and return the whole fact.  Batches are the ``load_batch`` column when
+    present, else hourly load batches.
 
     Each run writes the rows it admits to ``fact/run=<first batch>`` and then
     records the batches it applied in ``progress/run=<first batch>``.  A
@@ -141,26 +148,22 @@ def replay_hourly(
     applied twice.
     """
     fact_path, progress_path = f"{output_dir}/fact", f"{output_dir}/progress"
-    batched = keyed.withColumn(BATCH, F.date_trunc("hour", F.col("loaded_at")))
+    batched = keyed if BATCH in keyed.columns else hourly_batches(keyed)
     state = None
     if exists(spark, progress_path):
         done = spark.read.parquet(progress_path)
         last = done.agg(F.max(BATCH).alias("_last"))
         batched = batched.crossJoin(F.broadcast(last)).where(F.col(BATCH) > F.col("_last")).drop("_last")
         state = done.agg(F.sum("rows_admitted").alias("fact_rows"), F.max("mark_after").alias("mark"))
-    pending = batched.drop(BATCH)
-    first = pending.agg(F.min(F.date_trunc("hour", F.col("loaded_at"))).alias("b")).collect()[0]["b"]
+    pending = batched
+    first = pending.agg(F.min(BATCH).alias("b")).collect()[0]["b"]
     if first is not None:
-        run = first.strftime("%Y%m%d%H")
+        run = first.strftime("%Y%m%d%H%M%S%f")
         rows = replay_admissions(pending, state)
-        write_table(rows.drop(BATCH), f"{fact_path}/run={run}")
+        write_table(rows, f"{fact_path}/run={run}")
         applied = spark.read.parquet(f"{fact_path}/run={run}")
-        progress = pending.withColumn(BATCH, F.date_trunc("hour", F.col("loaded_at"))).groupBy(BATCH).agg(
-            F.max("measured_at").alias("_m")
-        )
-        counts = applied.groupBy(F.date_trunc("hour", F.col("loaded_at")).alias(BATCH)).agg(
-            F.count(F.lit(1)).alias("rows_admitted")
-        )
+        progress = pending.groupBy(BATCH).agg(F.max("measured_at").alias("_m"))
+        counts = applied.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows_admitted"))
         w = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0)
         prog = progress.join(counts, BATCH, "left").select(
             BATCH,
