@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
+from meteoframe.functions.exact import exact_avg, exact_sum
 from meteoframe.operators.ranking import with_ranks
 from meteoframe.operators.windows import Rolling, null_safe_join, number_rows, rolling_rows, rolling_time
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
@@ -40,15 +41,16 @@ DAILY_COLUMNS = ["avg_temp", "max_temp", "min_temp", "total_precip", "avg_wind"]
 
 
 def city_statistics(fact: DataFrame) -> DataFrame:
-    """Seven statistics per place name over all rows given."""
+    """Seven statistics per place name over all rows given.  Means and totals
+    are exact (order-independent), so equal statistics rank as ties."""
     return fact.groupBy("city_name").agg(
-        F.avg("temperature_c").alias("avg_temperature_c"),
+        exact_avg("temperature_c").alias("avg_temperature_c"),
         F.max("temperature_c").alias("max_temperature_c"),
         F.min("temperature_c").alias("min_temperature_c"),
-        F.avg("wind_speed_kmh").alias("avg_wind_speed_kmh"),
+        exact_avg("wind_speed_kmh").alias("avg_wind_speed_kmh"),
         F.max("wind_speed_kmh").alias("max_wind_speed_kmh"),
-        F.avg("precipitation_mm").alias("avg_precipitation_mm"),
-        F.sum("precipitation_mm").alias("total_precipitation_mm"),
+        exact_avg("precipitation_mm").alias("avg_precipitation_mm"),
+        exact_sum("precipitation_mm").alias("total_precipitation_mm"),
     )
 
 
@@ -58,13 +60,14 @@ def rank_cities(stats: DataFrame) -> DataFrame:
 
 
 def daily_statistics(fact: DataFrame) -> DataFrame:
-    """Five statistics per place name and local date of ``measured_at``."""
+    """Five statistics per place name and local date of ``measured_at``
+    (exact means and totals)."""
     return fact.groupBy("city_name", local_date("measured_at").alias("weather_date")).agg(
-        F.avg("temperature_c").alias("avg_temp"),
+        exact_avg("temperature_c").alias("avg_temp"),
         F.max("temperature_c").alias("max_temp"),
         F.min("temperature_c").alias("min_temp"),
-        F.sum("precipitation_mm").alias("total_precip"),
-        F.avg("wind_speed_kmh").alias("avg_wind"),
+        exact_sum("precipitation_mm").alias("total_precip"),
+        exact_avg("wind_speed_kmh").alias("avg_wind"),
     )
 
 
@@ -225,16 +228,22 @@ _FACT = f"({FACT_SQL}) f"
 _LATEST = f"({LATEST_LOADS_SQL}) f"
 
 
+def _exact_sql(fn: str, c: str) -> str:
+    total = f"sum(CASE WHEN NOT isnan({c}) THEN CAST({c} AS DECIMAL(38,8)) END)"
+    value = f"CAST({total} AS DOUBLE)" if fn == "sum" else f"CAST({total} AS DOUBLE) / count({c})"
+    return f"CASE WHEN count(*) FILTER (WHERE isnan({c})) > 0 THEN CAST('NaN' AS DOUBLE) ELSE {value} END"
+
+
 def _city_stats_sql(src: str) -> str:
     return f"""
 SELECT city_name,
-       avg(temperature_c) AS avg_temperature_c,
+       {_exact_sql('avg', 'temperature_c')} AS avg_temperature_c,
        max(temperature_c) AS max_temperature_c,
        min(temperature_c) AS min_temperature_c,
-       avg(wind_speed_kmh) AS avg_wind_speed_kmh,
+       {_exact_sql('avg', 'wind_speed_kmh')} AS avg_wind_speed_kmh,
        max(wind_speed_kmh) AS max_wind_speed_kmh,
-       avg(precipitation_mm) AS avg_precipitation_mm,
-       sum(precipitation_mm) AS total_precipitation_mm
+       {_exact_sql('avg', 'precipitation_mm')} AS avg_precipitation_mm,
+       {_exact_sql('sum', 'precipitation_mm')} AS total_precipitation_mm
 FROM {src} GROUP BY city_name"""
 
 
@@ -251,9 +260,9 @@ FROM ({_city_stats_sql(src)}) s"""
 def _daily_sql(src: str) -> str:
     return f"""
 SELECT city_name, CAST(measured_at AS DATE) AS weather_date,
-       avg(temperature_c) AS avg_temp, max(temperature_c) AS max_temp,
-       min(temperature_c) AS min_temp, sum(precipitation_mm) AS total_precip,
-       avg(wind_speed_kmh) AS avg_wind
+       {_exact_sql('avg', 'temperature_c')} AS avg_temp, max(temperature_c) AS max_temp,
+       min(temperature_c) AS min_temp, {_exact_sql('sum', 'precipitation_mm')} AS total_precip,
+       {_exact_sql('avg', 'wind_speed_kmh')} AS avg_wind
 FROM {src} GROUP BY city_name, CAST(measured_at AS DATE)"""
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
+from meteoframe.functions.exact import decimal_sum, finish_mean, finish_sum, nan_count
 from meteoframe.plans.quality import reading_checks
 from meteoframe.plans.staging import stage_readings
 from meteoframe.sources.sinks import workspace
@@ -33,44 +34,52 @@ def partials_per_batch(stream: DataFrame, keys: list[Column], aggs: list[Column]
     return timed.groupBy(F.col(BATCH_TIME), *keys).agg(*aggs)
 
 
-def _mean(total: str, n: str) -> Column:
-    return F.try_divide(F.sum(total), F.sum(n))
-
-
-# Partial aggregates of the city and daily statistics.
+# Partial aggregates of the city and daily statistics: exact decimal sums,
+# counts and NaN counts, so merging partials in any grouping gives exactly the
+# batch statistics.
 def _stat_partials() -> list[Column]:
-    return [
-        F.sum("temperature_c").alias("t_sum"),
-        F.count("temperature_c").alias("t_n"),
+    out = []
+    for short, column in (("t", "temperature_c"), ("w", "wind_speed_kmh"), ("p", "precipitation_mm")):
+        out += [
+            decimal_sum(column).alias(f"{short}_sum"),
+            F.count(column).alias(f"{short}_n"),
+            nan_count(column).alias(f"{short}_nan"),
+        ]
+    out += [
         F.max("temperature_c").alias("t_max"),
         F.min("temperature_c").alias("t_min"),
-        F.sum("wind_speed_kmh").alias("w_sum"),
-        F.count("wind_speed_kmh").alias("w_n"),
         F.max("wind_speed_kmh").alias("w_max"),
-        F.sum("precipitation_mm").alias("p_sum"),
-        F.count("precipitation_mm").alias("p_n"),
     ]
+    return out
+
+
+def _mean(short: str) -> Column:
+    return finish_mean(F.sum(f"{short}_sum"), F.sum(f"{short}_n"), F.sum(f"{short}_nan"))
+
+
+def _total(short: str) -> Column:
+    return finish_sum(F.sum(f"{short}_sum"), F.sum(f"{short}_nan"))
 
 
 def merge_city_stats(partials: DataFrame) -> DataFrame:
     return partials.groupBy("city_name").agg(
-        _mean("t_sum", "t_n").alias("avg_temperature_c"),
+        _mean("t").alias("avg_temperature_c"),
         F.max("t_max").alias("max_temperature_c"),
         F.min("t_min").alias("min_temperature_c"),
-        _mean("w_sum", "w_n").alias("avg_wind_speed_kmh"),
+        _mean("w").alias("avg_wind_speed_kmh"),
         F.max("w_max").alias("max_wind_speed_kmh"),
-        _mean("p_sum", "p_n").alias("avg_precipitation_mm"),
-        F.sum("p_sum").alias("total_precipitation_mm"),
+        _mean("p").alias("avg_precipitation_mm"),
+        _total("p").alias("total_precipitation_mm"),
     )
 
 
 def merge_daily_stats(partials: DataFrame) -> DataFrame:
     return partials.groupBy("city_name", "weather_date").agg(
-        _mean("t_sum", "t_n").alias("avg_temp"),
+        _mean("t").alias("avg_temp"),
         F.max("t_max").alias("max_temp"),
         F.min("t_min").alias("min_temp"),
-        F.sum("p_sum").alias("total_precip"),
-        _mean("w_sum", "w_n").alias("avg_wind"),
+        _total("p").alias("total_precip"),
+        _mean("w").alias("avg_wind"),
     )
 
 
