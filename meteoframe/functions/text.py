@@ -19,31 +19,17 @@ def plain_double_text(c) -> Column:
     """Shortest round-trip decimal without exponent, trailing zeros or '.0'.
 
     47.31 -> '47.31', 13.0 -> '13', -0.5 -> '-0.5', 1e-05 -> '0.00001'.
-    NaN and infinities print as Spark spells them ('NaN', 'Infinity').
+    Spark prints a double in its shortest round-trip form, switching to an
+    exponent below 1e-3 and from 1e7; those values are re-spelled through a
+    decimal of the same digits (exact for magnitudes 1e-20 to 1e18, beyond
+    which the exponent form is kept).  NaN and infinities print as Spark
+    spells them ('NaN', 'Infinity').
     """
-    s = _col(c).cast("string")
-    sign = F.regexp_extract(s, _SCIENTIFIC, 1)
-    digits_raw = F.concat(
-        F.regexp_extract(s, _SCIENTIFIC, 2), F.regexp_extract(s, _SCIENTIFIC, 3)
-    )
-    digits = F.regexp_replace(digits_raw, "0+$", "")
-    exponent = F.regexp_extract(s, _SCIENTIFIC, 4).try_cast("int")
-    point = exponent + F.lit(1)
-    n = F.length(digits)
-    expanded = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n)))
-        .otherwise(
-            F.concat(
-                digits.substr(F.lit(1), point),
-                F.lit("."),
-                digits.substr(point + 1, n - point),
-            )
-        )
-    )
-    return F.when(s.rlike(_SCIENTIFIC), F.concat(sign, expanded)).otherwise(
-        F.regexp_replace(s, r"\.0$", "")
-    )
+    x = _col(c)
+    s = x.cast("string")
+    widened = x.try_cast("decimal(38,20)").cast("string")
+    expanded = F.regexp_replace(F.regexp_replace(widened, "0+$", ""), r"\.$", "")
+    return F.when(s.contains("E"), F.coalesce(expanded, s)).otherwise(F.regexp_replace(s, r"\.0$", ""))
 
 
 def timestamp_millis_text(c) -> Column:
@@ -79,19 +65,16 @@ def python_float_text(c) -> Column:
     digits with its sign, e.g. '1e-05', '1.5e+16')."""
     x = _col(c)
     s = x.cast("string")
-    # Java prints these ranges in scientific form too, as 'd.dddE-5'.
-    mantissa = F.regexp_replace(F.regexp_extract(s, r"^(-?\d(\.\d+)?)E", 1), r"\.0$", "")
-    exponent = F.regexp_extract(s, r"E(-?\d+)$", 1).try_cast("int")
-    scientific = F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
-    tiny_or_huge = (x != 0) & ((F.abs(x) < 1e-4) | (F.abs(x) >= 1e16)) & s.contains("E")
+    # Spark prints those ranges in exponent form too ('1.0E-5', '1.5E16').
+    sci = F.regexp_replace(s, r"\.0E", "E")
+    sci = F.regexp_replace(sci, r"E(\d)$", "e+0$1")
+    sci = F.regexp_replace(sci, r"E(\d\d+)$", "e+$1")
+    sci = F.regexp_replace(sci, r"E-(\d)$", "e-0$1")
+    sci = F.regexp_replace(sci, r"E-(\d\d+)$", "e-$1")
+    tiny_or_huge = s.contains("E") & ((F.abs(x) < 1e-4) | (F.abs(x) >= 1e16))
     return (
         F.when(F.isnan(x), F.lit("nan"))
         .when(F.abs(x) == float("inf"), F.when(x > 0, F.lit("inf")).otherwise(F.lit("-inf")))
-        .when(tiny_or_huge, scientific)
+        .when(tiny_or_huge, sci)
         .otherwise(double_literal_text(x))
     )

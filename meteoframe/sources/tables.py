@@ -31,6 +31,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A small table stored as one file is read by one task, and every narrow
+    step after it (casts, hashing, JSON parsing) stays in that task.  Such a
+    scan is redistributed round-robin over the default parallelism; a large
+    table, whose scan already has at least that many splits, is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stream_table(
     spark: SparkSession,
     root: str,
@@ -54,11 +69,11 @@ def stream_table(
 
 
 def raw_weather(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "raw_weather"), schemas.RAW_WEATHER)
+    return spread(read_table(spark, table_path(root, "raw_weather"), schemas.RAW_WEATHER))
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "responses"), schemas.RESPONSES)
+    return spread(read_table(spark, table_path(root, "responses"), schemas.RESPONSES))
 
 
 def locations(spark: SparkSession, root: str) -> DataFrame:
