@@ -20,9 +20,10 @@ computed by partial aggregation and joined back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 def epoch_seconds(c) -> Column:
@@ -49,15 +50,24 @@ def number_rows(
     piece: str,
     order: list[Column],
     out: str = "_pos",
+    piece_aggs: tuple[Column, ...] = (),
+    group_values: dict[str, Callable[[WindowSpec], Column]] | None = None,
 ) -> DataFrame:
     """Add ``out``: the row's 1-based position within ``group`` under ``order``.
 
     ``piece`` is a column whose ascending order (NULL last) agrees with the
     first key of ``order``; rows are numbered inside (group, piece) pieces and
     offset by the sizes of the earlier pieces of the group.
+
+    ``piece_aggs`` adds aggregates to the small per-piece table and
+    ``group_values`` (name -> function of the whole-group window over that
+    table) turns them into group-level values joined to every row in the same
+    pass -- for example a group mean, without another scan of ``df``.
     """
-    counts = df.groupBy(*group, piece).agg(F.count(F.lit(1)).alias("_piece_rows"))
+    counts = df.groupBy(*group, piece).agg(F.count(F.lit(1)).alias("_piece_rows"), *piece_aggs)
     by_piece = Window.partitionBy(*group).orderBy(F.col(piece).asc_nulls_last())
+    whole = Window.partitionBy(*group)
+    extra = [fn(whole).alias(name) for name, fn in (group_values or {}).items()]
     offsets = counts.select(
         *group,
         piece,
@@ -65,6 +75,7 @@ def number_rows(
             F.sum("_piece_rows").over(by_piece.rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_piece_start"),
+        *extra,
     )
     joined = null_safe_join(df, offsets, group + [piece])
     within = Window.partitionBy(*group, piece).orderBy(*order)

@@ -47,11 +47,10 @@ def latest_loads(fact: DataFrame) -> DataFrame:
 
 
 def by_date(fact: DataFrame) -> DataFrame:
-    """Fact rows with their date partition, range-partitioned on (date, key)
-    so each task writes one or a few dates and a large date still spreads
-    over many tasks."""
-    dated = fact.withColumn(PARTITION, local_date("measured_at"))
-    return dated.repartitionByRange(F.col(PARTITION).asc_nulls_last(), F.col("weather_id"))
+    """Fact rows with their date partition, rebalanced on the date before a
+    write: adaptive execution splits a large date over several tasks and
+    merges small ones, so each file holds one date at a reasonable size."""
+    return fact.withColumn(PARTITION, local_date("measured_at")).hint("rebalance", PARTITION)
 
 
 def write_fact(fact: DataFrame, path: str) -> None:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
-from meteoframe.functions.exact import exact_avg, exact_sum
+from meteoframe.functions.exact import decimal_sum, exact_avg, exact_sum, finish_mean, nan_count
 from meteoframe.operators.ranking import with_ranks
-from meteoframe.operators.windows import Rolling, null_safe_join, number_rows, rolling_rows, rolling_time
+from meteoframe.operators.windows import Rolling, number_rows, rolling_rows, rolling_time
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
 from meteoframe.sources.sinks import workspace, write_table
 
@@ -115,11 +115,27 @@ def trend_order():
 def trends(fact: DataFrame) -> DataFrame:
     """Per-row trend measures per place name over row-count frames.
 
-    Rows are numbered per name (pieces of one place-hour), windowed in blocks
-    with a halo of 167 rows, and the name's overall mean is joined back from a
-    grouped aggregate.
+    Rows are numbered per name (pieces of one place-hour) and windowed in
+    blocks with a halo of 167 rows.  The name's overall mean comes from the
+    small per-piece table built for the numbering, so the fact is not scanned
+    again for it.
     """
-    numbered = number_rows(fact, ["city_name"], "measured_at", trend_order())
+    numbered = number_rows(
+        fact,
+        ["city_name"],
+        "measured_at",
+        trend_order(),
+        piece_aggs=(
+            decimal_sum("temperature_c").alias("_t_sum"),
+            F.count("temperature_c").alias("_t_n"),
+            nan_count("temperature_c").alias("_t_nan"),
+        ),
+        group_values={
+            "temperature_overall_avg_c": lambda w: finish_mean(
+                F.sum("_t_sum").over(w), F.sum("_t_n").over(w), F.sum("_t_nan").over(w)
+            )
+        },
+    )
     rolled = rolling_rows(
         numbered,
         ["city_name"],
@@ -132,9 +148,7 @@ def trends(fact: DataFrame) -> DataFrame:
             Rolling("temperature_7d_avg_c", "avg", "temperature_c", 167),
         ],
     )
-    overall = fact.groupBy("city_name").agg(F.avg("temperature_c").alias("temperature_overall_avg_c"))
-    joined = null_safe_join(rolled, overall, ["city_name"])
-    return joined.withColumn(
+    return rolled.withColumn(
         "temperature_change_c", F.col("temperature_c") - F.col("temperature_previous_hour_c")
     ).select(*TREND_COLUMNS)
 
