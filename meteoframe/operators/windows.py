@@ -132,7 +132,7 @@ def rolling_time(
     group: list[str],
     time_col: str,
     measures: list[Rolling],
-    block_seconds: int = 28 * 24 * 3600,
+    block_seconds: int = 12 * 7 * 24 * 3600,
 ) -> DataFrame:
     """Time frames ``(t - preceding seconds, t]`` per group on a zoneless
     timestamp; measures use ``preceding`` as the frame length in seconds."""

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
 from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
-from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.plans.fact import FACT_SQL as _FACT_SQL
 from meteoframe.plans.fact import PARTITION, by_date, fact_from_source, read_fact, write_fact
 from meteoframe.sources import schemas
@@ -126,7 +125,9 @@ def replay_admissions(
             F.greatest("_mark", "mark").alias("_mark"),
             (F.col("_before") + F.col("fact_rows")).alias("_before"),
         )
-    joined = batched.join(broadcast_if_small(marks), BATCH)
+    # One row per batch: adaptive execution broadcasts it once its real size
+    # is known, without computing the marks twice.
+    joined = batched.join(marks, BATCH)
     t, m = F.col("measured_at"), F.col("_mark")
     keep = (F.col("_before") == 0) | (t.isNotNull() & (m.isNull() | (t > m)))
     return joined.where(keep).drop("_mark", "_before")
