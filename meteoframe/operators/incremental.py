@@ -7,7 +7,7 @@ with one row per key), so nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoframe.operators.windows import null_safe_join

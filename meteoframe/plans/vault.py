@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.keys import surrogate_key
 from meteoframe.operators.quality import pass_or_fail
-from meteoframe.operators.vault import audit_columns, hub, link, satellite
+from meteoframe.operators.vault import hub, link, satellite
 from meteoframe.plans.fact import key_sql
 from meteoframe.plans.staging import STAGED_READINGS_SQL, stage_readings
 from meteoframe.sources import schemas, tables
@@ -32,59 +32,51 @@ MEASURES = [
 ]
 
 
-def _with_as_of(staged: DataFrame, as_of: dt.datetime | None) -> tuple[DataFrame, Column]:
-    """Attach the load date as a column: the given ``as_of`` or the newest
-    load time (a one-row aggregate broadcast to every row)."""
+def _load_date(as_of: dt.datetime | None) -> Column:
+    return F.lit(as_of).cast("timestamp_ntz")
+
+
+def _stamp(df: DataFrame, staged: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    """Without ``as_of``, set ``load_date`` to the newest load time of the
+    readings (a one-row aggregate broadcast to the rows)."""
     if as_of is not None:
-        return staged, F.lit(as_of).cast("timestamp_ntz")
-    newest = staged.agg(F.max("loaded_at").alias("_as_of"))
-    return staged.crossJoin(F.broadcast(newest)), F.col("_as_of")
+        return df
+    newest = staged.agg(F.max("loaded_at").alias("load_date"))
+    return df.drop("load_date").crossJoin(F.broadcast(newest)).select(*df.columns)
 
 
 def city_hub(staged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    df, load = _with_as_of(staged, as_of)
-    cols = ["city_name", "latitude", "longitude"]
-    if as_of is None:
-        cols = cols + ["_as_of"]
-    out = hub(df, ["city_name"], cols, "hub_city_hk", load, SOURCE)
-    return out.select("hub_city_hk", "city_name", "latitude", "longitude", "load_date", "record_source")
+    """One row per distinct (name, latitude, longitude), keyed on the name."""
+    out = hub(staged, ["city_name"], ["city_name", "latitude", "longitude"], "hub_city_hk", _load_date(as_of), SOURCE)
+    return _stamp(out, staged, as_of)
 
 
 def condition_hub(staged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    df, load = _with_as_of(staged, as_of)
-    cols = ["weather_code"] + (["_as_of"] if as_of is None else [])
-    out = hub(df, ["weather_code"], cols, "hub_condition_hk", load, SOURCE)
-    return out.select("hub_condition_hk", "weather_code", "load_date", "record_source")
+    """One row per distinct observed code, NULL included."""
+    out = hub(staged, ["weather_code"], ["weather_code"], "hub_condition_hk", _load_date(as_of), SOURCE)
+    return _stamp(out, staged, as_of)
 
 
 def city_condition_link(staged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    df, load = _with_as_of(staged, as_of)
-    cols = ["city_name", "weather_code"] + (["_as_of"] if as_of is None else [])
+    """One row per distinct (name, code) with the link and both hub keys."""
     out = link(
-        df,
-        cols,
+        staged,
+        ["city_name", "weather_code"],
         "link_city_condition_hk",
         {"hub_city_hk": ["city_name"], "hub_condition_hk": ["weather_code"]},
-        load,
+        _load_date(as_of),
         SOURCE,
-    )
-    # The link key hashes the business keys only (not the load date).
-    out = out.withColumn("link_city_condition_hk", surrogate_key(out, "city_name", "weather_code"))
-    return out.select(
+    ).select(
         "link_city_condition_hk", "hub_city_hk", "hub_condition_hk", "city_name", "weather_code",
         "load_date", "record_source",
     )
+    return _stamp(out, staged, as_of)
 
 
 def measurement_satellite(staged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    df, load = _with_as_of(staged, as_of)
-    sat = satellite(df, ["city_name"], "hub_city_hk", "measured_at", MEASURES, F.lit(None), SOURCE)
-    if as_of is None:
-        newest = staged.agg(F.max("loaded_at").alias("load_date"))
-        return sat.drop("load_date").crossJoin(F.broadcast(newest)).select(
-            "hub_city_hk", "measured_at", "hashdiff", *MEASURES, "load_date", "record_source"
-        )
-    return sat.withColumn("load_date", load)
+    """One row per distinct (place hub key, hour, hashdiff of the measures)."""
+    sat = satellite(staged, ["city_name"], "hub_city_hk", "measured_at", MEASURES, _load_date(as_of), SOURCE)
+    return _stamp(sat, staged, as_of)
 
 
 def first_seen_city_hub(staged: DataFrame) -> DataFrame:

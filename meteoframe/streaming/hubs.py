@@ -5,7 +5,6 @@ from __future__ import annotations
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meteoframe.functions.keys import surrogate_key
 from meteoframe.plans.staging import stage_readings
