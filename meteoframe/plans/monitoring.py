@@ -10,7 +10,7 @@ import zoneinfo
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.plans.fact import FACT_SQL, fact_from_source
+from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
 from meteoframe.plans.staging import STAGED_READINGS_SQL, stage_readings
 from meteoframe.sources import tables
 
@@ -164,3 +164,76 @@ SELECT g.city_name, g.latitude, g.longitude, first_hour, last_hour,
             AND h.latitude IS NOT DISTINCT FROM g.latitude AND h.longitude IS NOT DISTINCT FROM g.longitude
             AND date_diff('second', first_hour, h.measured_at) % 3600 = 0) AS BIGINT) AS hours_missing
 FROM g"""
+
+
+# --------------------------------------------------------------------------
+# Landing and coverage monitoring.
+
+HOURS_PER_DAY = 24
+
+
+def batch_profile(staged: DataFrame) -> DataFrame:
+    """One row per load batch (``loaded_at``): rows, place names, place-hours
+    (distinct place and parsed time, NULL coordinates counting as values),
+    the measurement time span, rows whose time did not parse, and repeated
+    rows (rows minus distinct rows), to spot cut-short, doubled or late loads.
+
+    Identical rows are first collapsed with their multiplicity, so a large
+    batch is reduced by partial aggregation before the per-batch grouping.
+    """
+    counted = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.groupBy("loaded_at").agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        F.count_distinct("city_name").cast("bigint").alias("places"),
+        F.count_distinct(
+            F.when(F.col("measured_at").isNotNull(), F.struct("city_name", "latitude", "longitude", "measured_at"))
+        ).cast("bigint").alias("place_hours"),
+        F.min("measured_at").alias("first_measured_at"),
+        F.max("measured_at").alias("last_measured_at"),
+        F.sum(F.when(F.col("measured_at").isNull(), F.col("_copies")).otherwise(0)).cast("bigint").alias("unparsed_times"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
+    )
+
+
+def completeness(latest: DataFrame) -> DataFrame:
+    """Per place (name, latitude, longitude) and local day of the latest
+    loads: distinct wall-clock hours present, their share of 24, and hours
+    whose latest temperature is missing (NULL or NaN)."""
+    hours = latest.groupBy("city_name", "latitude", "longitude", "measured_at").agg(
+        F.max(F.col("temperature_c").isNull() | F.isnan("temperature_c")).alias("_missing")
+    )
+    g = hours.groupBy("city_name", "latitude", "longitude", F.to_date("measured_at").alias("weather_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("hours_present"),
+        F.count_if("_missing").cast("bigint").alias("hours_without_temperature"),
+    )
+    return g.withColumn("share_present", F.col("hours_present") / F.lit(float(HOURS_PER_DAY)))
+
+
+def load_batch_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every load batch of the raw table."""
+    return batch_profile(stage_readings(tables.raw_weather(spark, source_dir)))
+
+
+def daily_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours present per place and local day over the latest loads."""
+    return completeness(latest_loads(fact_from_source(spark, source_dir)))
+
+
+LOAD_BATCH_PROFILE_SQL = f"""
+SELECT loaded_at, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT city_name) AS BIGINT) AS places,
+  CAST(count(DISTINCT (city_name, latitude, longitude, measured_at)) FILTER (WHERE measured_at IS NOT NULL) AS BIGINT) AS place_hours,
+  min(measured_at) AS first_measured_at, max(measured_at) AS last_measured_at,
+  CAST(count(*) FILTER (WHERE measured_at IS NULL) AS BIGINT) AS unparsed_times,
+  CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({STAGED_READINGS_SQL}) d WHERE d.loaded_at IS NOT DISTINCT FROM s.loaded_at)) AS BIGINT) AS repeated_rows
+FROM ({STAGED_READINGS_SQL}) s GROUP BY loaded_at"""
+
+DAILY_COMPLETENESS_SQL = f"""
+SELECT city_name, latitude, longitude, CAST(measured_at AS DATE) AS weather_date,
+  CAST(count(*) AS BIGINT) AS hours_present,
+  CAST(count(*) FILTER (WHERE missing) AS BIGINT) AS hours_without_temperature,
+  count(*) / 24.0 AS share_present
+FROM (SELECT city_name, latitude, longitude, measured_at,
+        bool_or(temperature_c IS NULL OR isnan(temperature_c)) AS missing
+      FROM ({LATEST_LOADS_SQL}) l GROUP BY ALL) h
+GROUP BY city_name, latitude, longitude, CAST(measured_at AS DATE)"""
