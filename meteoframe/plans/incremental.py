@@ -153,8 +153,9 @@ def replay_hourly(
     state = None
     if exists(spark, progress_path):
         done = spark.read.parquet(progress_path)
-        last = done.agg(F.max(BATCH).alias("_last"))
-        batched = batched.crossJoin(F.broadcast(last)).where(F.col(BATCH) > F.col("_last")).drop("_last")
+        # One scalar; as a literal the filter reaches a scan of stored batches.
+        last = done.agg(F.max(BATCH)).first()[0]
+        batched = batched.where(F.col(BATCH) > F.lit(last))
         state = done.agg(F.sum("rows_admitted").alias("fact_rows"), F.max("mark_after").alias("mark"))
     pending = batched
     first = pending.agg(F.min(BATCH).alias("b")).collect()[0]["b"]

@@ -40,8 +40,11 @@ def refresh_trends(
     keyed = spark.read.parquet(keyed_path)
     fresh = keyed
     if exists(spark, progress_path):
-        last = spark.read.parquet(progress_path).agg(F.max(BATCH_TIME).alias("_last"))
-        fresh = keyed.crossJoin(F.broadcast(last)).where(F.col(BATCH_TIME) > F.col("_last"))
+        # One scalar; as a literal the filter reaches the Parquet scan, so
+        # files of earlier micro-batches are skipped by their statistics.
+        last = spark.read.parquet(progress_path).agg(F.max(BATCH_TIME)).first()[0]
+        if last is not None:
+            fresh = keyed.where(F.col(BATCH_TIME) > F.lit(last))
     touched = fresh.select(BUCKET).distinct()
     n = touched.count()
     if n == 0:
