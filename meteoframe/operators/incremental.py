@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from meteoframe.operators.windows import null_safe_join
 
 
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates (UNION ALL)."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def high_water_mark(df: DataFrame, time_col: str, out: str = "max_measured_at") -> DataFrame:
     """One row: the largest non-NULL ``time_col`` (NULL when none)."""
     return df.agg(F.max(time_col).alias(out))

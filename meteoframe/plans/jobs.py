@@ -14,7 +14,7 @@ from meteoframe.plans.ingest import land
 from meteoframe.plans.incremental import update_fact_table
 from meteoframe.plans.summary import summarize_days
 from meteoframe.sources import schemas, tables
-from meteoframe.sources.sinks import publish_view, workspace, write_table
+from meteoframe.sources.sinks import layer_namespace, publish_table, publish_view, workspace
 
 
 def hourly_job(
@@ -52,7 +52,8 @@ def refresh(
 ) -> DataFrame:
     """The transform run: load both seeds, publish staged readings and places,
     build or update the fact, rebuild the marts and the vault, then write the
-    quality report.  Check failures are reported, never raised, and remove no
+    quality report.  Tables go to ``warehouse/<LAYER>/<name>`` (SEEDS, MARTS,
+    VAULT, QUALITY); staged relations are views.  Check failures are reported, never raised, and remove no
     rows.  Returns (relation, n_rows) for every relation written.
 
     The fact is written once and every later relation reads it back, so the
@@ -60,10 +61,8 @@ def refresh(
     """
     counts: list[tuple[str, int]] = []
 
-    def save(df: DataFrame, name: str, partition_by=None) -> DataFrame:
-        path = f"{warehouse}/{name}"
-        write_table(df, path, partition_by)
-        out = spark.read.parquet(path)
+    def save(df: DataFrame, name: str, layer: str) -> DataFrame:
+        out = spark.read.parquet(publish_table(df, warehouse, name, layer))
         counts.append((name, out.count()))
         return out
 
@@ -75,25 +74,26 @@ def refresh(
     save(
         tables.load_seed(spark, tables.table_path(source_dir, "weather_codes"), schemas.WEATHER_CODES),
         "weather_codes",
+        "seeds",
     )
     raw = tables.raw_weather(spark, source_dir)
     staged = publish_view(staging.stage_readings(raw), "stg_weather")
     counts.append(("stg_weather", staged.count()))
 
-    fact_path = f"{warehouse}/mart_weather_current"
+    fact_path = f"{warehouse}/{layer_namespace('marts')}/mart_weather_current"
     new_rows = keyed_readings(raw)
     update_fact_table(spark, fact_path, new_rows)
     fact = read_fact(spark, fact_path)
     counts.append(("mart_weather_current", fact.count()))
 
-    save(marts.trends(fact), "mart_weather_trends")
-    save(marts.rank_cities(marts.city_statistics(fact)), "mart_city_rankings")
-    save(summarize_days(fact, backend_factory), "mart_weather_summary")
+    save(marts.trends(fact), "mart_weather_trends", "marts")
+    save(marts.rank_cities(marts.city_statistics(fact)), "mart_city_rankings", "marts")
+    save(summarize_days(fact, backend_factory), "mart_weather_summary", "marts")
 
-    save(vault.city_hub(staged, as_of), "hub_city")
-    save(vault.condition_hub(staged, as_of), "hub_weather_condition")
-    save(vault.city_condition_link(staged, as_of), "link_city_condition")
-    save(quality.report(staged, places), "quality_report")
+    save(vault.city_hub(staged, as_of), "hub_city", "vault")
+    save(vault.condition_hub(staged, as_of), "hub_weather_condition", "vault")
+    save(vault.city_condition_link(staged, as_of), "link_city_condition", "vault")
+    save(quality.report(staged, places), "quality_report", "quality")
     return spark.createDataFrame(counts, "relation string, n_rows bigint")
 
 

@@ -34,6 +34,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def layer_namespace(layer: str | None, default: str = "PUBLIC") -> str:
+    """Namespace of a layer: the layer name upper-cased, or ``default``."""
+    return layer.upper() if layer else default
+
+
+def publish_table(df: DataFrame, warehouse: str, name: str, layer: str | None = None) -> str:
+    """Rebuild table ``name`` in full under ``warehouse/<NAMESPACE>/`` and
+    return its path."""
+    path = f"{warehouse.rstrip('/')}/{layer_namespace(layer)}/{name}"
+    write_table(df, path)
+    return path
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows to the table at ``path`` (created on the first run)."""
     writer = df.write.mode("append")
