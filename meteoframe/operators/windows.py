@@ -4,13 +4,17 @@ A plain ``Window.partitionBy(group)`` sends a whole group to one task.  With
 one place holding a large share of all readings that task becomes the job, so
 the operators here cut each group into bounded pieces:
 
-* :func:`number_rows` gives every row its exact 1-based position inside its
-  group.  Positions come from a small table of per-(group, sub-key) counts and
-  a running sum over it; rows are then numbered inside each (group, sub-key)
-  piece, which is bounded by the sub-key (one place-hour's loads).
+* :func:`positions` gives every distinct row the exact 1-based position of
+  its first copy inside its group.  Identical rows are collapsed map-side
+  (so a mass of copies costs nothing), positions come from a small table of
+  per-(group, sub-key) counts and a running sum over it, and distinct rows
+  are numbered inside each (group, sub-key) piece, which is bounded by the
+  sub-key (one place-hour's distinct loads).
 * :func:`rolling_rows` computes row-count frames (``rowsBetween(-p, 0)``) in
-  fixed blocks of positions.  The last ``p`` rows of a block are copied into
-  the next block as a halo, so every frame is complete inside one block.
+  fixed blocks of positions.  Copies are expanded only after their chunk of
+  positions reached its block, and the last ``p`` positions of a block are
+  copied into the next block as a halo, so every frame is complete inside one
+  block and no task holds more than a block.
 * :func:`rolling_time` does the same for time frames (``rangeBetween``) with
   blocks of wall-clock time and a halo of the frame length.
 
@@ -44,27 +48,32 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def number_rows(
+def positions(
     df: DataFrame,
     group: list[str],
     piece: str,
     order: list[Column],
-    out: str = "_pos",
     piece_aggs: tuple[Column, ...] = (),
     group_values: dict[str, Callable[[WindowSpec], Column]] | None = None,
 ) -> DataFrame:
-    """Add ``out``: the row's 1-based position within ``group`` under ``order``.
-
-    ``piece`` is a column whose ascending order (NULL last) agrees with the
-    first key of ``order``; rows are numbered inside (group, piece) pieces and
-    offset by the sizes of the earlier pieces of the group.
-
-    ``piece_aggs`` adds aggregates to the small per-piece table and
-    ``group_values`` (name -> function of the whole-group window over that
-    table) turns them into group-level values joined to every row in the same
-    pass -- for example a group mean, without another scan of ``df``.
+    """Distinct rows of ``df`` with their copy count ``_copies`` and
+    ``_first``, the 1-based position of their first copy within ``group``
+    under ``order``.
+
+    Identical rows are collapsed first (map-side), so copies never travel and
+    never gather in one task.  Distinct rows are then numbered inside
+    (group, piece) pieces -- ``piece`` is a column whose ascending order
+    (NULL last) agrees with the first key of ``order`` -- and offset by the
+    sizes of the earlier pieces, taken from a small per-piece table.
+
+    ``piece_aggs`` adds aggregates over the distinct rows (which carry
+    ``_copies``) to the per-piece table and ``group_values`` (name ->
+    function of the whole-group window over that table) turns them into
+    group-level values joined to every row in the same pass, for example a
+    group mean without another scan of ``df``.
     """
-    counts = df.groupBy(*group, piece).agg(F.count(F.lit(1)).alias("_piece_rows"), *piece_aggs)
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counts = distinct.groupBy(*group, piece).agg(F.sum("_copies").alias("_piece_rows"), *piece_aggs)
     by_piece = Window.partitionBy(*group).orderBy(F.col(piece).asc_nulls_last())
     whole = Window.partitionBy(*group)
     extra = [fn(whole).alias(name) for name, fn in (group_values or {}).items()]
@@ -77,11 +86,10 @@ def number_rows(
         ).alias("_piece_start"),
         *extra,
     )
-    joined = null_safe_join(df, offsets, group + [piece])
+    joined = null_safe_join(distinct, offsets, group + [piece])
     within = Window.partitionBy(*group, piece).orderBy(*order)
-    return joined.withColumn(out, F.col("_piece_start") + F.row_number().over(within)).drop(
-        "_piece_start"
-    )
+    earlier = F.coalesce(F.sum("_copies").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return joined.withColumn("_first", F.col("_piece_start") + earlier + 1).drop("_piece_start")
 
 
 @dataclass(frozen=True)
@@ -109,22 +117,42 @@ def _with_halo(df: DataFrame, block: Column, in_halo: Column) -> DataFrame:
 
 
 def rolling_rows(
-    df: DataFrame,
+    positioned: DataFrame,
     group: list[str],
-    position: str,
     measures: list[Rolling],
     block_rows: int = 8192,
+    chunk_rows: int = 1024,
 ) -> DataFrame:
-    """Row-count frames over rows already numbered by :func:`number_rows`."""
+    """Row-count frames over rows positioned by :func:`positions`; returns
+    one row per original row (copies expanded) with the measures.
+
+    Each distinct row's positions are cut into chunks aligned to
+    ``chunk_rows``; chunk rows are shuffled to their block of ``block_rows``
+    positions (a chunk touching the last frame-length positions of a block is
+    also sent to the next block as its halo) and only then expanded to rows,
+    so no task holds more than a block and its halo.
+    """
     reach = max(m.preceding for m in measures)
     block_rows = max(block_rows, 2 * reach)
-    pos0 = F.col(position) - 1
-    block = F.floor(pos0 / block_rows)
-    in_halo = (pos0 % block_rows) >= block_rows - reach
-    haloed = _with_halo(df, block, in_halo)
-    w = Window.partitionBy(*group, "_block").orderBy(position)
-    out = haloed.select("*", *[m.over(w).alias(m.name) for m in measures])
-    return out.where(F.col("_block") == F.col("_own_block")).drop("_block", "_own_block")
+    block_rows = -(-block_rows // chunk_rows) * chunk_rows
+    first = F.col("_first")
+    last = first + F.col("_copies") - 1
+    chunks = positioned.withColumn(
+        "_chunk",
+        F.explode(F.sequence(F.floor((first - 1) / chunk_rows), F.floor((last - 1) / chunk_rows))),
+    )
+    lo = F.greatest(first, F.col("_chunk") * chunk_rows + 1)
+    hi = F.least(last, (F.col("_chunk") + 1) * chunk_rows)
+    chunks = chunks.withColumn("_lo", lo).withColumn("_hi", hi)
+    block = F.floor((F.col("_lo") - 1) / block_rows)
+    in_halo = F.col("_hi") > (block + 1) * block_rows - reach
+    blocks = F.when(in_halo, F.array(block, block + 1)).otherwise(F.array(block))
+    chunks = chunks.withColumn("_own_block", block).withColumn("_block", F.explode(blocks))
+    rows = chunks.repartition(*group, "_block").withColumn("_pos", F.explode(F.sequence("_lo", "_hi")))
+    w = Window.partitionBy(*group, "_block").orderBy("_pos")
+    out = rows.select("*", *[m.over(w).alias(m.name) for m in measures])
+    helpers = ["_block", "_own_block", "_chunk", "_lo", "_hi", "_first", "_copies"]
+    return out.where(F.col("_block") == F.col("_own_block")).drop(*helpers)
 
 
 def rolling_time(

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
-from meteoframe.functions.exact import decimal_sum, exact_avg, exact_sum, finish_mean, nan_count
+from meteoframe.functions.exact import as_decimal, exact_avg, exact_sum, finish_mean
 from meteoframe.operators.ranking import with_ranks
-from meteoframe.operators.windows import Rolling, number_rows, rolling_rows, rolling_time
+from meteoframe.operators.windows import Rolling, positions, rolling_rows, rolling_time
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
 from meteoframe.sources.sinks import workspace, write_table
 
@@ -115,31 +115,31 @@ def trend_order():
 def trends(fact: DataFrame) -> DataFrame:
     """Per-row trend measures per place name over row-count frames.
 
-    Rows are numbered per name (pieces of one place-hour) and windowed in
-    blocks with a halo of 167 rows.  The name's overall mean comes from the
+    Rows are positioned per name (identical rows collapsed, pieces of one
+    place-hour) and windowed in blocks with a halo of 167 rows.  The name's overall mean comes from the
     small per-piece table built for the numbering, so the fact is not scanned
     again for it.
     """
-    numbered = number_rows(
+    t = F.col("temperature_c")
+    positioned = positions(
         fact,
         ["city_name"],
         "measured_at",
         trend_order(),
         piece_aggs=(
-            decimal_sum("temperature_c").alias("_t_sum"),
-            F.count("temperature_c").alias("_t_n"),
-            nan_count("temperature_c").alias("_t_nan"),
+            F.sum(as_decimal(t) * F.col("_copies")).alias("_t_sum"),
+            F.sum(F.when(t.isNotNull(), F.col("_copies"))).alias("_t_n"),
+            F.sum(F.when(F.isnan(t), F.col("_copies"))).alias("_t_nan"),
         ),
         group_values={
             "temperature_overall_avg_c": lambda w: finish_mean(
-                F.sum("_t_sum").over(w), F.sum("_t_n").over(w), F.sum("_t_nan").over(w)
+                F.sum("_t_sum").over(w), F.sum("_t_n").over(w), F.coalesce(F.sum("_t_nan").over(w), F.lit(0))
             )
         },
     )
     rolled = rolling_rows(
-        numbered,
+        positioned,
         ["city_name"],
-        "_pos",
         [
             Rolling("temperature_previous_hour_c", "lag", "temperature_c", 1),
             Rolling("temperature_24h_avg_c", "avg", "temperature_c", 23),

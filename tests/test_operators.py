@@ -9,7 +9,7 @@ from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
 from meteoframe.operators.quality import below, freshness, null_rows, outside, repeated_values
 from meteoframe.operators.ranking import with_ranks
 from meteoframe.operators.scd2 import apply_read, history_from_reads
-from meteoframe.operators.windows import Rolling, number_rows, rolling_rows, rolling_time
+from meteoframe.operators.windows import Rolling, positions, rolling_rows, rolling_time
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -18,14 +18,13 @@ def _hours(n):
     return [T0 + dt.timedelta(hours=i) for i in range(n)]
 
 
-def _roll(spark, values, block_rows=8192, times=None):
+def _roll(spark, values, block_rows=8192, times=None, chunk_rows=1024):
     times = times or _hours(len(values))
     df = spark.createDataFrame([("c", t, v) for t, v in zip(times, values)], "g string, t timestamp_ntz, v double")
-    numbered = number_rows(df, ["g"], "t", [F.col("t")])
+    positioned = positions(df, ["g"], "t", [F.col("t").asc_nulls_last(), F.col("v").asc_nulls_last()])
     out = rolling_rows(
-        numbered,
+        positioned,
         ["g"],
-        "_pos",
         [
             Rolling("prev", "lag", "v", 1),
             Rolling("avg24", "avg", "v", 23),
@@ -34,6 +33,7 @@ def _roll(spark, values, block_rows=8192, times=None):
             Rolling("avg168", "avg", "v", 167),
         ],
         block_rows=block_rows,
+        chunk_rows=chunk_rows,
     )
     return [r.asDict() for r in out.orderBy("_pos").collect()]
 
@@ -46,8 +46,8 @@ def test_rolling_rows_example(spark):
 
 def test_rolling_rows_long_frames(spark):
     values = [float(i) for i in range(1, 171)]
-    for block in (8192, 336, 340):
-        last = _roll(spark, values, block_rows=block)[-1]
+    for block, chunk in ((8192, 1024), (336, 8), (340, 16), (400, 1)):
+        last = _roll(spark, values, block_rows=block, chunk_rows=chunk)[-1]
         assert last["avg24"] == 158.5 and last["sum24"] == 3804 and last["max24"] == 170
         assert last["avg168"] == 86.5
 
@@ -59,6 +59,18 @@ def test_rolling_rows_blocks_match_single_window(spark):
     assert small == big
 
 
+def test_rolling_rows_many_copies(spark):
+    # One hour loaded many times with identical rows, plus ordinary hours.
+    times = [T0] * 3000 + _hours(40)
+    values = [5.0] * 3000 + [float(i) for i in range(40)]
+    chunked = _roll(spark, values, block_rows=512, times=times, chunk_rows=64)
+    plain = _roll(spark, values, block_rows=1 << 20, times=times)
+    assert len(chunked) == len(plain) == 3040
+    key = lambda r: (r["_pos"],)
+    strip = lambda rows: [{k: v for k, v in r.items()} for r in sorted(rows, key=key)]
+    assert strip(chunked) == strip(plain)
+
+
 def test_rolling_time_gaps_shorten_frames(spark):
     times = [T0, T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=30), T0 + dt.timedelta(hours=31)]
     df = spark.createDataFrame([("c", t, float(i)) for i, t in enumerate(times)], "g string, t timestamp_ntz, v double")
