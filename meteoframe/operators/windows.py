@@ -163,20 +163,43 @@ def rolling_time(
     block_seconds: int = 12 * 7 * 24 * 3600,
 ) -> DataFrame:
     """Time frames ``(t - preceding seconds, t]`` per group on a zoneless
-    timestamp; measures use ``preceding`` as the frame length in seconds."""
+    timestamp; measures use ``preceding`` as the frame length in seconds and
+    one of 'count', 'sum', 'avg', 'max', 'min'.
+
+    The measures are decomposable, so rows are first reduced to one partial
+    row per (group, timestamp) -- however many rows share a timestamp -- and
+    the frames run over that series in time blocks with a halo of the frame
+    length.  The results join back to every row of ``df``.
+    """
     reach = max(m.preceding for m in measures)
     block_seconds = max(block_seconds, 2 * reach)
+    partials = []
+    for i, m in enumerate(measures):
+        c = F.col(m.column)
+        if m.fn == "count":
+            partials.append(F.count(F.lit(1)).alias(f"_n{i}"))
+        elif m.fn in ("sum", "avg"):
+            partials += [F.sum(c).alias(f"_s{i}"), F.count(c).alias(f"_n{i}")]
+        else:
+            partials.append(getattr(F, m.fn)(c).alias(f"_x{i}"))
+    series = df.groupBy(*group, time_col).agg(*partials)
     secs = epoch_seconds(time_col)
     block = F.floor(secs / block_seconds)
     in_halo = (secs - block * block_seconds) >= block_seconds - reach
-    haloed = _with_halo(df.withColumn("_secs", secs), block, in_halo)
+    haloed = _with_halo(series.withColumn("_secs", secs), block, in_halo)
     w = Window.partitionBy(*group, "_block").orderBy("_secs")
     cols = []
-    for m in measures:
+    for i, m in enumerate(measures):
         frame = w.rangeBetween(-(m.preceding - 1), 0)
         if m.fn == "count":
-            cols.append(F.count(F.lit(1)).over(frame).alias(m.name))
+            value = F.sum(f"_n{i}").over(frame)
+        elif m.fn == "sum":
+            value = F.sum(f"_s{i}").over(frame)
+        elif m.fn == "avg":
+            value = F.try_divide(F.sum(f"_s{i}").over(frame), F.sum(f"_n{i}").over(frame))
         else:
-            cols.append(getattr(F, m.fn)(F.col(m.column)).over(frame).alias(m.name))
-    out = haloed.select("*", *cols)
-    return out.where(F.col("_block") == F.col("_own_block")).drop("_block", "_own_block", "_secs")
+            value = getattr(F, m.fn)(f"_x{i}").over(frame)
+        cols.append(value.alias(m.name))
+    framed = haloed.select(*group, time_col, "_block", "_own_block", *cols)
+    framed = framed.where(F.col("_block") == F.col("_own_block")).drop("_block", "_own_block")
+    return null_safe_join(df, framed, group + [time_col], "left")
