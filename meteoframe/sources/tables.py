@@ -40,10 +40,13 @@ def spread(df: DataFrame) -> DataFrame:
     table, whose scan already has at least that many splits, is returned
     unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access: leave the scan as planned.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def stream_table(
