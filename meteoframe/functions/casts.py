@@ -49,3 +49,16 @@ def safe_timestamp(c) -> Column:
 def local_date(c) -> Column:
     """Calendar date of a zoneless timestamp, as written (no zone shift)."""
     return _col(c).cast("date")
+
+
+def ntz_literal(value) -> Column:
+    """A zoneless timestamp literal for a naive ``datetime`` (NULL for None).
+
+    ``F.lit(datetime)`` makes a zoned timestamp from the Python process's
+    local zone, and casting it to a zoneless one renders it in the Spark
+    session zone; going through the ISO text keeps the wall-clock value
+    whatever either zone is.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

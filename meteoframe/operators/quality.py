@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from meteoframe.functions.casts import ntz_literal
 
 
 def null_rows(df: DataFrame, columns: list[str], label: str = "column") -> DataFrame:
@@ -54,7 +55,7 @@ def freshness(
     ('error' when empty or older than ``error_after``, 'warn' when older than
     ``warn_after``, else 'pass').  Comparisons are strict."""
     newest = F.max(column).alias("max_loaded_at")
-    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz")) / 1e6
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), ntz_literal(as_of)) / 1e6
     return (
         df.agg(newest)
         .withColumn("age_seconds", age.cast("double"))

@@ -23,6 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteoframe.functions.casts import ntz_literal
 from meteoframe.functions.keys import surrogate_key
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -82,7 +83,7 @@ def apply_read(
 ) -> DataFrame:
     """History after applying one read at ``as_of``; a rejected read (repeated
     or NULL key) changes nothing.  ``history`` None means no history yet."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     stats = read.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct(key).alias("_keys"),

@@ -12,11 +12,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoframe.functions.casts import ntz_literal
 from meteoframe.functions.keys import surrogate_key
 
 
 def audit_columns(as_of: dt.datetime | Column, source: str) -> list[Column]:
-    load_date = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    load_date = as_of if isinstance(as_of, Column) else ntz_literal(as_of)
     return [load_date.alias("load_date"), F.lit(source).alias("record_source")]
 
 

@@ -17,8 +17,9 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meteoframe.functions.casts import local_date
+from meteoframe.functions.casts import local_date, ntz_literal
 from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
 from meteoframe.plans.fact import FACT_SQL as _FACT_SQL
 from meteoframe.plans.fact import PARTITION, by_date, fact_from_source, read_fact, write_fact
@@ -155,7 +156,8 @@ def replay_hourly(
         done = spark.read.parquet(progress_path)
         # One scalar; as a literal the filter reaches a scan of stored batches.
         last = done.agg(F.max(BATCH)).first()[0]
-        batched = batched.where(F.col(BATCH) > F.lit(last))
+        zoneless = isinstance(batched.schema[BATCH].dataType, T.TimestampNTZType)
+        batched = batched.where(F.col(BATCH) > (ntz_literal(last) if zoneless else F.lit(last)))
         state = done.agg(F.sum("rows_admitted").alias("fact_rows"), F.max("mark_after").alias("mark"))
     pending = batched
     first = pending.agg(F.min(BATCH).alias("b")).collect()[0]["b"]

@@ -8,6 +8,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.functions.casts import ntz_literal
 from meteoframe.plans import marts, quality, staging, vault
 from meteoframe.plans.fact import keyed_readings, read_fact
 from meteoframe.plans.ingest import land
@@ -34,7 +35,7 @@ def hourly_job(
     admitted = 0
     if landed["rows_appended"] > 0:
         raw = tables.read_table(spark, raw_path, schemas.RAW_WEATHER)
-        batch = keyed_readings(raw.where(F.col("loaded_at") == F.lit(run_time).cast("timestamp_ntz")))
+        batch = keyed_readings(raw.where(F.col("loaded_at") == ntz_literal(run_time)))
         admitted = update_fact_table(spark, fact_path, batch)
     fact_rows = read_fact(spark, fact_path).count()
     return spark.createDataFrame(

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.functions.casts import ntz_literal
 from meteoframe.functions.keys import surrogate_key
 from meteoframe.operators.quality import pass_or_fail
 from meteoframe.operators.vault import hub, link, satellite
@@ -33,7 +34,7 @@ MEASURES = [
 
 
 def _load_date(as_of: dt.datetime | None) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def _stamp(df: DataFrame, staged: DataFrame, as_of: dt.datetime | None) -> DataFrame:

@@ -115,3 +115,15 @@ def test_key_ignores_session_zone(spark):
         keys.append(df.select(surrogate_key(df, "ts")).first()[0])
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert keys[0] == keys[1] == _md5("2026-03-29 02:00:00.000")
+
+
+def test_ntz_literal_ignores_session_zone(spark):
+    from meteoframe.functions.casts import ntz_literal
+
+    value = dt.datetime(2025, 7, 1, 0, 30)
+    seen = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seen.append(spark.range(1).select(ntz_literal(value).alias("t")).first()["t"])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seen == [value] * 3
