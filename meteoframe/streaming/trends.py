@@ -1,9 +1,10 @@
 """Trend measures kept current as raw rows stream in.
 
 The stream lands keyed rows partitioned by a hash bucket of the place name.
-A refresh then recomputes the trends of only the buckets that received rows
-since the last refresh (a bucket holds whole place names, so their windows are
-complete) and replaces those bucket partitions of the trends table.  Late rows
+A refresh then recomputes the trends of only the place names that received
+rows since the last refresh (from their whole history, so their windows are
+complete) and replaces those names' rows in their bucket partitions of the
+trends table.  Late rows
 therefore update the later rows of their place.  A refresh stopped before it
 records its progress is simply redone: rewriting a bucket is idempotent.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.plans.fact import keyed_readings
+from meteoframe.operators.windows import null_safe_join
 from meteoframe.plans.marts import TREND_COLUMNS, trends
 from meteoframe.sources import schemas
 from meteoframe.sources.sinks import append_table, exists, overwrite_partitions, workspace
@@ -35,8 +37,13 @@ def bucket_of(name: str, buckets: int) -> Column:
 def refresh_trends(
     spark: SparkSession, keyed_path: str, trends_path: str, progress_path: str, buckets: int
 ) -> int:
-    """Recompute the trends of buckets with rows newer than the last refresh;
-    returns the number of buckets rewritten."""
+    """Recompute the trends of the place names with rows newer than the last
+    refresh; returns the number of names recomputed.
+
+    Only those names' windows are computed again.  Their bucket partitions of
+    the trends table are rewritten with the new rows plus the stored rows of
+    the other names in the same buckets.
+    """
     keyed = spark.read.parquet(keyed_path)
     fresh = keyed
     if exists(spark, progress_path):
@@ -45,14 +52,19 @@ def refresh_trends(
         last = spark.read.parquet(progress_path).agg(F.max(BATCH_TIME)).first()[0]
         if last is not None:
             fresh = keyed.where(F.col(BATCH_TIME) > F.lit(last))
-    touched = fresh.select(BUCKET).distinct()
-    n = touched.count()
+    names = fresh.select("city_name", BUCKET).distinct()
+    n = names.count()
     if n == 0:
         return 0
     newest = fresh.agg(F.max(BATCH_TIME).alias(BATCH_TIME))
-    # At most `buckets` rows: the join prunes the landed partitions.
-    rows = keyed.join(F.broadcast(touched), BUCKET, "left_semi").select(*schemas.FACT_COLUMNS)
-    rebuilt = trends(rows).withColumn(BUCKET, bucket_of("city_name", buckets))
+    # At most `buckets` rows: a broadcast that also prunes bucket partitions.
+    touched_buckets = F.broadcast(names.select(BUCKET).distinct())
+    rows = null_safe_join(keyed.join(touched_buckets, BUCKET, "left_semi"), names, ["city_name", BUCKET], "left_semi")
+    rebuilt = trends(rows.select(*schemas.FACT_COLUMNS)).withColumn(BUCKET, bucket_of("city_name", buckets))
+    if exists(spark, trends_path):
+        stored = spark.read.parquet(trends_path).join(touched_buckets, BUCKET, "left_semi")
+        kept = null_safe_join(stored, names, ["city_name", BUCKET], "left_anti").select(*rebuilt.columns)
+        rebuilt = rebuilt.unionByName(kept)
     overwrite_partitions(rebuilt, trends_path, [BUCKET])
     append_table(newest, progress_path)
     return n
