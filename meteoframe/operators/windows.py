@@ -15,8 +15,9 @@ the operators here cut each group into bounded pieces:
   positions reached its block, and the last ``p`` positions of a block are
   copied into the next block as a halo, so every frame is complete inside one
   block and no task holds more than a block.
-* :func:`rolling_time` does the same for time frames (``rangeBetween``) with
-  blocks of wall-clock time and a halo of the frame length.
+* :func:`rolling_time` computes time frames (``rangeBetween``) over one
+  partial row per (group, timestamp), in blocks of wall-clock time with a
+  halo of the frame length, and joins the results back to the rows.
 
 Only a group-level result that needs the whole group (such as a group mean) is
 computed by partial aggregation and joined back.
@@ -30,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+
 def epoch_seconds(c) -> Column:
     """Seconds since 1970-01-01 00:00 of a zoneless timestamp, on the wall
     clock (no zone involved)."""
