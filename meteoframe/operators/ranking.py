@@ -1,22 +1,93 @@
 """Dense ranks in which NULL counts as the highest value.
 
 NULL ranks first when descending and last when ascending; NaN sorts above
-every number and below NULL (Spark's NaN ordering).  The input is a summary
-with one row per ranked entity, so the single-partition window is small.
+every number and below NULL (Spark's NaN ordering).
+
+A window without a partition sorts every row in one task, so it is used only
+up to a checked row count.  Beyond it the distinct values are cut into
+value-ordered pieces -- NULL and NaN each in a
+piece of their own, numbers into ranges from approximate quantiles -- the
+pieces' sizes give offsets through a small table, and values are numbered
+inside their piece.  The dense rank of a value is its position among the
+distinct values, joined back to every row holding it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+PIECES = 256
+QUANTILE_ACCURACY = 10_000
+# Inputs up to this many rows are ranked in one task (the input is one row
+# per ranked entity, e.g. per place name).
+SINGLE_TASK_MAX_ROWS = 2_000_000
+
+
+def rank_table(df: DataFrame, column: str, descending: bool, out: str, pieces: int = PIECES) -> DataFrame:
+    """One row per distinct value of ``column`` (``_v``) with its dense rank."""
+    v = F.col("_v")
+    values = df.select(F.col(column).alias("_v")).distinct()
+    finite = values.where(v.isNotNull() & ~F.isnan(v))
+    cuts = finite.agg(
+        F.coalesce(
+            F.percentile_approx(v, [i / pieces for i in range(1, pieces)], QUANTILE_ACCURACY),
+            F.array().cast("array<double>"),
+        ).alias("_cuts")
+    )
+    # Ascending range of a number: how many cuts lie below it.
+    rng = F.size(F.filter(F.col("_cuts"), lambda c: c < v))
+    if descending:
+        # NULL first, then NaN, then numbers from the largest.
+        piece = F.when(v.isNull(), F.lit(0)).when(F.isnan(v), F.lit(1)).otherwise(2 + pieces - rng)
+        order = v.desc_nulls_first()
+    else:
+        # Numbers from the smallest, then NaN, then NULL.
+        piece = F.when(v.isNull(), F.lit(pieces + 2)).when(F.isnan(v), F.lit(pieces + 1)).otherwise(rng)
+        order = v.asc_nulls_last()
+    placed = values.crossJoin(F.broadcast(cuts)).select("_v", piece.alias("_piece"))
+    sizes = placed.groupBy("_piece").agg(F.count(F.lit(1)).alias("_n"))
+    # At most pieces + 2 rows: the running sum runs in one small task.
+    before = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_piece").orderBy(order)
+    return placed.join(F.broadcast(starts), "_piece").select(
+        "_v", (F.col("_start") + F.row_number().over(within)).cast("bigint").alias(out)
+    )
+
 
-def dense_rank_by(column: str, descending: bool) -> Column:
+def _reusable(df: DataFrame) -> DataFrame:
+    """The input is read once per rank and once more for the result; cut its
+    lineage with a checkpoint when the session has a checkpoint folder."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def single_task_rank(column: str, descending: bool):
+    """Dense rank over one window without partition: the whole input in one
+    task, used only below a checked row count."""
     c = F.col(column)
     order = c.desc_nulls_first() if descending else c.asc_nulls_last()
     return F.dense_rank().over(Window.orderBy(order)).cast("bigint")
 
 
-def with_ranks(df: DataFrame, ranks: dict[str, tuple[str, bool]]) -> DataFrame:
-    """Add ``name -> (column, descending)`` dense ranks."""
-    return df.select("*", *[dense_rank_by(c, d).alias(n) for n, (c, d) in ranks.items()])
+def with_ranks(
+    df: DataFrame,
+    ranks: dict[str, tuple[str, bool]],
+    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
+) -> DataFrame:
+    """Add ``name -> (column, descending)`` dense ranks.
+
+    Up to ``single_task_max_rows`` input rows (counted on the checkpointed
+    input) the ranks come from one window each; above it from value pieces
+    numbered in parallel (:func:`rank_table`).
+    """
+    base = _reusable(df)
+    if base.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        return base.select("*", *[single_task_rank(c, d).alias(n) for n, (c, d) in ranks.items()])
+    out = base
+    for name, (column, descending) in ranks.items():
+        table = rank_table(base, column, descending, name).withColumnRenamed("_v", f"_v_{name}")
+        out = out.join(table, out[column].eqNullSafe(table[f"_v_{name}"]), "left").drop(f"_v_{name}")
+    return out
