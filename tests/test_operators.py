@@ -190,3 +190,14 @@ def test_freshness_thresholds(spark):
     empty = spark.createDataFrame([], "loaded_at timestamp_ntz")
     r = freshness(empty, "loaded_at", as_of, dt.timedelta(hours=2), dt.timedelta(hours=24)).first()
     assert r["status"] == "error" and r["max_loaded_at"] is None and r["age_seconds"] is None
+
+
+def test_snapshot_once_replay_and_rejection(spark):
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    codes = spark.createDataFrame([(0, "clear", "clear"), (61, "rain", "rain"), (45, None, "fog")], "code bigint, d string, c string")
+    first = apply_read(None, codes, "code", ["d", "c"], t1)
+    again = apply_read(first, codes, "code", ["d", "c"], t2)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, first.collect()), key=str)
+    assert {r["valid_to"] for r in first.collect()} == {None}
+    repeated = codes.unionByName(spark.createDataFrame([(61, "rain", "storm")], codes.schema))
+    assert apply_read(None, repeated, "code", ["d", "c"], t1).count() == 0
