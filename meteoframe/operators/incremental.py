@@ -62,14 +62,14 @@ def latest_per_key(df: DataFrame, key: list[str], version_col: str) -> DataFrame
     """Rows with the greatest ``version_col`` of their key; identical kept rows
     collapse to one, differing kept rows all stay.
 
-    The window and the de-duplication share one hash partitioning on ``key``:
-    a partitioning on the key also satisfies grouping by all columns.
+    Identical rows are collapsed first (partial aggregation map-side, so
+    repeated copies never gather in one task); the window then holds one
+    key's distinct versions only.
     """
+    distinct = df.distinct()
     w = Window.partitionBy(*key)
-    latest = df.withColumn("_latest", F.max(version_col).over(w)).where(
-        F.col(version_col) == F.col("_latest")
-    )
-    return latest.drop("_latest").distinct()
+    latest = distinct.withColumn("_latest", F.max(version_col).over(w))
+    return latest.where(F.col(version_col) == F.col("_latest")).drop("_latest")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
