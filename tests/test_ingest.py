@@ -48,6 +48,12 @@ def test_client_error_fails_at_once():
     assert (status, attempts, t.calls) == (429, 1, 1) and error
 
 
+def test_other_errors_fail_the_place_only():
+    t = Scripted([ValueError("bad certificate")])
+    status, attempts, error, body = ingest.fetch_one({}, t, sleep=_no_wait)
+    assert (status, attempts, body) == (None, 1, None) and "bad certificate" in error
+
+
 def test_backoff_is_clamped():
     assert [ingest.backoff(a) for a in (1, 2, 3, 4, 5, 6)] == [2.0, 2.0, 4.0, 8.0, 10.0, 10.0]
 
