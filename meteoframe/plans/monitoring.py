@@ -237,3 +237,40 @@ FROM (SELECT city_name, latitude, longitude, measured_at,
         bool_or(temperature_c IS NULL OR isnan(temperature_c)) AS missing
       FROM ({LATEST_LOADS_SQL}) l GROUP BY ALL) h
 GROUP BY city_name, latitude, longitude, CAST(measured_at AS DATE)"""
+
+
+# --------------------------------------------------------------------------
+# Forecast skill.
+
+
+def skill(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per place name and whole days of lead time: how far forecasts (rows
+    loaded before their hour began, in UTC) were from the final value of the
+    same place-hour (its latest load; among ties the largest value).
+
+    Columns: forecasts, mean absolute error, mean error (bias) and the
+    largest absolute error, over forecasts and finals that are both numbers.
+    """
+    t = F.col("temperature_c")
+    finals = fact.where(F.col("measured_at").isNotNull()).groupBy("weather_id").agg(
+        F.max(F.struct(F.col("loaded_at"), t.isNotNull(), t)).alias("_final")
+    ).select("weather_id", F.col("_final.temperature_c").alias("_final_t"))
+    valid = fact.where(F.col("measured_at").isNotNull()).join(F.broadcast(zones), "timezone", "left_semi")
+    instant = F.convert_timezone(F.col("timezone"), F.lit("UTC"), F.col("measured_at"))
+    lead = F.timestamp_diff("MICROSECOND", F.col("loaded_at"), instant) / 3.6e9
+    forecasts = valid.withColumn("_lead", lead).where(F.col("_lead") > 0)
+    paired = forecasts.join(finals, "weather_id").where(
+        t.isNotNull() & ~F.isnan(t) & F.col("_final_t").isNotNull() & ~F.isnan("_final_t")
+    )
+    err = t - F.col("_final_t")
+    return paired.groupBy("city_name", F.floor(F.col("_lead") / 24).cast("bigint").alias("lead_days")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("forecasts"),
+        F.avg(F.abs(err)).alias("mean_abs_error_c"),
+        F.avg(err).alias("bias_c"),
+        F.max(F.abs(err)).alias("max_abs_error_c"),
+    )
+
+
+def forecast_skill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast error against the final loaded value, by place and lead days."""
+    return skill(fact_from_source(spark, source_dir), region_zones(spark))

@@ -100,3 +100,32 @@ def test_approximate_quantiles_rank_error(spark, small_dir):
             assert v in vs
             assert sum(x < v for x in vs) < (q + 0.01) * n + 1
             assert sum(x <= v for x in vs) >= (q - 0.01) * n
+
+
+def test_forecast_skill_against_python(spark, small_dir):
+    fact_rows = fact_from_source(spark, small_dir).where(F.col("measured_at").isNotNull()).collect()
+    finals = {}
+    for r in fact_rows:
+        t = r["temperature_c"]
+        key = (r["loaded_at"], t is not None, t if t is not None else float("-inf"))
+        if r["weather_id"] not in finals or key > finals[r["weather_id"]][0]:
+            finals[r["weather_id"]] = (key, t)
+    groups = {}
+    for r in fact_rows:
+        try:
+            zoneinfo.ZoneInfo(r["timezone"])
+        except Exception:
+            continue
+        lead = (_instant(r["measured_at"], r["timezone"]) - r["loaded_at"]).total_seconds() / 3600
+        t, final = r["temperature_c"], finals[r["weather_id"]][1]
+        if lead <= 0 or t is None or final is None or t != t or final != final:
+            continue
+        groups.setdefault((r["city_name"], int(lead // 24)), []).append(t - final)
+    got = {(r["city_name"], r["lead_days"]): r for r in monitoring.forecast_skill(spark, small_dir).collect()}
+    assert got.keys() == groups.keys()
+    for k, errs in groups.items():
+        r = got[k]
+        assert r["forecasts"] == len(errs)
+        assert abs(r["mean_abs_error_c"] - sum(abs(e) for e in errs) / len(errs)) < 1e-9
+        assert abs(r["bias_c"] - sum(errs) / len(errs)) < 1e-9
+        assert abs(r["max_abs_error_c"] - max(abs(e) for e in errs)) < 1e-9
