@@ -19,6 +19,8 @@ JVM_ONLY = [
     monitoring.late_arrivals,
     monitoring.coverage_gaps,
     monitoring.approx_temperature_quantiles,
+    monitoring.forecast_skill,
+    monitoring.load_batch_profile,
     history.conditions_as_of,
     ingest.flatten_payloads,
     ingest.fetch_outcomes,
