@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -40,6 +42,15 @@ def map_stream(rows: DataFrame, task: Callable[[Iterator[tuple]], Iterable[tuple
     return rows.mapInArrow(run, schema)
 
 
+def column_of(value: Callable, kind: str, *inputs: str) -> Column:
+    """A column of type ``kind`` that has ``value(*inputs)`` for every row."""
+
+    def run(*columns: pd.Series) -> pd.Series:
+        return pd.Series([value(*values) for values in zip(*columns)], dtype=object)
+
+    return F.pandas_udf(run, kind)(*inputs)
+
+
 def split_words(text: bytes | None) -> list[bytes]:
     """Runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return."""
     return text.split() if text else []
