@@ -23,14 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every class of near-duplicates."""
     others = neardup.near_duplicates(docs, "doc_id", "text").where("class_id < doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return storage.without(docs, storage.stored(others, "duplicates"), "doc_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     benchmark = storage.read(spark, sf_dir, "benchmark")
     found = storage.stored(decontamination.contaminated(docs, "doc_id", "text", benchmark, "item_id", "text"), "contaminated")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return storage.without(docs, found, "doc_id")
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

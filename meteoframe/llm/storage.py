@@ -7,6 +7,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Hash buckets that :func:`narrowed` tells apart, and so the most rows that it broadcasts.
+BUCKETS = 1 << 20
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -38,3 +42,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = shared_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame, name: str, how: str = "left_semi", buckets: int = BUCKETS) -> DataFrame:
+    """``rows`` whose ``name`` falls into a hash bucket that ``keys`` has, or (``left_anti``) into none.
+
+    The first holds every row that ``keys`` matches and few others, the second
+    only rows that it does not match.  An exact join then moves few rows with
+    long texts.  What is broadcast has a fixed bound: a row for each bucket.
+    """
+    bucket = F.pmod(F.xxhash64(name), F.lit(buckets))
+    marks = keys.select(bucket.alias("_bucket")).distinct()
+    return rows.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket", how).drop("_bucket")
+
+
+def without(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """``rows`` whose ``name`` is not in ``keys``; most of them stay where they are."""
+    rest = narrowed(rows, keys, name).join(keys.select(name), name, "left_anti").select(rows.columns)
+    return narrowed(rows, keys, name, "left_anti").select(rows.columns).unionByName(rest)
