@@ -35,8 +35,8 @@ ANCHOR_WORDS = 8
 INDEX_WORDS = 1 << 20
 #: Different segments of one anchor that an index takes.
 ANCHOR_SEGMENTS = 10_000
-#: Windows of a text whose anchors are found at a time.
-WINDOWS_AT_ONCE = 1 << 16
+#: Hash buckets for telling shared anchors from others.
+ANCHOR_BUCKETS = 1 << 22
 
 
 def segments(words: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
@@ -46,12 +46,14 @@ def segments(words: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int
     n_windows = len(words) - window + 1
     if n_windows < 1:
         return
-    views = np.lib.stride_tricks.sliding_window_view(runs, width)
-    parts = [views[i : i + WINDOWS_AT_ONCE].argmin(axis=1) + np.arange(i, min(n_windows, i + WINDOWS_AT_ONCE)) for i in range(0, n_windows, WINDOWS_AT_ONCE)]
-    anchors = np.concatenate(parts)
-    starts = np.flatnonzero(np.diff(anchors, prepend=-1))
+    # The smallest of 2, 4, 8 ... hashes in a row, and of two such stretches that overlap.
+    least, size = runs, 1
+    while 2 * size <= width:
+        least, size = np.minimum(least[:-size], least[size:]), 2 * size
+    anchors = np.minimum(least[:n_windows], least[width - size :])
+    starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
     for first, end in zip(starts.tolist(), [*starts[1:].tolist(), n_windows]):
-        yield int(runs[anchors[first]].view(np.int64)), first, end - first
+        yield int(anchors[first].view(np.int64)), first, end - first
 
 
 class WaveletMatrix:
@@ -166,16 +168,25 @@ class FMIndex:
 
 
 def segment_rows(texts: DataFrame) -> DataFrame:
-    """``anchor``, ``print`` (of the segment's words), ``key``, ``first`` and ``n`` (windows) of all segments."""
+    """``anchor``, ``print``, ``key``, ``first`` and ``n`` (windows) of all segments.
+
+    ``print`` is a hash of the segment's words, compared among those of one anchor only.
+    """
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         hashes = WordHashes()
         for key, text in rows:
             words = hashes.of(split_words(text))
             for anchor, first, n in segments(words):
-                yield anchor, xxhash.xxh3_128_digest(words[first : first + n + WINDOW - 1].tobytes()), key, first, n
+                content = words[first : first + n + WINDOW - 1].tobytes()
+                yield anchor, xxhash.xxh3_64_intdigest(content) - (1 << 63), key, first, n
+
+    return map_stream(texts, cut, f"anchor long, print long, key {texts.schema['key'].dataType.simpleString()}, first int, n int")
 
-    return map_stream(texts, cut, f"anchor long, print binary, key {texts.schema['key'].dataType.simpleString()}, first int, n int")
+
+def with_lists(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """``key``, ``text`` and ``segments`` of the texts that ``lists`` has segments of."""
+    return storage.narrowed(texts, lists, "key").join(lists, "key").select("key", "text", "segments")
 
 
 def owners_by_index(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -183,13 +194,14 @@ def owners_by_index(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     hashes = WordHashes()
     kind = texts.schema["key"].dataType.simpleString()
     lists = wanted.groupBy("key").agg(F.collect_list(F.struct("anchor", "print", "first", "n")).alias("segments"))
+    lists = storage.stored(lists, "lists")
 
     def cut(key, text, segments) -> Iterator[tuple]:
         words = hashes.of(split_words(text)).view(np.int64)
         for part in segments:
             yield part["anchor"], part["print"], key, words[part["first"] : part["first"] + part["n"] + WINDOW - 1].tolist()
 
-    cut_out = map_records(texts.join(lists, "key").select("key", "text", "segments"), cut, f"anchor long, print binary, key {kind}, words array<long>")
+    cut_out = map_records(with_lists(texts, lists), cut, f"anchor long, print long, key {kind}, words array<long>")
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         def answered(shard: list[tuple]) -> Iterator[tuple]:
@@ -209,7 +221,7 @@ def owners_by_index(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         if shard:
             yield from answered(shard)
 
-    return map_stream(cut_out.repartition("anchor").sortWithinPartitions("anchor"), search, "anchor long, print binary, owners array<long>")
+    return map_stream(cut_out.repartition("anchor").sortWithinPartitions("anchor"), search, "anchor long, print long, owners array<long>")
 
 
 def repeats_by_print(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -217,6 +229,7 @@ def repeats_by_print(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     hashes = WordHashes()
     kind = texts.schema["key"].dataType.simpleString()
     lists = wanted.groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("segments"))
+    lists = storage.stored(lists, "lists")
 
     def prints(key, text, segments) -> Iterator[tuple]:
         words = hashes.of(split_words(text))
@@ -224,7 +237,7 @@ def repeats_by_print(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             for start in range(part["first"], part["first"] + part["n"]):
                 yield xxhash.xxh3_128_digest(words[start : start + WINDOW].tobytes()), key, start
 
-    windows = storage.stored(map_records(texts.join(lists, "key").select("key", "text", "segments"), prints, f"print binary, key {kind}, start int"), "windows")
+    windows = storage.stored(map_records(with_lists(texts, lists), prints, f"print binary, key {kind}, start int"), "windows")
     owners = windows.groupBy("print").agg(F.min("key").alias("owner"), F.max("key").alias("last")).where("owner < last")
     return windows.join(owners, "print").where("owner < key").select("key", "start")
 
@@ -232,19 +245,22 @@ def repeats_by_print(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 def repeated_windows(texts: DataFrame) -> DataFrame:
     """``key`` and ``starts`` (word numbers) of all windows whose words a text with a smaller key has as well."""
     rows = storage.stored(segment_rows(texts), "segments")
-    # Equal segments are indexed once, for the smallest key that has them.
-    distinct = rows.groupBy("anchor", "print").agg(F.min(F.struct("key", "first", "n")).alias("own"), F.max("key").alias("last"))
-    distinct = storage.stored(distinct.select("anchor", "print", "own.*", "last"), "distinct")
-    anchors = distinct.groupBy("anchor").agg(F.min("key").alias("smallest"), F.max("last").alias("largest"), F.count("*").alias("n_segments"))
-    anchors = storage.stored(anchors.where("smallest < largest").select("anchor", "n_segments"), "anchors")
+    shared = rows.groupBy("anchor").agg(F.min("key").alias("smallest"), F.max("key").alias("largest")).where("smallest < largest")
+    shared = storage.stored(shared.select("anchor"), "shared")
+    rows = storage.stored(storage.narrowed(rows, shared, "anchor", buckets=ANCHOR_BUCKETS).join(shared, "anchor"), "segments")
 
-    few, many = anchors.where(F.col("n_segments") <= ANCHOR_SEGMENTS), anchors.where(F.col("n_segments") > ANCHOR_SEGMENTS)
-    owners = storage.stored(owners_by_index(distinct.join(few.select("anchor"), "anchor"), texts), "owners")
-    indexed = rows.join(owners, ["anchor", "print"]).select("key", "first", F.posexplode("owners").alias("nth", "owner"))
-    found = indexed.where("owner < key").select("key", (F.col("first") + F.col("nth")).alias("start"))
-    if not many.isEmpty():
-        found = found.unionByName(repeats_by_print(rows.join(many.select("anchor"), "anchor"), texts))
-    return found.groupBy("key").agg(F.collect_list("start").alias("starts"))
+    # Equal segments are indexed once, for the smallest key that has them.
+    distinct = rows.groupBy("anchor", "print").agg(F.min(F.struct("key", "first", "n")).alias("own")).select("anchor", "print", "own.*")
+    distinct = storage.stored(distinct, "distinct")
+    crowded = distinct.groupBy("anchor").count().where(F.col("count") > ANCHOR_SEGMENTS).select("anchor")
+    crowded = storage.stored(crowded, "crowded")
+    owners = storage.stored(owners_by_index(distinct.join(crowded, "anchor", "left_anti"), texts), "owners")
+    repeated = F.filter(F.transform("owners", lambda owner, nth: F.when(owner < F.col("key"), F.col("first") + nth)), lambda start: start.isNotNull())
+    found = rows.join(owners, ["anchor", "print"]).select("key", repeated.alias("starts")).where(F.size("starts") > 0)
+    if not crowded.isEmpty():
+        single = repeats_by_print(rows.join(crowded, "anchor"), texts)
+        found = found.unionByName(single.select("key", F.array("start").alias("starts")))
+    return found.groupBy("key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
 
 
 def remove_repeats(texts: DataFrame, key: str, text: str) -> DataFrame:
@@ -266,7 +282,9 @@ def remove_repeats(texts: DataFrame, key: str, text: str) -> DataFrame:
         kept = [word for word, out in zip(words, gone.tolist()) if not out] if starts else words
         yield key, len(words), len(words) - len(kept), b" ".join(kept)
 
-    marked = slim.join(repeated_windows(slim), "key", "left").select("key", "text", "starts")
+    repeats = storage.stored(repeated_windows(slim), "repeats")
+    touched = storage.narrowed(slim, repeats, "key").join(repeats, "key", "left").select("key", "text", "starts")
+    marked = touched.unionByName(storage.narrowed(slim, repeats, "key", "left_anti"), allowMissingColumns=True)
     result = map_records(marked, strip, "key long, n_words long, n_removed long, kept binary")
     return result.select(F.col("key").alias(key), "n_words", "n_removed", F.col("kept").cast("string").alias("kept"))
 
