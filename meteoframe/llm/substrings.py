@@ -56,6 +56,10 @@ def segments(words: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int
         yield int(anchors[first].view(np.int64)), first, end - first
 
 
+#: For every bit of a word a mask of the bits below it.
+BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
+
 class WaveletMatrix:
     """A sequence of numbers as one packed bit vector per binary digit."""
 
@@ -72,11 +76,15 @@ class WaveletMatrix:
             values = np.concatenate([values[~ones], values[ones]])
 
     def descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Where the prefix up to ``places`` ends among the ``symbols`` of the fully sorted digits."""
+        """Where the prefixes up to ``places`` end among the ``symbols`` of the fully sorted digits.
+
+        ``places`` may have several rows, each with a place for every symbol.
+        """
         for digit, words, before, zeros in self.levels:
             block = places >> 6
-            ones = before[block] + np.bitwise_count(words[block] & ((np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)))
-            places = np.where(symbols >> digit & 1, zeros + ones, places - ones)
+            ones = before.take(block)
+            ones += np.bitwise_count(words.take(block) & BELOW.take(places & 63))
+            places = np.where((symbols >> digit & 1).astype(bool), ones + zeros, places - ones)
         return places
 
 
@@ -150,8 +158,7 @@ class FMIndex:
             symbol = symbols[at]
             known = symbol > 0
             symbol = np.where(known, symbol, 0)
-            below = self.jump[symbol] + self.transform.descend(symbol, low[:active])
-            above = self.jump[symbol] + self.transform.descend(symbol, high[:active])
+            below, above = self.jump[symbol] + self.transform.descend(symbol, np.stack([low[:active], high[:active]]))
             alive = known & (below < above)
             matched[:active] = np.where(alive, matched[:active] + 1, 0)
             low[:active] = np.where(alive, below, 0)
