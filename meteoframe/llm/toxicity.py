@@ -24,7 +24,8 @@ from meteoframe.llm import storage
 from meteoframe.llm.records import WordHashes, column_of, map_records
 
 #: Labelled texts to learn from, at most about so many, and features of each, chosen by hash.
-TRAINING_TEXTS, TEXT_FEATURES = 20_000, 2_000
+#: The models are fitted where the job was started, within a few hundred MB.
+TRAINING_TEXTS, TEXT_FEATURES = 8_000, 2_000
 #: Features of a model: those most unevenly spread over the two classes.
 MODEL_FEATURES = 4_096
 FOLDS = 3
@@ -61,8 +62,9 @@ class Sample:
 
     def __init__(self, found: list[np.ndarray]) -> None:
         self.n = len(found)
-        self.row = np.repeat(np.arange(self.n), [len(names) for names in found])
-        self.names, self.column = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
+        self.row = np.repeat(np.arange(self.n, dtype=np.int32), [len(names) for names in found])
+        self.names, column = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
+        self.column = column.astype(np.int32)
 
     def fit(self, truth: np.ndarray, known: np.ndarray, used: np.ndarray) -> tuple[Model, np.ndarray]:
         """A model of ``truth`` learnt from the rows ``used``, and its probability for every row."""
