@@ -38,23 +38,25 @@ def admit_newer(
     Global rule (``by`` empty): if the target has no rows every batch row is
     admitted; if it has rows but no non-NULL time, non-NULL times are admitted;
     else rows strictly later than the mark (minus ``lookback``, an interval
-    string such as '48 hours').  With ``by``, the mark is per key and a key
-    without a mark in the target admits all its rows.
+    string such as '48 hours').  With ``lookback`` NULL times are never
+    admitted.  With ``by``, the mark is per key and a key without a non-NULL
+    time in the target admits all its rows.
     """
     if by:
-        marks = target.groupBy(*by).agg(F.max(time_col).alias("_mark"), F.lit(True).alias("_seen"))
+        marks = target.groupBy(*by).agg(F.max(time_col).alias("_mark"))
         joined = null_safe_join(batch, marks, by, "left")
         t, mark = F.col(time_col), F.col("_mark")
         if lookback:
             mark = mark - F.expr(f"INTERVAL {lookback}")
-        keep = F.col("_seen").isNull() | (t.isNotNull() & (mark.isNull() | (t > mark)))
-        return joined.where(keep).drop("_mark", "_seen")
+        return joined.where(mark.isNull() | (t > mark)).drop("_mark")
     state = target.agg(F.max(time_col).alias("_mark"), F.count(F.lit(1)).alias("_target_rows"))
     joined = batch.crossJoin(F.broadcast(state))  # one-row side
     t, mark = F.col(time_col), F.col("_mark")
     if lookback:
         mark = mark - F.expr(f"INTERVAL {lookback}")
-    keep = (F.col("_target_rows") == 0) | (t.isNotNull() & (mark.isNull() | (t > mark)))
+    keep = t.isNotNull() & (mark.isNull() | (t > mark))
+    if not lookback:
+        keep = (F.col("_target_rows") == 0) | keep
     return joined.where(keep).drop("_mark", "_target_rows")
 
 

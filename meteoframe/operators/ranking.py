@@ -3,9 +3,8 @@
 NULL ranks first when descending and last when ascending; NaN sorts above
 every number and below NULL (Spark's NaN ordering).
 
-A window without a partition sorts every row in one task, so it is used only
-up to a checked row count.  Beyond it the distinct values are cut into
-value-ordered pieces -- NULL and NaN each in a
+A window without a partition would sort every row in one task.  Instead the
+distinct values are cut into value-ordered pieces -- NULL and NaN each in a
 piece of their own, numbers into ranges from approximate quantiles -- the
 pieces' sizes give offsets through a small table, and values are numbered
 inside their piece.  The dense rank of a value is its position among the
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 
 PIECES = 256
 QUANTILE_ACCURACY = 10_000
-# Inputs up to this many rows are ranked in one task (the input is one row
-# per ranked entity, e.g. per place name).
-SINGLE_TASK_MAX_ROWS = 2_000_000
 
 
 def rank_table(df: DataFrame, column: str, descending: bool, out: str, pieces: int = PIECES) -> DataFrame:
@@ -64,28 +60,10 @@ def _reusable(df: DataFrame) -> DataFrame:
     return df
 
 
-def single_task_rank(column: str, descending: bool):
-    """Dense rank over one window without partition: the whole input in one
-    task, used only below a checked row count."""
-    c = F.col(column)
-    order = c.desc_nulls_first() if descending else c.asc_nulls_last()
-    return F.dense_rank().over(Window.orderBy(order)).cast("bigint")
-
-
-def with_ranks(
-    df: DataFrame,
-    ranks: dict[str, tuple[str, bool]],
-    single_task_max_rows: int = SINGLE_TASK_MAX_ROWS,
-) -> DataFrame:
-    """Add ``name -> (column, descending)`` dense ranks.
-
-    Up to ``single_task_max_rows`` input rows (counted on the checkpointed
-    input) the ranks come from one window each; above it from value pieces
-    numbered in parallel (:func:`rank_table`).
-    """
+def with_ranks(df: DataFrame, ranks: dict[str, tuple[str, bool]]) -> DataFrame:
+    """Add ``name -> (column, descending)`` dense ranks, each numbered in
+    parallel over pieces of its values (:func:`rank_table`)."""
     base = _reusable(df)
-    if base.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
-        return base.select("*", *[single_task_rank(c, d).alias(n) for n, (c, d) in ranks.items()])
     out = base
     for name, (column, descending) in ranks.items():
         table = rank_table(base, column, descending, name).withColumnRenamed("_v", f"_v_{name}")

@@ -60,7 +60,14 @@ def write_fact(fact: DataFrame, path: str) -> None:
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
     """Read a fact written by :func:`write_fact` (partition column dropped)."""
-    return spark.read.parquet(path).select(*schemas.FACT_COLUMNS)
+    return read_by_date(spark, path).select(*schemas.FACT_COLUMNS)
+
+
+def read_by_date(spark: SparkSession, path: str) -> DataFrame:
+    """The stored fact with its date partition.  The schema is declared, since a
+    fact without rows has no files to take it from."""
+    empty = keyed_readings(spark.createDataFrame([], schemas.RAW_WEATHER))
+    return spark.read.schema(empty.withColumn(PARTITION, local_date("measured_at")).schema).parquet(path)
 
 
 # --------------------------------------------------------------------------

@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.scd2 import apply_read, history_from_reads, rejected_reads
 from meteoframe.plans.fact import FACT_SQL, fact_from_source, key_sql
 from meteoframe.sources import schemas, tables
@@ -33,11 +32,9 @@ def code_history(snapshots: DataFrame) -> DataFrame:
 def conditions_in_force(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Each fact row with the description and category of the version of its
     code valid at its ``loaded_at`` (NULL when none)."""
-    versions = broadcast_if_small(
-        history.select(
-            F.col("code").alias("_code"), "description", "category",
-            F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
-        )
+    versions = history.select(
+        F.col("code").alias("_code"), "description", "category",
+        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"),
     )
     cond = (
         (F.col("weather_code") == F.col("_code"))
@@ -52,7 +49,7 @@ def conditions_in_force(fact: DataFrame, history: DataFrame) -> DataFrame:
 def category_counts(fact: DataFrame, codes: DataFrame) -> DataFrame:
     """Readings per (name, category) from the current list; codes missing from
     the list (and NULL codes) count under a NULL category."""
-    lookup = broadcast_if_small(codes.select(F.col("code").alias("_code"), "category"))
+    lookup = codes.select(F.col("code").alias("_code"), "category")
     joined = fact.join(lookup, F.col("weather_code") == F.col("_code"), "left")
     return joined.groupBy("city_name", "category").agg(F.count(F.lit(1)).cast("bigint").alias("readings"))
 

@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from meteoframe.functions.casts import local_date, ntz_literal
 from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
 from meteoframe.plans.fact import FACT_SQL as _FACT_SQL
-from meteoframe.plans.fact import PARTITION, by_date, fact_from_source, read_fact, write_fact
+from meteoframe.plans.fact import PARTITION, by_date, fact_from_source, read_by_date, read_fact, write_fact
 from meteoframe.sources import schemas
-from meteoframe.sources.sinks import exists, overwrite_partitions, workspace, write_table
+from meteoframe.sources.sinks import append_table, exists, overwrite_partitions, workspace, write_table
 
 LOOKBACK = "48 hours"
 
@@ -59,12 +59,12 @@ def update_fact_table(
     lookback: Optional[str] = None,
 ) -> int:
     """Apply ``batch`` to the fact stored at ``path`` and return the number of
-    admitted rows.  Creates the table when missing; rewrites only the dates
-    that gain or lose rows; leaves the table untouched when nothing is
+    admitted rows.  Creates the table when missing; appends without
+    ``lookback``, and with it rewrites the dates that gain or lose rows; leaves the table untouched when nothing is
     admitted.  A batch must not be applied twice without ``lookback``."""
     if not exists(spark, path):
         write_fact(batch, path)
-        return spark.read.parquet(path).count()
+        return read_fact(spark, path).count()
     target = read_fact(spark, path)
     new = admitted(target, batch, by=by, lookback=lookback)
     if lookback:
@@ -74,16 +74,16 @@ def update_fact_table(
     # again to write, and the write replaces files the target is read from.
     staged_path = f"{path}/_pending"
     write_table(new, staged_path)
-    new = spark.read.parquet(staged_path)
+    new = spark.read.schema(new.schema).parquet(staged_path)
     if new.isEmpty():
         return 0
-    dates = new.select(PARTITION).distinct()
-    current = spark.read.parquet(path).join(F.broadcast(dates), PARTITION, "left_semi")
-    current = current.select(*schemas.FACT_COLUMNS, PARTITION)
-    if lookback:
-        rewritten = upsert(current, new, ["weather_id"])
-    else:
-        rewritten = current.unionByName(new)
+    if not lookback:
+        append_table(by_date(new.drop(PARTITION)), path, [PARTITION])
+        return new.count()
+    dates = new.select(F.col(PARTITION).alias("_date")).distinct()
+    stored = read_by_date(spark, path)
+    current = stored.join(dates, stored[PARTITION].eqNullSafe(dates["_date"]), "left_semi")
+    rewritten = upsert(current.select(*schemas.FACT_COLUMNS, PARTITION), new, ["weather_id"])
     overwrite_partitions(by_date(rewritten.drop(PARTITION)), path, [PARTITION])
     return new.count()
 

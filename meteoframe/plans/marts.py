@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
-from meteoframe.functions.exact import as_decimal, exact_avg, exact_sum, finish_mean
+from meteoframe.functions.exact import as_decimal, beyond_decimal, exact_avg, exact_sum, finish_mean, whole
 from meteoframe.operators.ranking import with_ranks
 from meteoframe.operators.windows import Rolling, positions, rolling_rows, rolling_time
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
@@ -127,13 +127,14 @@ def trends(fact: DataFrame) -> DataFrame:
         "measured_at",
         trend_order(),
         piece_aggs=(
-            F.sum(as_decimal(t) * F.col("_copies")).alias("_t_sum"),
+            F.sum(as_decimal(t) * F.col("_copies").cast("decimal(11,0)")).alias("_t_sum"),
+            F.sum(beyond_decimal(t) * F.col("_copies")).alias("_t_rest"),
             F.sum(F.when(t.isNotNull(), F.col("_copies"))).alias("_t_n"),
             F.sum(F.when(F.isnan(t), F.col("_copies"))).alias("_t_nan"),
         ),
         group_values={
             "temperature_overall_avg_c": lambda w: finish_mean(
-                F.sum("_t_sum").over(w), F.sum("_t_n").over(w), F.coalesce(F.sum("_t_nan").over(w), F.lit(0))
+                whole(F.sum("_t_sum").over(w), F.sum("_t_rest").over(w)), F.sum("_t_n").over(w), F.coalesce(F.sum("_t_nan").over(w), F.lit(0))
             )
         },
     )

@@ -23,9 +23,10 @@ QUANTILES = [0.05, 0.50, 0.95]
 
 
 def region_zones(spark: SparkSession) -> DataFrame:
-    """Region-based IANA zone names known to the Python tz database (a fixed
-    list of a few hundred names), as a one-column table."""
-    names = sorted(z for z in zoneinfo.available_timezones() if "/" in z or z == "UTC")
+    """IANA zone names known to the Python tz database (a fixed list of a few
+    hundred names), as a one-column table.  Entries that name no zone, and the
+    one alias that the JVM does not know, are left out."""
+    names = sorted(zoneinfo.available_timezones() - {"Factory", "localtime", "posixrules", "ROC"})
     return spark.createDataFrame([(z,) for z in names], "timezone string")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
-from meteoframe.functions.exact import decimal_sum, finish_mean, finish_sum, nan_count
+from meteoframe.functions.exact import decimal_sum, finish_mean, finish_sum, nan_count, rest_sum, whole
 from meteoframe.plans.quality import reading_checks
 from meteoframe.plans.staging import stage_readings
 from meteoframe.sources.sinks import workspace
@@ -42,6 +42,7 @@ def _stat_partials() -> list[Column]:
     for short, column in (("t", "temperature_c"), ("w", "wind_speed_kmh"), ("p", "precipitation_mm")):
         out += [
             decimal_sum(column).alias(f"{short}_sum"),
+            rest_sum(column).alias(f"{short}_rest"),
             F.count(column).alias(f"{short}_n"),
             nan_count(column).alias(f"{short}_nan"),
         ]
@@ -53,12 +54,16 @@ def _stat_partials() -> list[Column]:
     return out
 
 
+def _sum(short: str) -> Column:
+    return whole(F.sum(f"{short}_sum"), F.sum(f"{short}_rest"))
+
+
 def _mean(short: str) -> Column:
-    return finish_mean(F.sum(f"{short}_sum"), F.sum(f"{short}_n"), F.sum(f"{short}_nan"))
+    return finish_mean(_sum(short), F.sum(f"{short}_n"), F.sum(f"{short}_nan"))
 
 
 def _total(short: str) -> Column:
-    return finish_sum(F.sum(f"{short}_sum"), F.sum(f"{short}_nan"))
+    return finish_sum(_sum(short), F.sum(f"{short}_nan"))
 
 
 def merge_city_stats(partials: DataFrame) -> DataFrame:

@@ -81,20 +81,20 @@ def test_rolling_time_gaps_shorten_frames(spark):
 
 def test_ranks_null_highest(spark):
     df = spark.createDataFrame([("a", 20.0), ("b", 20.0), ("c", 10.0), ("d", None)], "n string, m double")
-    for limit in (10, 0):
-        ranked = with_ranks(df, {"w": ("m", True), "k": ("m", False)}, single_task_max_rows=limit)
-        out = {r["n"]: (r["w"], r["k"]) for r in ranked.collect()}
-        assert out == {"a": (2, 2), "b": (2, 2), "c": (3, 1), "d": (1, 3)}
+    ranked = with_ranks(df, {"w": ("m", True), "k": ("m", False)})
+    out = {r["n"]: (r["w"], r["k"]) for r in ranked.collect()}
+    assert out == {"a": (2, 2), "b": (2, 2), "c": (3, 1), "d": (1, 3)}
 
 
-def test_distributed_ranks_match_single_task(spark):
+def test_ranks_match_a_sorted_list(spark):
     rows = [(f"n{i}", float((i * 7919) % 997) if i % 13 else None) for i in range(3000)]
     rows += [("nan1", float("nan")), ("nan2", float("nan"))]
     df = spark.createDataFrame(rows, "n string, m double")
     ranks = {"w": ("m", True), "k": ("m", False)}
-    one = {r["n"]: (r["w"], r["k"]) for r in with_ranks(df, ranks).collect()}
-    many = {r["n"]: (r["w"], r["k"]) for r in with_ranks(df, ranks, single_task_max_rows=0).collect()}
-    assert one == many
+    found = {r["n"]: (r["w"], r["k"]) for r in with_ranks(df, ranks).collect()}
+    order = lambda m: (2, 0.0) if m is None else (1, 0.0) if m != m else (0, m)
+    place = {value: i for i, value in enumerate(sorted({order(m) for _, m in rows}), 1)}
+    assert found == {n: (len(place) + 1 - place[order(m)], place[order(m)]) for n, m in rows}
 
 
 def test_upsert_example(spark):
