@@ -5,8 +5,11 @@ Commands:
 * ``ingest`` -- plan, fetch and land one hourly run (optionally for a given
   date range, as a backfill).
 * ``refresh`` -- the transform run into a warehouse folder.
+* ``check`` -- all data checks on a folder of landed tables.
 * ``stream`` -- run one streaming job over the files that arrived since its
   last run.
+
+``refresh`` and ``check`` end with status 1 if a data check fails.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from meteoframe.plans import ingest, jobs
+from meteoframe.plans import ingest, jobs, quality
 from meteoframe.sources import schemas, tables
+from meteoframe.sources.sinks import layer_namespace
 from meteoframe.streaming import aggregates, feeds, hubs, landing, trends
 from meteoframe.streaming import fact as stream_fact
 
@@ -47,6 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", required=True, help="folder of landed tables")
     p.add_argument("--warehouse", required=True)
 
+    p = sub.add_parser("check", help="run all data checks")
+    p.add_argument("--source", required=True, help="folder of landed tables")
+
     p = sub.add_parser("stream", help="run one streaming job over new files")
     p.add_argument("job", choices=sorted(STREAMS))
     p.add_argument("--source", required=True)
@@ -54,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"meteoframe-{args.command}").getOrCreate()
+    checks = None
     if args.command == "ingest":
         places = tables.load_seed(spark, args.locations, schemas.LOCATIONS)
         report = ingest.ingest_run(
@@ -62,10 +70,13 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.command == "refresh":
         report = jobs.refresh(spark, args.source, args.warehouse)
+        checks = spark.read.parquet(f"{args.warehouse}/{layer_namespace('quality')}/quality_report")
+    elif args.command == "check":
+        report = checks = quality.quality_report(spark, args.source)
     else:
         report = STREAMS[args.job](spark, args.source, args.output)
     report.show(truncate=False)
-    return 0
+    return 0 if checks is None else quality.totals(checks).first()["exit_status"]
 
 
 if __name__ == "__main__":

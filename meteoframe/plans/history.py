@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteoframe.functions.casts import ntz_literal
 from meteoframe.operators.scd2 import apply_read, history_from_reads, rejected_reads
 from meteoframe.plans.fact import FACT_SQL, fact_from_source, key_sql
 from meteoframe.sources import schemas, tables
@@ -22,6 +23,7 @@ KEY = "code"
 CHECKED = ["description", "category"]
 HISTORY_COLUMNS = ["code", "description", "category", "scd_id", "updated_at", "valid_from", "valid_to"]
 FIRST_SNAPSHOT_AS_OF = dt.datetime(2025, 1, 1)
+NEXT_SNAPSHOT_AS_OF = dt.datetime(2026, 1, 1)
 
 
 def code_history(snapshots: DataFrame) -> DataFrame:
@@ -29,6 +31,18 @@ def code_history(snapshots: DataFrame) -> DataFrame:
     return history_from_reads(snapshots, KEY, CHECKED, "snapshot_at").select(*HISTORY_COLUMNS)
 
 
+def next_read(history: DataFrame, codes: DataFrame, as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The history after reading ``codes`` at ``as_of``, and the read with its
+    reason if it is rejected.  A read that repeats a code or lacks one is
+    rejected, and so is one that is not later than every stored time."""
+    when = ntz_literal(as_of)
+    latest = history.agg(F.max(F.greatest("valid_from", "valid_to")).alias("_latest"))
+    timely = codes.crossJoin(F.broadcast(latest)).where(F.col("_latest").isNull() | (F.col("_latest") < when))
+    late = latest.where(F.col("_latest") >= when).select(when.alias("snapshot_at"), F.lit("not after the stored history").alias("reason"))
+    rejected = rejected_reads(timely.withColumn("snapshot_at", when), KEY, "snapshot_at").unionByName(late)
+    return apply_read(history, timely.select(KEY, *CHECKED), KEY, CHECKED, as_of).select(*HISTORY_COLUMNS), rejected
+
+
 def conditions_in_force(fact: DataFrame, history: DataFrame) -> DataFrame:
     """Each fact row with the description and category of the version of its
     code valid at its ``loaded_at`` (NULL when none)."""
@@ -76,6 +90,20 @@ def snapshot_conditions_once(
     return apply_read(None, codes, KEY, CHECKED, as_of).select(*HISTORY_COLUMNS)
 
 
+def snapshot_conditions_next_run(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = NEXT_SNAPSHOT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The stored history of the dated reads, with the current code list added
+    as a read at ``as_of``.  The new history gets a folder of its own, so a
+    stopped run leaves the stored one as it was."""
+    out = output_dir or workspace(spark, "snapshot_conditions")
+    stored = snapshot_conditions(spark, source_dir, f"{out}/before")
+    history, rejected = next_read(stored, tables.weather_codes(spark, source_dir), as_of)
+    write_table(rejected, f"{out}/after/rejected_reads")
+    write_table(history, f"{out}/after/snapshot_weather_conditions")
+    return spark.read.parquet(f"{out}/after/snapshot_weather_conditions")
+
+
 def conditions_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows with the code description and category in force at load time."""
     history = code_history(tables.code_snapshots(spark, source_dir))
@@ -119,6 +147,19 @@ SELECT code, description, category,
 FROM weather_codes
 WHERE (SELECT count(*) = count(DISTINCT code) AND count(*) FILTER (WHERE code IS NULL) = 0 FROM weather_codes)"""
 
+_NEXT = "TIMESTAMP '2026-01-01 00:00:00'"
+
+SNAPSHOT_CONDITIONS_NEXT_RUN_SQL = f"""
+WITH h AS ({SNAPSHOT_CONDITIONS_SQL}),
+ok AS (SELECT (SELECT count(*) = count(DISTINCT code) FROM weather_codes)
+          AND coalesce((SELECT max(greatest(valid_from, coalesce(valid_to, valid_from))) FROM h) < {_NEXT}, TRUE) AS ok),
+n AS (SELECT c.code, c.description, c.category FROM weather_codes c LEFT JOIN h ON h.code = c.code AND h.valid_to IS NULL
+      WHERE (SELECT ok FROM ok) AND (h.code IS NULL OR c.description IS DISTINCT FROM h.description OR c.category IS DISTINCT FROM h.category))
+SELECT code, description, category, scd_id, updated_at, valid_from,
+  CASE WHEN valid_to IS NULL AND code IN (SELECT code FROM n) THEN {_NEXT} ELSE valid_to END AS valid_to FROM h
+UNION ALL
+SELECT code, description, category, {key_sql(('code', 'whole'), (_NEXT, 'timestamp'))}, {_NEXT}, {_NEXT}, NULL FROM n"""
+
 CONDITIONS_AS_OF_SQL = f"""
 SELECT f.weather_id, f.city_name, f.measured_at, f.loaded_at, f.weather_code, h.description, h.category
 FROM ({FACT_SQL}) f LEFT JOIN ({SNAPSHOT_CONDITIONS_SQL}) h

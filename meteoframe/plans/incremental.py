@@ -13,6 +13,7 @@ table, a join back -- instead of a loop of merges.
 
 from __future__ import annotations
 
+import uuid
 from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -200,6 +201,14 @@ def lost_hours(keyed: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def missing_hours(keyed: DataFrame, fact: DataFrame) -> DataFrame:
+    """Latest load of every (name, place-hour) that ``keyed`` has and ``fact`` lacks."""
+    stored = fact.select(F.col("city_name").alias("_name"), F.col("weather_id").alias("_id")).distinct()
+    same = F.col("city_name").eqNullSafe(F.col("_name")) & (F.col("weather_id") == F.col("_id"))
+    missing = keyed.where(F.col("measured_at").isNotNull()).join(stored, same, "left_anti")
+    return latest_per_key(missing, ["city_name", "weather_id"], "loaded_at")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables.
 
@@ -210,6 +219,18 @@ def replay_hourly_runs(spark: SparkSession, source_dir: str, output_dir: Optiona
     return replay_hourly(spark, fact_from_source(spark, source_dir), out)
 
 
+def backfill_fact(spark: SparkSession, source_dir: str, output_dir: Optional[str] = None) -> DataFrame:
+    """The replayed fact plus every place-hour that its high-water rule kept out.
+
+    The repair is a run folder of its own beside those of the replay; stored
+    rows stay, and a second repair finds nothing to add."""
+    out = output_dir or workspace(spark, "backfill_fact")
+    keyed = fact_from_source(spark, source_dir)
+    fact = replay_hourly(spark, keyed, out)
+    write_table(missing_hours(keyed, fact), f"{out}/fact/run=repair-{uuid.uuid4().hex}")
+    return spark.read.parquet(f"{out}/fact").select(*schemas.FACT_COLUMNS)
+
+
 def high_water_losses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place-hours per name that the hourly global high-water rule never
     admits into the fact."""
@@ -233,6 +254,13 @@ WHERE m.before = 0 OR (f.measured_at IS NOT NULL AND (m.mark IS NULL OR f.measur
 
 REPLAY_HOURLY_RUNS_SQL = REPLAY_ADMISSIONS_SQL
 
+BACKFILL_FACT_SQL = f"""
+WITH r AS ({REPLAY_ADMISSIONS_SQL}),
+m AS (SELECT *, max(loaded_at) OVER (PARTITION BY city_name, weather_id) AS latest FROM ({_FACT_SQL}) f
+      WHERE measured_at IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM r WHERE r.weather_id = f.weather_id AND r.city_name IS NOT DISTINCT FROM f.city_name))
+SELECT * FROM r UNION ALL SELECT DISTINCT * EXCLUDE (latest) FROM m WHERE loaded_at = latest"""
+
 HIGH_WATER_LOSSES_SQL = f"""
 WITH r AS (SELECT city_name, count(*) AS raw_hours FROM (SELECT DISTINCT city_name, weather_id
            FROM ({_FACT_SQL}) x WHERE measured_at IS NOT NULL) GROUP BY city_name),

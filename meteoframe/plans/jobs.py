@@ -98,7 +98,13 @@ def refresh(
     return spark.createDataFrame(counts, "relation string, n_rows bigint")
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, output_dir: Optional[str] = None) -> DataFrame:
-    """First transform run into a fresh warehouse folder, without a text
-    model (summaries stay NULL)."""
-    return refresh(spark, source_dir, output_dir or workspace(spark, "warehouse"))
+def refresh_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: Optional[str] = None,
+    backend_factory=None,
+    as_of: Optional[dt.datetime] = None,
+) -> DataFrame:
+    """First transform run into a fresh warehouse folder.  Without a text
+    model summaries stay NULL."""
+    return refresh(spark, source_dir, output_dir or workspace(spark, "warehouse"), backend_factory, as_of)

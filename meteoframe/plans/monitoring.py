@@ -247,17 +247,18 @@ GROUP BY city_name, latitude, longitude, CAST(measured_at AS DATE)"""
 def skill(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Per place name and whole days of lead time: how far forecasts (rows
     loaded before their hour began, in UTC) were from the final value of the
-    same place-hour (its latest load; among ties the largest value).
+    same place-hour (its latest load since the hour began; among ties the
+    largest value).  Hours without such a load have no final value yet.
 
     Columns: forecasts, mean absolute error, mean error (bias) and the
     largest absolute error, over forecasts and finals that are both numbers.
     """
     t = F.col("temperature_c")
-    finals = fact.where(F.col("measured_at").isNotNull()).groupBy("weather_id").agg(
-        F.max(F.struct(F.col("loaded_at"), t.isNotNull(), t)).alias("_final")
-    ).select("weather_id", F.col("_final.temperature_c").alias("_final_t"))
     valid = fact.where(F.col("measured_at").isNotNull()).join(F.broadcast(zones), "timezone", "left_semi")
     instant = F.convert_timezone(F.col("timezone"), F.lit("UTC"), F.col("measured_at"))
+    finals = valid.where(F.col("loaded_at") >= instant).groupBy("weather_id").agg(
+        F.max(F.struct(F.col("loaded_at"), t.isNotNull(), t)).alias("_final")
+    ).select("weather_id", F.col("_final.temperature_c").alias("_final_t"))
     lead = F.timestamp_diff("MICROSECOND", F.col("loaded_at"), instant) / 3.6e9
     forecasts = valid.withColumn("_lead", lead).where(F.col("_lead") > 0)
     paired = forecasts.join(finals, "weather_id").where(

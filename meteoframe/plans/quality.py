@@ -80,6 +80,17 @@ def report(staged: DataFrame, places: DataFrame) -> DataFrame:
     return both.select("check", "relation", "column", "failures", pass_or_fail(F.col("failures")).alias("status"))
 
 
+def totals(checks: DataFrame) -> DataFrame:
+    """One row over a report: checks run, checks that failed, their failures,
+    and the exit status that tells a scheduler about them."""
+    counts = checks.agg(
+        F.count(F.lit(1)).cast("bigint").alias("checks"),
+        F.count_if(F.col("status") == "fail").cast("bigint").alias("failed_checks"),
+        F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"),
+    )
+    return counts.withColumn("exit_status", (F.col("failed_checks") > 0).cast("int"))
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables.
 
@@ -143,6 +154,11 @@ def source_freshness(
     return freshness(tables.raw_weather(spark, source_dir), "loaded_at", now, WARN_AFTER, ERROR_AFTER)
 
 
+def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All checks as one command: how many ran and failed, and its exit status."""
+    return totals(quality_report(spark, source_dir))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -189,3 +205,8 @@ QUALITY_REPORT_SQL = f"""
 SELECT "check", relation, "column", CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM ({_READING_COUNTS}) r"""
+
+RUN_CHECKS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS checks, CAST(count(*) FILTER (WHERE status = 'fail') AS BIGINT) AS failed_checks,
+       CAST(sum(failures) AS BIGINT) AS failures, CAST(bool_or(status = 'fail') AS INTEGER) AS exit_status
+FROM ({QUALITY_REPORT_SQL}) q"""

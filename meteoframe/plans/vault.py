@@ -20,7 +20,7 @@ from meteoframe.operators.vault import hub, link, satellite
 from meteoframe.plans.fact import key_sql
 from meteoframe.plans.staging import STAGED_READINGS_SQL, stage_readings
 from meteoframe.sources import schemas, tables
-from meteoframe.sources.sinks import workspace, write_table
+from meteoframe.sources.sinks import append_table, exists, workspace, write_table
 
 SOURCE = schemas.RECORD_SOURCE
 MEASURES = [
@@ -32,6 +32,8 @@ MEASURES = [
     "wind_direction_deg",
 ]
 
+STATE_KEY = ["hub_city_hk", "measured_at", "hashdiff"]
+
 
 def _load_date(as_of: dt.datetime | None) -> Column:
     return ntz_literal(as_of)
@@ -80,6 +82,31 @@ def measurement_satellite(staged: DataFrame, as_of: dt.datetime | None = None) -
     return _stamp(sat, staged, as_of)
 
 
+def measurement_states(staged: DataFrame) -> DataFrame:
+    """Satellite rows whose ``load_date`` is the first load that brought the
+    state; NaN becomes NULL, which the hashdiff does not tell apart."""
+    number = lambda name: F.when(~F.isnan(name), F.col(name)) if staged.schema[name].dataType.typeName() == "double" else F.col(name)
+    keyed = staged.select(
+        surrogate_key(staged, "city_name").alias("hub_city_hk"), "measured_at", surrogate_key(staged, *MEASURES).alias("hashdiff"),
+        F.struct(*[number(name).alias(name) for name in MEASURES]).alias("_state"), "loaded_at",
+    )
+    states = keyed.groupBy(*STATE_KEY).agg(F.min("_state").alias("_state"), F.min("loaded_at").alias("load_date"))
+    return states.select(*STATE_KEY, "_state.*", "load_date", F.lit(SOURCE).alias("record_source"))
+
+
+def insert_states(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame:
+    """Append the states of ``staged`` that the satellite at ``path`` lacks and
+    return it whole.  Stored rows are never changed, so loads come in order."""
+    new = measurement_states(staged)
+    if exists(spark, path):
+        stored = spark.read.schema(new.schema).parquet(path).select(*[F.col(name).alias(f"_{name}") for name in STATE_KEY])
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in STATE_KEY]
+        append_table(new.join(stored, same, "left_anti"), path)
+    else:
+        write_table(new, path)
+    return spark.read.schema(new.schema).parquet(path)
+
+
 def first_seen_city_hub(staged: DataFrame) -> DataFrame:
     """Insert-only place hub: ``load_date`` is the first load of the triple."""
     first = staged.groupBy("city_name", "latitude", "longitude").agg(F.min("loaded_at").alias("load_date"))
@@ -135,6 +162,12 @@ def sat_measurements(spark: SparkSession, source_dir: str, as_of: dt.datetime |
     return measurement_satellite(_staged(spark, source_dir), as_of)
 
 
+def sat_measurements_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Insert-only satellite: every state of a place-hour since its first load."""
+    out = output_dir or workspace(spark, "sat_measurements_history")
+    return insert_states(spark, f"{out}/sat_measurements", _staged(spark, source_dir))
+
+
 def hub_city_first_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place hub recording when each name and coordinate pair first loaded."""
     return first_seen_city_hub(_staged(spark, source_dir))
@@ -183,6 +216,15 @@ SELECT hub_city_hk, measured_at, hashdiff,
 FROM (SELECT {_CITY_KEY} AS hub_city_hk, measured_at, {_HASHDIFF} AS hashdiff, * FROM {_STAGED}) k
 GROUP BY hub_city_hk, measured_at, hashdiff"""
 
+_DOUBLES = ("temperature_c", "precipitation_mm", "wind_speed_kmh")
+
+SAT_MEASUREMENTS_HISTORY_SQL = f"""
+SELECT hub_city_hk, measured_at, hashdiff,
+       {', '.join(f'max(CASE WHEN NOT isnan({m}) THEN {m} END) AS {m}' if m in _DOUBLES else f'max({m}) AS {m}' for m in MEASURES)},
+       min(loaded_at) AS load_date, '{SOURCE}' AS record_source
+FROM (SELECT {_CITY_KEY} AS hub_city_hk, {_HASHDIFF} AS hashdiff, * FROM {_STAGED}) k
+GROUP BY hub_city_hk, measured_at, hashdiff"""
+
 VAULT_INTEGRITY_SQL = f"""
 SELECT 'link_city_in_hub' AS "check", CAST(count(*) AS BIGINT) AS failures,
        CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END AS status

@@ -107,6 +107,8 @@ def test_forecast_skill_against_python(spark, small_dir):
     finals = {}
     for r in fact_rows:
         t = r["temperature_c"]
+        if _instant(r["measured_at"], r["timezone"]) > r["loaded_at"]:
+            continue
         key = (r["loaded_at"], t is not None, t if t is not None else float("-inf"))
         if r["weather_id"] not in finals or key > finals[r["weather_id"]][0]:
             finals[r["weather_id"]] = (key, t)
@@ -117,7 +119,7 @@ def test_forecast_skill_against_python(spark, small_dir):
         except Exception:
             continue
         lead = (_instant(r["measured_at"], r["timezone"]) - r["loaded_at"]).total_seconds() / 3600
-        t, final = r["temperature_c"], finals[r["weather_id"]][1]
+        t, final = r["temperature_c"], finals.get(r["weather_id"], (None, None))[1]
         if lead <= 0 or t is None or final is None or t != t or final != final:
             continue
         groups.setdefault((r["city_name"], int(lead // 24)), []).append(t - final)
