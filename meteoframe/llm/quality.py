@@ -20,6 +20,8 @@ from meteoframe.llm.records import map_records
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 10
 REPEAT_WINDOW = 5
+#: Words among which the distinct ones are counted; their share falls with length in any prose.
+STRETCH = 500
 #: Highest share, in percent, of a document's words that repeated windows may cover.
 MOST_REPEATED = 20
 #: Smallest share of its letters that a document must keep after cleaning.
@@ -35,6 +37,11 @@ SEPARATORS = re.compile(r"(?:^|\s)[|»›·•>/-](?=\s|$)")
 ENDS = re.compile(r"""[.!?:;…。！？]["'”’»)\]]*$""")
 
 
+def distinct_words(words: list[str]) -> int:
+    """Distinct words of every stretch of ``words``, added up."""
+    return sum(len(set(words[start : start + STRETCH])) for start in range(0, len(words), STRETCH))
+
+
 def line_fault(line: str) -> str | None:
     """The rule that ``line`` breaks, or None."""
     words = line.split()
@@ -48,7 +55,7 @@ def line_fault(line: str) -> str | None:
         return "symbols"
     if 2 * line.count("!!") >= len(words) > 1:
         return "shouting"
-    if len(words) >= 10 and 3 * len(set(words)) <= len(words):
+    if len(words) >= 10 and 3 * distinct_words(words) <= len(words):
         return "repetition"
     if len(words) < 3 and not ENDS.search(line):
         return "scrap"
