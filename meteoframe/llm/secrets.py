@@ -5,7 +5,8 @@ hexadecimal strings.  Other candidates are long unbroken strings.  A window
 slides over the parts of a candidate that stay within one character class, and
 its Shannon entropy is kept up to date from the counts of the character that
 enters and the one that leaves.  Windows at or above the class's threshold
-merge into a span, unless the allow list names the string as harmless.
+merge into a span, unless the allow list names the string as harmless or the
+span is a stand-in of documentation.
 """
 
 from __future__ import annotations
@@ -47,14 +48,16 @@ CLASSES = (
     CharacterClass(re.compile(r"[A-Za-z0-9+/_-]+"), 20, 3.7),
 )
 
-#: Harmless strings: no mix of letters and digits, identifiers in UUID form, paths and names of
-#: words, stand-ins of documentation.
+#: Harmless strings: no mix of letters and digits, identifiers in UUID form, paths and names of words.
 ALLOWED = (
     re.compile(r"[^0-9]*|[^A-Za-z]*"),
     re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
     re.compile(r"/?(([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})([/_=+-]+|$))+"),
-    re.compile(r".*(example|sample|placeholder|changeme|x{6}|0{8}|12345678|abcdefgh).*", re.I),
 )
+#: Parts of made-up keys in documentation.
+STAND_IN = re.compile(r"example|sample|placeholder|changeme|x{6}|0{8}|12345678|abcdefgh", re.I)
+PIECE = re.compile(r"[^/=_-]+")
+PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}")
 
 
 def random_windows(text: str, width: int, bits: float) -> list[tuple[int, int]]:
@@ -95,6 +98,21 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def is_stand_in(value: str, start: int, end: int) -> bool:
+    """Whether the span of ``value`` is a made-up key of documentation.
+
+    Plain words beside a key say nothing about it, and a marked piece vouches
+    for no more than a window's length of other pieces.
+    """
+    pieces = [m[0] for m in PIECE.finditer(value) if m.start() < end and start < m.end()]
+    if all(PLAIN.fullmatch(piece) for piece in pieces):
+        return any(map(STAND_IN.search, pieces))
+    pieces = [piece for piece in pieces if not PLAIN.fullmatch(piece)]
+    others = [len(piece) for piece in pieces if not STAND_IN.search(piece)]
+    shortest = min(kind.width for kind in CLASSES)
+    return len(others) < len(pieces) and sum(others) <= shortest and max(others, default=0) < shortest
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then by kind.
 
@@ -112,12 +130,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         if value.isalpha() or any(allowed.fullmatch(value) for allowed in ALLOWED):
             continue
         found = [
-            (candidate.start() + run.start() + start, candidate.start() + run.start() + end)
+            (run.start() + start, run.start() + end)
             for kind in CLASSES
             for run in kind.run.finditer(value)
             for start, end in random_windows(run[0], kind.width, kind.bits)
         ]
-        spans += [("entropy", *span) for span in merged(found) if not any(a <= span[0] and span[1] <= b for a, b in known)]
+        found = [(candidate.start() + start, candidate.start() + end) for start, end in merged(found) if not is_stand_in(value, start, end)]
+        spans += [("entropy", *span) for span in found if not any(a <= span[0] and span[1] <= b for a, b in known)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
