@@ -11,7 +11,8 @@ neighbours, a clearly scored one does not.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
+from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from meteoframe.llm.records import map_records
 
 #: Elements whose text is never shown as part of a page's text.
 HIDDEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea datalist".split())
+#: Elements that can stand in a page's head; any other ends it.
+HEAD_TAGS = frozenset("title meta link base basefont bgsound style script noscript template".split())
 #: Elements that stay within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split()
@@ -38,6 +41,8 @@ ENDS_PARAGRAPH = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT_TAGS = frozenset("article main".split())
 BOILERPLATE_TAGS = frozenset("nav aside footer form menu button dialog".split())
+#: Elements that are boilerplate whatever they hold; forms and elements named so may wrap a whole page.
+FRAME_TAGS = BOILERPLATE_TAGS - {"form"}
 CONTENT_NAMES = re.compile(r"(^|[\s_-])(article|post|entry|story|content|main|body-?text)([\s_-]|$)", re.I)
 BOILERPLATE_NAMES = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|footer|contentinfo|complementary|search|sidebar|widget|cookies?|consent|gdpr|notice|alert|popup|modal"
@@ -53,14 +58,53 @@ WEIGHTS = {"bias": -0.5, "content": 3.0, "boilerplate": -9.0, "length": 0.6, "li
 SMOOTHNESS = 1.0
 
 
+class Element(NamedTuple):
+    """An open element; ``said``: -1 boilerplate, 1 content, else 0; ``article``: an article or main element not named boilerplate."""
+
+    name: str
+    number: int
+    said: int
+    article: bool
+
+
 class Block(NamedTuple):
-    """``path``: numbers of the enclosing elements; ``inside``: what these say, -1 boilerplate, 1 content, else 0."""
+    """``path``: numbers of the enclosing elements; ``inside``: what ``around``, all elements around it, says."""
 
     text: str
     linked: int
     path: tuple[int, ...]
     inside: int
     heading: bool
+    around: tuple[Element, ...] = ()
+
+
+def verdict(around: Iterable[Element]) -> int:
+    """What the elements around a block say: -1 boilerplate, 1 content, else 0."""
+    said = {element.said for element in around}
+    # An advert in an article is one still, and a heading in its header is not.
+    return -1 if -1 in said else int(1 in said)
+
+
+def without_wrappers(blocks: list[Block]) -> list[Block]:
+    """``blocks`` judged anew if boilerplate elements hold nearly all text of the page.
+
+    Forms and named elements around the page's article are then wrappers and say
+    nothing; on a page without a leading article, those that hold most of the text.
+    """
+    total = sum(len(block.text) - block.linked for block in blocks)
+    if 10 * sum(len(block.text) - block.linked for block in blocks if block.inside != -1) >= total:
+        return blocks
+    held: Counter[Element] = Counter()
+    above: dict[Element, tuple[Element, ...]] = {}
+    for block in blocks:
+        for depth, element in enumerate(block.around):
+            held[element] += len(block.text) - block.linked
+            above[element] = block.around[:depth]
+    articles = [element for element in held if element.article and not any(outer.article for outer in above[element])]
+    lead = next((element for element in articles if 2 * held[element] > sum(held[other] for other in articles)), None)
+    around = above[lead] if lead else [element for element in held if 2 * held[element] > total]
+    wrappers = {element for element in around if element.said == -1 and element.name not in FRAME_TAGS}
+    return [block._replace(inside=verdict(element for element in block.around if element not in wrappers)) for block in blocks]
 
 
 class Blocks(HTMLParser):
@@ -69,7 +113,7 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int]] = []  # name, number, what it says
+        self.open: list[Element] = []
         self.number = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -83,15 +127,14 @@ class Blocks(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            around = [said for _, _, said in self.open]
-            # An advert in an article is one still, and a heading in its header is not.
-            inside = -1 if -1 in around else int(1 in around)
-            heading = any(name in HEADINGS for name, _, _ in self.open)
-            path = tuple(number for name, number, _ in self.open if name not in INLINE)
-            self.blocks.append(Block(text, min(self.linked, len(text)), path, inside, heading))
+            heading = any(element.name in HEADINGS for element in self.open)
+            path = tuple(element.number for element in self.open if element.name not in INLINE)
+            self.blocks.append(Block(text, min(self.linked, len(text)), path, verdict(self.open), heading, tuple(self.open)))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.leave_head()
         if tag == "br":
             self.parts.append(" ")
         elif tag not in INLINE:
@@ -103,10 +146,16 @@ class Blocks(HTMLParser):
         for name in SIBLINGS.get(tag, "").split():
             self.leave(name, {"ul", "ol", "dl", "table", "select"})
         self.number += 1
-        self.open.append((tag, self.number, self.said(tag, attrs)))
-
-    def said(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
+        article = tag in CONTENT_TAGS and not BOILERPLATE_NAMES.search(names)
+        self.open.append(Element(tag, self.number, self.said(tag, names), article))
+
+    def leave_head(self) -> None:
+        """End a head whose closing tag is left out."""
+        if self.open and self.open[-1].name == "head":
+            self.open.pop()
+
+    def said(self, tag: str, names: str) -> int:
         if tag in BOILERPLATE_TAGS:
             return -1
         if tag in CONTENT_TAGS:
@@ -117,7 +166,7 @@ class Blocks(HTMLParser):
             return -1
         if CONTENT_NAMES.search(names):
             return 1
-        in_content = any(said == 1 for _, _, said in self.open)
+        in_content = any(element.said == 1 for element in self.open)
         return -int(not in_content and (tag == "header" or bool(HEADER_NAMES.search(names))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -126,10 +175,10 @@ class Blocks(HTMLParser):
     def leave(self, tag: str, upto: frozenset[str] | set[str] = frozenset()) -> None:
         """Close the innermost open ``tag`` and all within it, unless an element of ``upto`` lies between."""
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].name == tag:
                 del self.open[i:]
                 return
-            if self.open[i][0] in upto:
+            if self.open[i].name in upto:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -140,7 +189,9 @@ class Blocks(HTMLParser):
             self.leave(tag, ENDS_PARAGRAPH)
 
     def handle_data(self, data: str) -> None:
-        names = {name for name, _, _ in self.open}
+        if data.strip():
+            self.leave_head()
+        names = {element.name for element in self.open}
         if not names & HIDDEN:
             self.parts.append(data)
             if "a" in names:
@@ -153,7 +204,7 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return without_wrappers(parser.blocks)
 
 
 def score(block: Block) -> float:
