@@ -54,6 +54,18 @@ def test_other_errors_fail_the_place_only():
     assert (status, attempts, body) == (None, 1, None) and "bad certificate" in error
 
 
+def test_recorded_answers_are_replayed_in_turn(spark):
+    # Made-up answers: place 1 breaks off, is too slow and then answers; place 2 has none.
+    recorded = spark.createDataFrame(
+        [(3, 1, 0.1, 200, "{}"), (1, 1, 0.1, None, None), (2, 1, 11.0, 200, "late")],
+        "reply_id long, location_id long, seconds double, status int, body string",
+    )
+    places = spark.createDataFrame([(i, f"City {i}", "AT", 1.0, 2.0, "UTC") for i in (1, 2)], schemas.LOCATIONS)
+    requests = ingest.plan(places, spark.createDataFrame([], schemas.RAW_WEATHER), dt.date(2026, 1, 1))
+    found = {r.location_id: (r.status, r.attempts, r.body) for r in ingest.fetch(requests, recorded=recorded, sleep=_no_wait).collect()}
+    assert found == {1: (200, 3, "{}"), 2: (None, 3, None)}
+
+
 def test_backoff_is_clamped():
     assert [ingest.backoff(a) for a in (1, 2, 3, 4, 5, 6)] == [2.0, 2.0, 4.0, 8.0, 10.0, 10.0]
 
