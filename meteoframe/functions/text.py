@@ -46,7 +46,8 @@ def tenths_text(c) -> Column:
     # The cast rounds the shortest decimal form of the double half away from
     # zero; a decimal has no negative zero, so -0.04 prints '0.0'.
     printed = x.try_cast("decimal(38,1)").cast("string")
-    return F.when(F.isnan(x), F.lit("NaN")).otherwise(printed)
+    # Doubles from 1e37 on fit no decimal; they have no fraction to round.
+    return F.when(F.isnan(x), F.lit("NaN")).when(x.isNotNull(), F.coalesce(printed, F.format_string("%.1f", x)))
 
 
 def double_literal_text(c) -> Column:

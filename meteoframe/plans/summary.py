@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
+from meteoframe.functions.exact import LARGEST_DECIMAL
 from meteoframe.functions.text import tenths_text
 from meteoframe.session import ship_by_value
 from meteoframe.plans.fact import FACT_SQL, fact_from_source
@@ -44,13 +45,15 @@ _PROMPT_PARTS = [
 def _exact(fn: str, column: str) -> list[Column]:
     """Aggregates for one prompt number: means and totals are summed as
     decimals (exact and independent of row order, so a value on a rounding
-    tie always rounds the same way); NaN is tracked apart."""
+    tie always rounds the same way), values from 1e18 on as doubles beside
+    them; NaN is tracked apart."""
     x = F.col(column)
     name = f"_{fn}_{column}"
     if fn in ("max", "min"):
         return [getattr(F, fn)(x).alias(name)]
     return [
-        F.sum(F.when(~F.isnan(x), x.try_cast("decimal(38,10)"))).alias(f"{name}_sum"),
+        F.sum(F.when(F.abs(x) < LARGEST_DECIMAL, x.cast("decimal(28,10)"))).alias(f"{name}_sum"),
+        F.sum(F.when(~F.isnan(x) & (F.abs(x) >= LARGEST_DECIMAL), x)).alias(f"{name}_rest"),
         F.count(x).alias(f"{name}_n"),
         F.count_if(F.isnan(x)).alias(f"{name}_nan"),
     ]
@@ -67,7 +70,11 @@ def _number_text(fn: str, column: str) -> Column:
         return tenths_text(name)
     total, n, nan = F.col(f"{name}_sum"), F.col(f"{name}_n"), F.col(f"{name}_nan")
     value = total if fn == "sum" else total / n
-    return F.when(nan > 0, F.lit("NaN")).when(n > 0, value.try_cast("decimal(38,1)").cast("string"))
+    # NULL unless some values were too large for the decimals.
+    large = F.coalesce(total.cast("double"), F.lit(0.0)) + F.col(f"{name}_rest")
+    large = large if fn == "sum" else F.try_divide(large, n)
+    text = F.when(large.isNotNull(), tenths_text(large)).otherwise(value.try_cast("decimal(38,1)").cast("string"))
+    return F.when(nan > 0, F.lit("NaN")).when(n > 0, text)
 
 
 def prompt_from_aggregates() -> Column:

@@ -112,3 +112,14 @@ def test_refresh_counts(spark, small_dir, scratch):
         "mart_city_rankings", "mart_weather_summary", "hub_city", "hub_weather_condition",
         "link_city_condition", "quality_report",
     }
+
+
+def test_prompt_counts_values_of_any_size(spark):
+    # Made-up readings.
+    schema = "city_name string, measured_at timestamp_ntz, temperature_c double, precipitation_mm double, wind_speed_kmh double"
+    when = dt.datetime(2025, 1, 1)
+    fact = spark.createDataFrame([("Ash", when, 1.0, 1e30, 3e40), ("Ash", when, 2.0, 1e30, 1.0), ("Elm", when, 1.0, 0.25, 3.0)], schema)
+    prompts = {r["city_name"]: r["prompt"] for r in summary.daily_with_prompts(fact).collect()}
+    number = lambda label: float(prompts["Ash"].split(f"{label}=")[1].split("mm")[0].split("kmh")[0])
+    assert (number("Precipitation"), number("AvgWind")) == (2e30, 1.5e40)
+    assert prompts["Elm"].endswith("AvgTemp=1.0C, MaxTemp=1.0C, MinTemp=1.0C, Precipitation=0.3mm, AvgWind=3.0kmh")
