@@ -16,7 +16,7 @@ group by group, each suffix by the next smaller one behind it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, repeat
 
 import numpy as np
 import xxhash
@@ -30,7 +30,7 @@ WINDOW, ANCHOR = 50, 16
 #: Bytes of a text that are cut into segments at a time.
 PIECE = 1 << 20
 #: Bytes of text whose segments are sent on together, and that one bucket of anchors stands for.
-PACK, BUCKET = 1 << 23, 1 << 25
+PACK, BUCKET = 1 << 23, 1 << 23
 #: Different segments of one anchor from which on its windows are dealt out singly.
 CROWDED = 5000
 #: Bytes of segments that are looked through at a time.
@@ -54,8 +54,9 @@ def suffix_array(symbols: list[int]) -> list[int]:
     members: list = [[] for _ in range(top + 1)]
     for place, symbol in enumerate(symbols):
         members[symbol].append(place)
-    higher, lower = [*range(1, top + 1), 0], [top, *range(top)]
-    start, free, current = {}, n, top - 1
+    most = top + n + 1  # groups, as every position that leaves makes one at most
+    higher, lower = [*range(1, top + 1)] + [0] * (n + 1), [top, *range(top)] + [0] * n
+    start, free, current = [0] * most, n, top - 1
     while current:
         grown: dict[int, int] = {}
         size = 0
@@ -65,26 +66,25 @@ def suffix_array(symbols: list[int]) -> list[int]:
                 after[front], before[back] = back, front
                 grown[front] = grown.get(front, 0) + 1
                 size += 1
-        members[current] = None
         free -= size
         start[current] = free
-        made: dict = {}
+        made: dict[int, int] = {}
         for place, times in grown.items():
             if old := group[place]:
-                name = old if times == 1 else (old, times)
-                new = made.get(name)
-                if new is None:
+                name = old + times * most
+                if name in made:
+                    new = made[name]
+                    members[new].append(place)
+                else:
                     new = made[name] = len(members)
-                    members.append([])
-                    higher.append(0)
-                    lower.append(0)
-                members[new].append(place)
+                    members.append([place])
                 group[place] = new
         # Strings that grew by more copies belong higher up, so they are put in first.
-        several = sorted((name for name in made if type(name) is tuple), key=lambda name: -name[1])
-        for old, new in [(name[0], made.pop(name)) for name in several] + list(made.items()):
+        for name in made if len(grown) == size else sorted(made, reverse=True):
+            old, new = name % most, made[name]
             above = higher[old]
-            higher[old], lower[new], higher[new], lower[above] = new, old, above, new
+            higher[old] = lower[above] = new
+            lower[new], higher[new] = old, above
         current = lower[current]
 
     # Each suffix in turn places those whose next smaller suffix it is.
@@ -178,6 +178,12 @@ def in_order(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     return found, keys > smallest
 
 
+def rows_of(columns: list[np.ndarray], *others: Iterator) -> Iterator[tuple]:
+    """The values of ``columns`` row by row, turned into Python objects a few at a time."""
+    for start in range(0, len(columns[0]), 1 << 14):
+        yield from zip(*(column[start : start + (1 << 14)].tolist() for column in columns), *others)
+
+
 def packed(texts: DataFrame, n_buckets: int) -> DataFrame:
     """The segments of all texts, as one row of byte strings for each bucket of anchors and pack of texts."""
 
@@ -223,19 +229,19 @@ def sort_out(packs: DataFrame, most: int) -> DataFrame:
             for _, copies, *columns in own:
                 columns = [np.frombuffer(column, kind) for column, kind in zip(columns, FIELDS)]
                 if copies:
-                    yield from zip(*(column.tolist() for column in columns[2:]), (None for _ in columns[2]), (False for _ in columns[2]))
+                    yield from rows_of(columns[2:], repeat(None), repeat(False))
                 else:
                     parts.append(columns)
             if not parts:
                 continue
             found, copies = in_order([np.concatenate(column) for column in zip(*parts)])
-            yield from zip(*(column[copies].tolist() for column in found[2:]), (None for _ in range(copies.sum())), (False for _ in range(copies.sum())))
+            yield from rows_of([column[copies] for column in found[2:]], repeat(None), repeat(False))
             anchors, prints, keys, firsts, ns = (column[~copies] for column in found)
             starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
             sizes = np.diff(np.append(starts, len(anchors)))
             shared = np.repeat(np.minimum.reduceat(keys, starts) < np.maximum.reduceat(keys, starts), sizes)
             crowded = np.repeat(sizes > most, sizes)
-            yield from zip(*(column[shared].tolist() for column in (keys, firsts, ns, anchors.view(np.int64), crowded)))
+            yield from rows_of([column[shared] for column in (keys, firsts, ns, anchors.view(np.int64), crowded)])
 
     return map_stream(packs, compare, "key long, first long, n int, anchor long, crowded boolean")
 
@@ -276,8 +282,11 @@ def shared_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             own = list(own)
             for i, found in zip(own, repeated_starts([(keys[i], contents[i]) for i in own])):
                 found.sort()
-                for start in found:
-                    yield keys[i], shard[i][2] + start, 1
+                first = 0
+                for nth in range(1, len(found) + 1):
+                    if nth == len(found) or found[nth] != found[nth - 1] + 1:
+                        yield keys[i], shard[i][2] + found[first], nth - first
+                        first = nth
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         shard, size = [], 0
