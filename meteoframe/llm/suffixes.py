@@ -33,6 +33,8 @@ PIECE = 1 << 20
 PACK, BUCKET = 1 << 23, 1 << 23
 #: Different segments of one anchor from which on its windows are dealt out singly.
 CROWDED = 5000
+#: More windows than any segment has.
+SPAN = 2 * PIECE
 #: Bytes of segments that are looked through at a time.
 SHARD = 1 << 20
 
@@ -153,16 +155,25 @@ def segments(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray,
     for piece in range(0, len(text) - WINDOW + 1, PIECE):
         part = text[piece : piece + PIECE + WINDOW - 1]
         n_windows = len(part) - WINDOW + 1
-        least, size = hashes_of_runs(np.frombuffer(part, np.uint8), ANCHOR), 1
+        runs = hashes_of_runs(np.frombuffer(part, np.uint8), ANCHOR)
+        least, size = runs, 1
         while 2 * size <= width:
             least, size = np.minimum(least[:-size], least[size:]), 2 * size
         anchors = np.minimum(least[:n_windows], least[width - size :])
         first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
         end = np.append(first[1:], n_windows)
-        prints = [xxhash.xxh3_64_intdigest(part[a : b + WINDOW - 1]) for a, b in zip(first.tolist(), end.tolist())]
-        yield anchors[first], np.array(prints, np.uint64), first + piece, end - first
+        # A segment's content is the sum of its runs, each times a power of its place in the segment.
+        sums = np.append(np.uint64(0), np.cumsum(runs * POWERS[: len(runs)], dtype=np.uint64))
+        prints = (sums[end + width - 1] - sums[first]) * INVERSE[first]
+        yield anchors[first], prints, first + piece, end - first
 
 
+#: Powers of an odd number and of its inverse, in 64 bits.
+POWERS, INVERSE = (
+    np.cumprod(np.append(np.uint64(1), np.full(PIECE + WINDOW, base % (1 << 64), np.uint64)), dtype=np.uint64)
+    for base in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+)
+
 #: Types of what is known of a segment: anchor, content hash, key, first window, number of windows.
 FIELDS = (np.uint64, np.uint64, np.int64, np.int64, np.int32)
 
@@ -178,6 +189,11 @@ def in_order(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     return found, keys > smallest
 
 
+def spans(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """First window and number of windows in one number."""
+    return first * SPAN + n
+
+
 def rows_of(columns: list[np.ndarray], *others: Iterator) -> Iterator[tuple]:
     """The values of ``columns`` row by row, turned into Python objects a few at a time."""
     for start in range(0, len(columns[0]), 1 << 14):
@@ -218,7 +234,7 @@ def packed(texts: DataFrame, n_buckets: int) -> DataFrame:
 
 
 def sort_out(packs: DataFrame, most: int) -> DataFrame:
-    """``key``, ``first``, ``n`` of segments that are copies, and with ``anchor`` those that must be compared.
+    """``key`` and ``span`` of segments that are copies, and with ``anchor`` those that must be compared.
 
     ``crowded`` tells that the anchor has more than ``most`` different segments.
     """
@@ -229,44 +245,38 @@ def sort_out(packs: DataFrame, most: int) -> DataFrame:
             for _, copies, *columns in own:
                 columns = [np.frombuffer(column, kind) for column, kind in zip(columns, FIELDS)]
                 if copies:
-                    yield from rows_of(columns[2:], repeat(None), repeat(False))
+                    yield from rows_of([columns[2], spans(*columns[3:])], repeat(None), repeat(False))
                 else:
                     parts.append(columns)
             if not parts:
                 continue
             found, copies = in_order([np.concatenate(column) for column in zip(*parts)])
-            yield from rows_of([column[copies] for column in found[2:]], repeat(None), repeat(False))
+            yield from rows_of([found[2][copies], spans(*found[3:])[copies]], repeat(None), repeat(False))
             anchors, prints, keys, firsts, ns = (column[~copies] for column in found)
             starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
             sizes = np.diff(np.append(starts, len(anchors)))
             shared = np.repeat(np.minimum.reduceat(keys, starts) < np.maximum.reduceat(keys, starts), sizes)
             crowded = np.repeat(sizes > most, sizes)
-            yield from rows_of([column[shared] for column in (keys, firsts, ns, anchors.view(np.int64), crowded)])
-
-    return map_stream(packs, compare, "key long, first long, n int, anchor long, crowded boolean")
-
+            yield from rows_of([column[shared] for column in (keys, spans(firsts, ns), anchors.view(np.int64), crowded)])
 
-def with_lists(texts: DataFrame, parts: DataFrame, *fields: str) -> DataFrame:
-    """``key``, ``text`` and the list of its ``parts`` for every text that has any."""
-    lists = storage.stored(parts.groupBy("key").agg(F.collect_list(F.struct(*fields)).alias("parts")), "lists")
-    return storage.narrowed(texts, lists, "key").join(lists, "key").select("key", "text", "parts")
+    return map_stream(packs, compare, "key long, span long, anchor long, crowded boolean")
 
 
 def shared_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``key``, ``first`` and ``n`` of the windows in segments ``wanted`` that a text with a smaller key has as well."""
+    """``key`` and ``span`` of the windows in segments ``wanted`` that a text with a smaller key has as well."""
 
     def cut(key, text, parts) -> Iterator[tuple]:
-        for part in parts:
-            first, n = part["first"], part["n"]
-            if not part["crowded"]:
-                yield part["anchor"], key, first, text[first : first + n + WINDOW - 1]
+        for anchor, span, crowded in zip(parts[::3], parts[1::3], parts[2::3]):
+            first, n = divmod(span, SPAN)
+            if not crowded:
+                yield anchor, key, first, text[first : first + n + WINDOW - 1]
             else:
                 for start in range(first, first + n):
                     own = text[start : start + WINDOW]
                     yield xxhash.xxh3_64_intdigest(own) - (1 << 63), key, start, own
 
     def look(shard: list[tuple]) -> Iterator[tuple]:
-        """Drop segments that share no window by its hash, then compare the others of each anchor."""
+        """Leave out windows at the ends of segments that by their hash no other text has, then compare the rest of each anchor."""
         anchors, keys, _, contents = zip(*shard)
         lengths = np.array([len(content) for content in contents])
         number = np.repeat(np.arange(len(shard)), lengths - WINDOW + 1)
@@ -277,15 +287,20 @@ def shared_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         order = np.argsort(prints)
         starts = np.flatnonzero(np.append(True, np.diff(prints[order]) != 0))
         met = np.minimum.reduceat(owners[order], starts) < np.maximum.reduceat(owners[order], starts)
-        alive = np.unique(number[order][np.repeat(met, np.diff(np.append(starts, len(order))))])
-        for _, own in groupby(alive.tolist(), key=anchors.__getitem__):
+        alive = np.sort(order[np.repeat(met, np.diff(np.append(starts, len(order))))])
+        begins = np.flatnonzero(np.diff(number[alive], prepend=-1))
+        kept = number[alive[begins]].tolist()
+        inside = alive - (np.cumsum(lengths - WINDOW + 1) - (lengths - WINDOW + 1))[number[alive]]
+        front = dict(zip(kept, inside[begins].tolist()))
+        back = dict(zip(kept, inside[np.append(begins[1:], len(alive)) - 1].tolist()))
+        for _, own in groupby(kept, key=anchors.__getitem__):
             own = list(own)
-            for i, found in zip(own, repeated_starts([(keys[i], contents[i]) for i in own])):
-                found.sort()
+            for i, found in zip(own, repeated_starts([(keys[i], contents[i][front[i] : back[i] + WINDOW]) for i in own])):
+                found = sorted(start + front[i] for start in found)
                 first = 0
                 for nth in range(1, len(found) + 1):
                     if nth == len(found) or found[nth] != found[nth - 1] + 1:
-                        yield keys[i], shard[i][2] + found[first], nth - first
+                        yield keys[i], (shard[i][2] + found[first]) * SPAN + nth - first
                         first = nth
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -306,8 +321,11 @@ def shared_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         if shard:
             yield from look(shard)
 
-    cut_out = map_records(with_lists(texts, wanted, "anchor", "first", "n", "crowded"), cut, "anchor long, key long, first long, content binary")
-    return map_stream(cut_out.repartition("anchor").sortWithinPartitions("anchor", "key"), search, "key long, first long, n int")
+    part = F.array("anchor", "span", F.col("crowded").cast("long"))
+    lists = storage.stored(wanted.groupBy("key").agg(F.flatten(F.collect_list(part)).alias("parts")), "lists")
+    touched = storage.narrowed(texts, lists, "key").join(lists, "key").select("key", "text", "parts")
+    cut_out = map_records(touched, cut, "anchor long, key long, first long, content binary")
+    return map_stream(cut_out.repartition("anchor").sortWithinPartitions("anchor", "key"), search, "key long, span long")
 
 
 def remove_shared(texts: DataFrame, key: str, text: str, crowded: int = CROWDED) -> DataFrame:
@@ -326,7 +344,7 @@ def remove_shared(texts: DataFrame, key: str, text: str, crowded: int = CROWDED)
     packs = packed(slim, n_buckets).repartition(n_buckets, "bucket").sortWithinPartitions("bucket")
     sorted_out = storage.stored(sort_out(packs, crowded), "segments")
     runs = shared_runs(slim, sorted_out.where("anchor IS NOT NULL"))
-    repeats = storage.stored(sorted_out.where("anchor IS NULL").select("key", "first", "n").unionByName(runs), "repeats")
+    repeats = storage.stored(sorted_out.where("anchor IS NULL").select("key", "span").unionByName(runs), "repeats")
 
     def strip(key, text, parts) -> Iterator[tuple]:
         text = text or b""
@@ -334,14 +352,14 @@ def remove_shared(texts: DataFrame, key: str, text: str, crowded: int = CROWDED)
             yield key, len(text), 0, 0, text
             return
         change = np.zeros(len(text) + 1, np.int32)
-        first, n = np.array([(part["first"], part["n"]) for part in parts], np.int64).T
+        first, n = np.divmod(np.array(parts, np.int64), SPAN)
         np.add.at(change, first, 1)
         np.add.at(change, first + n + WINDOW - 1, -1)
         gone = np.cumsum(change)[:-1] > 0
         kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
         yield key, len(text), len(text) - len(kept), int(np.count_nonzero(gone & ~np.append(False, gone[:-1]))), kept
 
-    lists = storage.stored(repeats.groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("parts")), "lists")
+    lists = storage.stored(repeats.groupBy("key").agg(F.collect_list("span").alias("parts")), "lists")
     touched = storage.narrowed(slim, lists, "key").join(lists, "key", "left").select("key", "text", "parts")
     rest = storage.narrowed(slim, lists, "key", "left_anti").select("key", "text")
     marked = touched.unionByName(rest, allowMissingColumns=True)
