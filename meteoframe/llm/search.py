@@ -46,9 +46,13 @@ def terms_of(text: bytes | None) -> list[bytes]:
     return text.translate(LETTERS).split() if text else []
 
 
-def slice_rows(terms: np.ndarray, step: int, n_rows: int) -> np.ndarray:
-    """The rows (one line per term) that ``terms`` (hashes) set at this step in a block of ``n_rows``."""
-    scattered = mixed(terms + np.uint64((step + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
+#: What tells the rows of one step from those of another.
+STEP_SALTS = np.array([(step + 1) * 0x9E3779B97F4A7C15 % (1 << 64) for step in range(len(STEPS))], np.uint64)
+
+
+def slice_rows(terms: np.ndarray, steps: np.ndarray | int, n_rows: int) -> np.ndarray:
+    """The rows (one line per term) that ``terms`` (hashes) set at these steps in a block of ``n_rows``."""
+    scattered = mixed(terms + STEP_SALTS[steps])
     shifts = np.arange(ROWS_SET, dtype=np.uint64) * np.uint64(21)
     return ((scattered[:, None] >> shifts) & np.uint64(n_rows - 1)).astype(np.int64)
 
@@ -87,10 +91,10 @@ def build_index(texts: DataFrame, key: str, text: str) -> DataFrame:
                 continue
             docs.update(counts.keys())
             terms, times = hashes.of(list(counts)), np.fromiter(counts.values(), np.int64, len(counts))
-            steps = [terms[times >= least] for least in STEPS]
-            n_rows = min(MOST_ROWS, max(64, 1 << (ROWS_FOR_ENTRY * sum(map(len, steps)) - 1).bit_length()))
+            held, steps = np.nonzero(times[:, None] >= STEPS)
+            n_rows = min(MOST_ROWS, max(64, 1 << (ROWS_FOR_ENTRY * len(held) - 1).bit_length()))
             block = blocks.get(n_rows) or blocks.setdefault(n_rows, Block(n_rows))
-            block.add(key, int(times.sum()), np.concatenate([slice_rows(part, step, n_rows).ravel() for step, part in enumerate(steps)]))
+            block.add(key, int(times.sum()), slice_rows(terms[held], steps, n_rows).ravel())
             if len(block.keys) == block.size:
                 yield blocks.pop(n_rows).record()
             if len(docs) >= COUNTED_TERMS:

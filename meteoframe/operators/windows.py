@@ -36,8 +36,7 @@ def epoch_seconds(c) -> Column:
     """Seconds since 1970-01-01 00:00 of a zoneless timestamp, on the wall
     clock (no zone involved)."""
     c = F.col(c) if isinstance(c, str) else c
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, c)
+    return F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

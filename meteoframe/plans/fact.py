@@ -15,8 +15,8 @@ from meteoframe.functions.casts import local_date
 from meteoframe.functions.keys import NULL_PLACEHOLDER, surrogate_key
 from meteoframe.operators.incremental import high_water_mark, latest_per_key
 from meteoframe.plans.staging import STAGED_READINGS_SQL, stage_readings
-from meteoframe.sources import schemas, tables
-from meteoframe.sources.sinks import workspace, write_table
+from meteoframe.sources import schemas, tables, versions
+from meteoframe.sources.sinks import workspace
 
 PARTITION = "measured_date"
 
@@ -55,7 +55,7 @@ def by_date(fact: DataFrame) -> DataFrame:
 
 def write_fact(fact: DataFrame, path: str) -> None:
     """Write the fact in full, partitioned by local measurement date."""
-    write_table(by_date(fact), path, [PARTITION])
+    versions.replace(by_date(fact), path, "measured_at", PARTITION)
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -63,11 +63,10 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_by_date(spark, path).select(*schemas.FACT_COLUMNS)
 
 
-def read_by_date(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact with its date partition.  The schema is declared, since a
-    fact without rows has no files to take it from."""
+def read_by_date(spark: SparkSession, path: str, entries: list[tuple] | None = None) -> DataFrame:
+    """The stored fact, or the folders of ``entries`` only, with its date partition."""
     empty = keyed_readings(spark.createDataFrame([], schemas.RAW_WEATHER))
-    return spark.read.schema(empty.withColumn(PARTITION, local_date("measured_at")).schema).parquet(path)
+    return versions.read(spark, path, empty.withColumn(PARTITION, local_date("measured_at")).schema, entries)
 
 
 # --------------------------------------------------------------------------

@@ -112,7 +112,7 @@ def conditions_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def condition_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Readings per name and condition category of the current list."""
-    codes = tables.load_seed(spark, tables.table_path(source_dir, "weather_codes"), schemas.WEATHER_CODES)
+    codes = tables.load_seed(spark, tables.table_path(spark, source_dir, "weather_codes"), schemas.WEATHER_CODES)
     return category_counts(fact_from_source(spark, source_dir), codes)
 
 

@@ -18,14 +18,13 @@ from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from meteoframe.functions.casts import local_date, ntz_literal
+from meteoframe.functions.casts import ntz_literal
 from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
 from meteoframe.plans.fact import FACT_SQL as _FACT_SQL
-from meteoframe.plans.fact import PARTITION, by_date, fact_from_source, read_by_date, read_fact, write_fact
-from meteoframe.sources import schemas
-from meteoframe.sources.sinks import append_table, exists, overwrite_partitions, workspace, write_table
+from meteoframe.plans.fact import PARTITION, by_date, fact_from_source, read_fact
+from meteoframe.sources import schemas, versions
+from meteoframe.sources.sinks import workspace, write_table
 
 LOOKBACK = "48 hours"
 
@@ -58,35 +57,29 @@ def update_fact_table(
     batch: DataFrame,
     by: Optional[list[str]] = None,
     lookback: Optional[str] = None,
+    name: Optional[str] = None,
 ) -> int:
-    """Apply ``batch`` to the fact stored at ``path`` and return the number of
-    admitted rows.  Creates the table when missing; appends without
-    ``lookback``, and with it rewrites the dates that gain or lose rows; leaves the table untouched when nothing is
-    admitted.  A batch must not be applied twice without ``lookback``."""
-    if not exists(spark, path):
-        write_fact(batch, path)
-        return read_fact(spark, path).count()
-    target = read_fact(spark, path)
-    new = admitted(target, batch, by=by, lookback=lookback)
-    if lookback:
-        new = latest_per_key(new, ["weather_id"], "loaded_at")
-    new = new.withColumn(PARTITION, local_date("measured_at"))
-    # Persist the admitted rows: they are read to find the touched dates and
-    # again to write, and the write replaces files the target is read from.
-    staged_path = f"{path}/_pending"
-    write_table(new, staged_path)
-    new = spark.read.schema(new.schema).parquet(staged_path)
-    if new.isEmpty():
-        return 0
+    """Apply ``batch`` to the fact stored at ``path`` (made when missing) and
+    return the number of admitted rows.
+
+    Readers see the update once it is complete; one that broke off is simply run
+    again.  The global mark comes from the fact's list of folders, so a plain
+    update reads no stored row.  With ``lookback`` only the dates that gain or
+    lose rows are written anew.  A batch with a ``name`` is applied once, however
+    often it is handed over; others must not be applied twice without
+    ``lookback``."""
+    before = versions.entries(spark, path)
+    n_rows, mark = versions.latest(before)
+    if not (by or lookback):
+        if n_rows:
+            later = F.col("measured_at").isNotNull()
+            batch = batch.where(later if mark is None else later & (F.col("measured_at") > ntz_literal(mark)))
+        return versions.append(by_date(batch), path, "measured_at", PARTITION, name)
+    new = admitted(read_fact(spark, path), batch, by=by, lookback=lookback)
     if not lookback:
-        append_table(by_date(new.drop(PARTITION)), path, [PARTITION])
-        return new.count()
-    dates = new.select(F.col(PARTITION).alias("_date")).distinct()
-    stored = read_by_date(spark, path)
-    current = stored.join(dates, stored[PARTITION].eqNullSafe(dates["_date"]), "left_semi")
-    rewritten = upsert(current.select(*schemas.FACT_COLUMNS, PARTITION), new, ["weather_id"])
-    overwrite_partitions(by_date(rewritten.drop(PARTITION)), path, [PARTITION])
-    return new.count()
+        return versions.append(by_date(new), path, "measured_at", PARTITION, name)
+    kept = latest_per_key(new, ["weather_id"], "loaded_at")
+    return versions.merge(by_date(kept), path, ["weather_id"], "measured_at", PARTITION)
 
 
 # --------------------------------------------------------------------------
@@ -96,37 +89,34 @@ BATCH = "load_batch"
 
 
 def hourly_batches(keyed: DataFrame) -> DataFrame:
-    """Tag rows with their load batch: ``loaded_at`` truncated to the hour."""
-    return keyed.withColumn(BATCH, F.date_trunc("hour", F.col("loaded_at")))
+    """Tag rows with their load batch: ``loaded_at`` truncated to the hour, in any session time zone."""
+    at = F.col("loaded_at")
+    return keyed.withColumn(BATCH, F.make_timestamp_ntz(F.year(at), F.month(at), F.day(at), F.hour(at), F.lit(0), F.lit(0)))
 
 
-def replay_admissions(
-    keyed: DataFrame,
-    mark: Optional[DataFrame] = None,
-) -> DataFrame:
+def batch_summary(batched: DataFrame) -> DataFrame:
+    """Per batch its latest hour, its row count and its latest load."""
+    return batched.groupBy(BATCH).agg(
+        F.max("measured_at").alias("latest_hour"), F.count(F.lit(1)).alias("n_rows"), F.max("loaded_at").alias("latest_load")
+    )
+
+
+def replay_admissions(keyed: DataFrame, summary: Optional[DataFrame] = None) -> DataFrame:
     """Rows admitted when the batches in column ``load_batch`` (hourly load
     batches when the column is absent) are applied in order, each under the
     global high-water rule.
 
-    ``mark`` optionally holds one row (``fact_rows``, ``mark``) describing a
-    fact that already exists before the first batch.
+    ``summary`` has the :func:`batch_summary` of these and of all earlier
+    batches; a batch may be summarized in several rows.
     """
     batched = keyed if BATCH in keyed.columns else hourly_batches(keyed)
-    per_batch = batched.groupBy(BATCH).agg(
-        F.max("measured_at").alias("_batch_max"), F.count(F.lit(1)).alias("_batch_rows")
+    per_batch = (summary or batch_summary(batched)).groupBy(BATCH).agg(
+        F.max("latest_hour").alias("_latest"), F.sum("n_rows").alias("_n")
     )
     w = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select(
-        BATCH,
-        F.max("_batch_max").over(w).alias("_mark"),
-        F.coalesce(F.sum("_batch_rows").over(w), F.lit(0)).alias("_before"),
+        BATCH, F.max("_latest").over(w).alias("_mark"), F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    if mark is not None:
-        marks = marks.crossJoin(F.broadcast(mark)).select(
-            BATCH,
-            F.greatest("_mark", "mark").alias("_mark"),
-            (F.col("_before") + F.col("fact_rows")).alias("_before"),
-        )
     # One row per batch: adaptive execution broadcasts it once its real size
     # is known, without computing the marks twice.
     joined = batched.join(marks, BATCH)
@@ -135,54 +125,30 @@ def replay_admissions(
     return joined.where(keep).drop("_mark", "_before")
 
 
-def replay_hourly(
-    spark: SparkSession,
-    keyed: DataFrame,
-    output_dir: str,
-) -> DataFrame:
-    """Replay every batch not yet applied into the fact at ``output_dir/fact``
-    and return the whole fact.  Batches are the ``load_batch`` column when
-    present, else hourly load batches.
-
-    Each run writes the rows it admits to ``fact/run=<first batch>`` and then
-    records the batches it applied in ``progress/run=<first batch>``.  A
-    stopped run leaves no progress record, so the next run starts from the
-    same first batch and overwrites the partial folder: nothing is lost or
-    applied twice.
+def replay_hourly(spark: SparkSession, keyed: DataFrame, output_dir: str) -> DataFrame:
+    """Apply every load not yet applied to the fact at ``output_dir/fact``, hour
+    by hour, and return the whole fact.
+
+    Each run keeps a journal of its load hours under ``output_dir/journal``.  It
+    counts once the fact has the run's rows, so a run that broke off is repeated
+    in full.  Loads that came later in an hour already applied are admitted
+    under the mark of that hour, as if they had been there at once.
     """
-    fact_path, progress_path = f"{output_dir}/fact", f"{output_dir}/progress"
-    batched = keyed if BATCH in keyed.columns else hourly_batches(keyed)
-    state = None
-    if exists(spark, progress_path):
-        done = spark.read.parquet(progress_path)
-        # One scalar; as a literal the filter reaches a scan of stored batches.
-        last = done.agg(F.max(BATCH)).first()[0]
-        zoneless = isinstance(batched.schema[BATCH].dataType, T.TimestampNTZType)
-        batched = batched.where(F.col(BATCH) > (ntz_literal(last) if zoneless else F.lit(last)))
-        state = done.agg(F.sum("rows_admitted").alias("fact_rows"), F.max("mark_after").alias("mark"))
-    pending = batched
-    first = pending.agg(F.min(BATCH).alias("b")).collect()[0]["b"]
-    if first is not None:
-        run = first.strftime("%Y%m%d%H%M%S%f")
-        rows = replay_admissions(pending, state)
-        write_table(rows, f"{fact_path}/run={run}")
-        applied = spark.read.parquet(f"{fact_path}/run={run}")
-        progress = pending.groupBy(BATCH).agg(F.max("measured_at").alias("_m"))
-        counts = applied.groupBy(BATCH).agg(F.count(F.lit(1)).alias("rows_admitted"))
-        w = Window.orderBy(BATCH).rowsBetween(Window.unboundedPreceding, 0)
-        prog = progress.join(counts, BATCH, "left").select(
-            BATCH,
-            F.coalesce("rows_admitted", F.lit(0)).cast("bigint").alias("rows_admitted"),
-            F.max("_m").over(w).alias("mark_after"),
-        )
-        if state is not None:
-            prog = prog.crossJoin(F.broadcast(state.select("mark"))).withColumn(
-                "mark_after", F.greatest("mark_after", "mark")
-            ).drop("mark")
-        write_table(prog, f"{progress_path}/run={run}")
-    if not exists(spark, fact_path):
-        return spark.createDataFrame([], keyed.schema).select(*schemas.FACT_COLUMNS)
-    return spark.read.parquet(fact_path).select(*schemas.FACT_COLUMNS)
+    fact_path, journal = f"{output_dir}/fact", f"{output_dir}/journal"
+    batched = hourly_batches(keyed)
+    schema = batch_summary(batched).schema
+    runs = sorted(versions.applied(versions.entries(spark, fact_path)))
+    if runs:
+        done = spark.read.schema(schema).parquet(*[f"{journal}/{run}" for run in runs])
+        last = done.agg(F.max("latest_load")).first()[0]
+        batched = batched.where(F.col("loaded_at") > ntz_literal(last))
+    run = uuid.uuid4().hex
+    write_table(batch_summary(batched), f"{journal}/{run}")
+    if not spark.read.schema(schema).parquet(f"{journal}/{run}").isEmpty():
+        summary = spark.read.schema(schema).parquet(*[f"{journal}/{name}" for name in (*runs, run)])
+        admitted_rows = replay_admissions(batched, summary).select(*schemas.FACT_COLUMNS)
+        versions.append(by_date(admitted_rows), fact_path, "measured_at", PARTITION, run)
+    return read_fact(spark, fact_path)
 
 
 def lost_hours(keyed: DataFrame, fact: DataFrame) -> DataFrame:
@@ -222,13 +188,12 @@ def replay_hourly_runs(spark: SparkSession, source_dir: str, output_dir: Optiona
 def backfill_fact(spark: SparkSession, source_dir: str, output_dir: Optional[str] = None) -> DataFrame:
     """The replayed fact plus every place-hour that its high-water rule kept out.
 
-    The repair is a run folder of its own beside those of the replay; stored
-    rows stay, and a second repair finds nothing to add."""
+    Stored rows stay, and a second repair finds nothing to add."""
     out = output_dir or workspace(spark, "backfill_fact")
     keyed = fact_from_source(spark, source_dir)
     fact = replay_hourly(spark, keyed, out)
-    write_table(missing_hours(keyed, fact), f"{out}/fact/run=repair-{uuid.uuid4().hex}")
-    return spark.read.parquet(f"{out}/fact").select(*schemas.FACT_COLUMNS)
+    versions.append(by_date(missing_hours(keyed, fact)), f"{out}/fact", "measured_at", PARTITION)
+    return read_fact(spark, f"{out}/fact")
 
 
 def high_water_losses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,12 +68,12 @@ def refresh(
         return out
 
     places = staging.stage_places(
-        tables.load_seed(spark, tables.table_path(source_dir, "locations"), schemas.LOCATIONS)
+        tables.load_seed(spark, tables.table_path(spark, source_dir, "locations"), schemas.LOCATIONS)
     )
     publish_view(places, "stg_cities")
     counts.append(("stg_cities", places.count()))
     save(
-        tables.load_seed(spark, tables.table_path(source_dir, "weather_codes"), schemas.WEATHER_CODES),
+        tables.load_seed(spark, tables.table_path(spark, source_dir, "weather_codes"), schemas.WEATHER_CODES),
         "weather_codes",
         "seeds",
     )

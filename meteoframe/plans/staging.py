@@ -102,7 +102,7 @@ def load_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Configured places read with a declared schema (failing on bad rows),
     staged and published as the view ``stg_cities``."""
     seed = tables.load_seed(
-        spark, tables.table_path(source_dir, "locations"), schemas.LOCATIONS
+        spark, tables.table_path(spark, source_dir, "locations"), schemas.LOCATIONS
     )
     return publish_view(stage_places(seed), "stg_cities")
 
@@ -113,7 +113,7 @@ def load_condition_codes(
     """The condition code list, read with a declared schema and written in full
     as the reference table ``weather_codes``."""
     seed = tables.load_seed(
-        spark, tables.table_path(source_dir, "weather_codes"), schemas.WEATHER_CODES
+        spark, tables.table_path(spark, source_dir, "weather_codes"), schemas.WEATHER_CODES
     )
     path = f"{output_dir or workspace(spark, 'weather_codes')}/weather_codes"
     write_table(seed, path)

@@ -16,11 +16,14 @@ from typing import Optional
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meteoframe.functions.casts import local_date
 from meteoframe.functions.exact import LARGEST_DECIMAL
 from meteoframe.functions.text import tenths_text
+from meteoframe.operators.windows import null_safe_join
 from meteoframe.session import ship_by_value
+from meteoframe.sources import versions
 from meteoframe.plans.fact import FACT_SQL, fact_from_source
 from meteoframe.plans.marts import DAILY_COLUMNS
 
@@ -32,6 +35,11 @@ BackendFactory = Callable[[], Backend]
 PROMPT_PREFIX = "Summarize this weather in one sentence: "
 
 
+SUMMARIES = (
+    "city_name string, weather_date date, avg_temp double, max_temp double, min_temp double, "
+    "total_precip double, avg_wind double, ai_summary string"
+)
+
 # Prompt statistic -> (aggregate, source column).
 _PROMPT_PARTS = [
     ("AvgTemp", "avg", "temperature_c", "C"),
@@ -122,6 +130,27 @@ def summarize_days(fact: DataFrame, backend_factory: Optional[BackendFactory]) -
     return out.select("city_name", "weather_date", *DAILY_COLUMNS, "ai_summary")
 
 
+SUMMARY_KEY = ["city_name", "weather_date"]
+
+
+def read_summaries(spark: SparkSession, path: str) -> DataFrame:
+    """The stored daily summaries."""
+    return versions.read(spark, path, T.StructType.fromDDL(SUMMARIES))
+
+
+def update_summaries(spark: SparkSession, path: str, fact: DataFrame, gained: DataFrame, backend_factory: Optional[BackendFactory]) -> int:
+    """Bring the summaries stored at ``path`` (made when missing) up to date and
+    return how many place-days were summarized.
+
+    ``gained`` are the rows that came into ``fact`` since the last update.  Only
+    their place-days are computed again and sent to the model, each once; the
+    replies are stored before anything else reads them.  All other rows stay.
+    """
+    days = gained.select("city_name", local_date("measured_at").alias("weather_date")).distinct()
+    changed = null_safe_join(fact.withColumn("weather_date", local_date("measured_at")), days, SUMMARY_KEY, "left_semi")
+    return versions.merge(summarize_days(changed, backend_factory), path, SUMMARY_KEY, "weather_date", "weather_date")
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables.
 

@@ -72,9 +72,25 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own view of the file system that holds ``path``, and the path in it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists at ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a file or folder exists at ``path`` (any Hadoop file system)."""
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in the folder ``path``; none if there is no such folder."""
+    fs, hpath = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []

@@ -1,29 +1,25 @@
 """Readers for the landed tables, always with a declared schema.
 
-A table is addressed by the folder that holds it and its name.  Both layouts
-are accepted: a folder ``<root>/<name>/`` of Parquet part files (what the
-writers in :mod:`meteoframe.sources.sinks` produce) and a single file
-``<root>/<name>.parquet``.  Streaming readers use the folder with a file-name
-filter, so a single file works as a stream source too.
+A table is addressed by the folder that holds it and its name, on any file
+system that Spark reads.  Accepted are a folder ``<root>/<name>/`` of Parquet
+part files (what the writers in :mod:`meteoframe.sources.sinks` produce) and
+``<root>/<name>.parquet``, a single file or a folder.  Streaming readers read a
+single file from its folder with a file-name filter.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from meteoframe.sources import schemas
+from meteoframe.sources.sinks import exists, is_file
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: a folder, else ``name.parquet``."""
-    folder = os.path.join(root, name)
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" not in local and not os.path.isdir(local) and os.path.isfile(local + ".parquet"):
-        return folder + ".parquet"
-    return folder
+    path = f"{root.rstrip('/')}/{name}"
+    return f"{path}.parquet" if not exists(spark, path) and exists(spark, f"{path}.parquet") else path
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -40,37 +36,36 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of table ``name`` under ``root`` with ``schema``.
 
-    Each new Parquet file is one arrival.  A single-file table is read from its
-    parent folder with a file-name filter.
+    Each new Parquet file is one arrival.
     """
-    path = table_path(root, name)
+    path = table_path(spark, root, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    if is_file(spark, path):
+        path, file_name = path.rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", file_name)
     return reader.parquet(path)
 
 
 def raw_weather(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "raw_weather"), schemas.RAW_WEATHER)
+    return read_table(spark, table_path(spark, root, "raw_weather"), schemas.RAW_WEATHER)
 
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "responses"), schemas.RESPONSES)
+    return read_table(spark, table_path(spark, root, "responses"), schemas.RESPONSES)
 
 
 def locations(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "locations"), schemas.LOCATIONS)
+    return read_table(spark, table_path(spark, root, "locations"), schemas.LOCATIONS)
 
 
 def weather_codes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "weather_codes"), schemas.WEATHER_CODES)
+    return read_table(spark, table_path(spark, root, "weather_codes"), schemas.WEATHER_CODES)
 
 
 def code_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, table_path(root, "code_snapshots"), schemas.CODE_SNAPSHOTS)
+    return read_table(spark, table_path(spark, root, "code_snapshots"), schemas.CODE_SNAPSHOTS)
 
 
 def load_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

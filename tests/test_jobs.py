@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 import pandas as pd
 import pytest
@@ -48,7 +49,7 @@ def _python_flatten(replies: pd.DataFrame):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_flatten_matches_python(spark, request, which):
     root = request.getfixturevalue(which)
-    expected_rows, expected_fails = _python_flatten(pd.read_parquet(tables.table_path(root, "responses")))
+    expected_rows, expected_fails = _python_flatten(pd.read_parquet(os.path.join(root, "responses.parquet")))
     got = [tuple(r) for r in ingest.flatten_payloads(spark, root).collect()]
     assert sorted(got, key=str) == sorted(expected_rows, key=str)
     fails = {r["request_id"]: r["reason"] for r in ingest.failed_requests(spark, root).collect()}
