@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteoframe.functions.casts import safe_double, safe_timestamp, safe_whole
+from meteoframe.functions.casts import NUMBER_PATTERN, TIMESTAMP_PATTERN, safe_double, safe_timestamp, safe_whole
 from meteoframe.sources import schemas, tables
 from meteoframe.sources.sinks import publish_view, workspace, write_table
 
@@ -84,6 +84,31 @@ def cast_profile(raw: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+# --------------------------------------------------------------------------
+# --------------------------------------------------------------------------
+# Named views.  A catalog keeps a view as SQL text, so the casts are stated in
+# SQL as well; RAW_PATH stands for the raw table's folder.
+
+_NUMBER = f"trim(RAW) RLIKE r'{NUMBER_PATTERN}'"
+_VIEW_CASTS = {
+    safe_double: f"CASE WHEN {_NUMBER} THEN try_cast(trim(RAW) AS DOUBLE) WHEN lower(trim(RAW)) = 'nan' THEN double('NaN') END",
+    safe_whole: f"CASE WHEN {_NUMBER} THEN try_cast(try_cast(trim(RAW) AS DECIMAL(38,0)) AS BIGINT) END",
+    safe_timestamp: f"CASE WHEN translate(RAW, 'T', ' ') RLIKE r'{TIMESTAMP_PATTERN}' THEN try_cast(translate(RAW, 'T', ' ') AS TIMESTAMP_NTZ) END",
+}
+
+
+def _view_column(name: str) -> str:
+    source, cast = TYPED_COLUMNS.get(name, (name, None))
+    return f"{_VIEW_CASTS[cast].replace('RAW', f'`{source}`')} AS {name}" if cast else name
+
+
+STAGED_VIEW = f"SELECT {', '.join(map(_view_column, schemas.STAGED_COLUMNS))} FROM parquet.`RAW_PATH`"
+PLACES_VIEW = (
+    "SELECT id AS city_id, name AS city_name, country AS country_code, latitude, longitude, timezone "
+    "FROM parquet.`LOCATIONS_PATH`"
+)
+
+
 # --------------------------------------------------------------------------
 # Jobs over a folder of landed tables.
 

@@ -72,6 +72,23 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def name_view(spark: SparkSession, layer: str, name: str, query: str) -> None:
+    """Make ``layer.name`` a view of the SQL text ``query``, in place of one that exists.
+
+    The catalog keeps the text, and each read runs it on the data as it then is."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {query}")
+
+
+def name_table(df: DataFrame, layer: str, name: str, warehouse: str) -> None:
+    """Write ``df`` into a new folder below ``warehouse`` and make it the table ``layer.name``.
+
+    Files of a table that had the name before stay where they are."""
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    path = f"{warehouse.rstrip('/')}/{layer}/{name}/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").option("path", path).saveAsTable(f"{layer}.{name}")
+
+
 def _file_system(spark: SparkSession, path: str):
     """Spark's own view of the file system that holds ``path``, and the path in it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
