@@ -27,7 +27,7 @@ from meteoframe.llm.records import WordHashes, map_records, map_stream, mixed
 #: Occurrences from which on a term sets its next group of rows.
 STEPS = (1, 2, 3, 5, 9, 17)
 #: Rows that a term sets for each step, and rows of a block for each entry of its documents.
-ROWS_SET, ROWS_FOR_ENTRY = 3, 8
+ROWS_SET, ROWS_FOR_ENTRY = 4, 16
 #: Bits of a block, and the most rows and documents it has.
 BLOCK_BITS, MOST_ROWS, MOST_DOCUMENTS = 1 << 21, 1 << 21, 4096
 #: Terms whose document counts a task holds before it passes them on.
@@ -53,7 +53,7 @@ STEP_SALTS = np.array([(step + 1) * 0x9E3779B97F4A7C15 % (1 << 64) for step in r
 def slice_rows(terms: np.ndarray, steps: np.ndarray | int, n_rows: int) -> np.ndarray:
     """The rows (one line per term) that ``terms`` (hashes) set at these steps in a block of ``n_rows``."""
     scattered = mixed(terms + STEP_SALTS[steps])
-    shifts = np.arange(ROWS_SET, dtype=np.uint64) * np.uint64(21)
+    shifts = np.arange(ROWS_SET, dtype=np.uint64) * np.uint64(16)
     return ((scattered[:, None] >> shifts) & np.uint64(n_rows - 1)).astype(np.int64)
 
 
