@@ -5,12 +5,13 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Hash buckets that :func:`narrowed` tells apart, and so the most rows that it broadcasts.
-BUCKETS = 1 << 20
+#: Most rows that :func:`narrowed` broadcasts; each has the marks of 64 hash buckets.
+MARK_ROWS = 1 << 20
 
 
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -44,16 +45,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def narrowed(rows: DataFrame, keys: DataFrame, name: str, how: str = "left_semi", buckets: int = BUCKETS) -> DataFrame:
+def narrowed(rows: DataFrame, keys: DataFrame, name: str, how: str = "left_semi", mark_rows: int = MARK_ROWS) -> DataFrame:
     """``rows`` whose ``name`` falls into a hash bucket that ``keys`` has, or (``left_anti``) into none.
 
     The first holds every row that ``keys`` matches and few others, the second
     only rows that it does not match.  An exact join then moves few rows with
-    long texts.  What is broadcast has a fixed bound: a row for each bucket.
+    long texts.  What is broadcast has a fixed bound, however many keys there are.
     """
-    bucket = F.pmod(F.xxhash64(name), F.lit(buckets))
-    marks = keys.select(bucket.alias("_bucket")).distinct()
-    return rows.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket", how).drop("_bucket")
+    taken = {column.lower() for column in rows.columns}
+    part, marks = (next(free for i in count() if (free := f"{base}_{i}") not in taken) for base in ("part", "marks"))
+    bucket = F.pmod(F.xxhash64(name), F.lit(64 * mark_rows))
+    place, mark = F.shiftright(bucket, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(`{name}`), 64) as int))")
+    marked = keys.groupBy(place.alias(part)).agg(F.bit_or(mark).alias(marks))
+    both = rows.withColumn(part, place).join(F.broadcast(marked), part, "left" if how == "left_anti" else "inner")
+    found = F.coalesce(F.col(marks), F.lit(0)).bitwiseAND(mark) != 0
+    return both.where(~found if how == "left_anti" else found).select(rows.columns)
 
 
 def without(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

@@ -35,8 +35,6 @@ ANCHOR_WORDS = 8
 INDEX_WORDS = 1 << 20
 #: Different segments of one anchor that an index takes.
 ANCHOR_SEGMENTS = 10_000
-#: Hash buckets for telling shared anchors from others.
-ANCHOR_BUCKETS = 1 << 22
 
 
 def segments(words: np.ndarray, window: int = WINDOW) -> Iterator[tuple[int, int, int]]:
@@ -254,7 +252,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     rows = storage.stored(segment_rows(texts), "segments")
     shared = rows.groupBy("anchor").agg(F.min("key").alias("smallest"), F.max("key").alias("largest")).where("smallest < largest")
     shared = storage.stored(shared.select("anchor"), "shared")
-    rows = storage.stored(storage.narrowed(rows, shared, "anchor", buckets=ANCHOR_BUCKETS).join(shared, "anchor"), "segments")
+    rows = storage.stored(storage.narrowed(rows, shared, "anchor").join(shared, "anchor"), "segments")
 
     # Equal segments are indexed once, for the smallest key that has them.
     distinct = rows.groupBy("anchor", "print").agg(F.min(F.struct("key", "first", "n")).alias("own")).select("anchor", "print", "own.*")
