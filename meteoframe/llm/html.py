@@ -11,8 +11,6 @@ neighbours, a clearly scored one does not.
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
-from collections.abc import Iterable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -49,6 +47,10 @@ BOILERPLATE_NAMES = re.compile(
     r"|newsletter|subscribe|signup|login|social|share|sharing|related|recommended|comments?|commentlist|respond|disqus|reviews?|pagination|pager|copyright)([\s_-]|$)",
     re.I,
 )
+#: A name that says no more than what an element is for.
+BOILERPLATE_NAME = re.compile(BOILERPLATE_NAMES.pattern.replace(r"(^|[\s_-])", "").replace(r"([\s_-]|$)", ""), re.I)
+#: Names of states and categories; they do not tell what an element is for.
+STATE_NAMES = re.compile(r"(has|is|with|without|no|tag|category|cat|topic|type|format|status)[_-].*|.*[_-](open|closed|enabled|disabled|on|off|allowed|active|visible)", re.I)
 #: Names of a page's header; within the content they mark the header of the article.
 HEADER_NAMES = re.compile(r"(^|[\s_-])(header|masthead)([\s_-]|$)", re.I)
 
@@ -58,53 +60,82 @@ WEIGHTS = {"bias": -0.5, "content": 3.0, "boilerplate": -9.0, "length": 0.6, "li
 SMOOTHNESS = 1.0
 
 
-class Element(NamedTuple):
-    """An open element; ``said``: -1 boilerplate, 1 content, else 0; ``article``: an article or main element not named boilerplate."""
+class Element:
+    """An element of a page, linked to the one around it.
 
-    name: str
-    number: int
-    said: int
-    article: bool
+    ``said`` is what it says of its text: -1 boilerplate, 1 content, else 0;
+    ``inside`` is what it and all elements around it say.
+    """
+
+    def __init__(self, tag: str, outer: Element | None, said: int = 0, article: bool = False) -> None:
+        self.tag, self.outer, self.said, self.article = tag, outer, said, article
+        #: The innermost element up to this one that is not part of a line.
+        self.frame: Element = outer.frame if outer and tag in INLINE else self
+        self.depth: int = (outer.depth if outer else 0) + (self.frame is self)
+        self.hidden: bool = tag in HIDDEN or bool(outer and outer.hidden)
+        self.linked: bool = tag == "a" or bool(outer and outer.linked)
+        self.heading: bool = tag in HEADINGS or bool(outer and outer.heading)
+        self.in_content: bool = said == 1 or bool(outer and outer.in_content)
+        self.in_article: bool = bool(outer and (outer.article or outer.in_article))
+        self.inside = self.judged()
+        #: Characters outside links, counted by :func:`without_wrappers`.
+        self.held = 0
+
+    def judged(self, wrapper: bool = False) -> int:
+        """What this element (nothing if it is a wrapper) and those around it say."""
+        said, around = 0 if wrapper else self.said, self.outer.inside if self.outer else 0
+        # An advert in an article is one still, and a heading in its header is not.
+        return -1 if -1 in (said, around) else max(said, around)
 
 
 class Block(NamedTuple):
-    """``path``: numbers of the enclosing elements; ``inside``: what ``around``, all elements around it, says."""
+    """A block of text directly in ``element``, ``linked`` of its characters in links."""
 
     text: str
     linked: int
-    path: tuple[int, ...]
-    inside: int
-    heading: bool
-    around: tuple[Element, ...] = ()
-
-
-def verdict(around: Iterable[Element]) -> int:
-    """What the elements around a block say: -1 boilerplate, 1 content, else 0."""
-    said = {element.said for element in around}
-    # An advert in an article is one still, and a heading in its header is not.
-    return -1 if -1 in said else int(1 in said)
+    element: Element
 
 
-def without_wrappers(blocks: list[Block]) -> list[Block]:
-    """``blocks`` judged anew if boilerplate elements hold nearly all text of the page.
+def without_wrappers(blocks: list[Block], elements: list[Element]) -> None:
+    """Judge the page anew if boilerplate elements hold nearly all of its text.
 
     Forms and named elements around the page's article are then wrappers and say
     nothing; on a page without a leading article, those that hold most of the text.
     """
-    total = sum(len(block.text) - block.linked for block in blocks)
-    if 10 * sum(len(block.text) - block.linked for block in blocks if block.inside != -1) >= total:
-        return blocks
-    held: Counter[Element] = Counter()
-    above: dict[Element, tuple[Element, ...]] = {}
-    for block in blocks:
-        for depth, element in enumerate(block.around):
-            held[element] += len(block.text) - block.linked
-            above[element] = block.around[:depth]
-    articles = [element for element in held if element.article and not any(outer.article for outer in above[element])]
-    lead = next((element for element in articles if 2 * held[element] > sum(held[other] for other in articles)), None)
-    around = above[lead] if lead else [element for element in held if 2 * held[element] > total]
-    wrappers = {element for element in around if element.said == -1 and element.name not in FRAME_TAGS}
-    return [block._replace(inside=verdict(element for element in block.around if element not in wrappers)) for block in blocks]
+    own = [len(block.text) - block.linked for block in blocks]
+    total = sum(own)
+    if 10 * sum(size for size, block in zip(own, blocks) if block.element.inside != -1) >= total:
+        return
+    for size, block in zip(own, blocks):
+        block.element.held += size
+    for element in reversed(elements[1:]):
+        element.outer.held += element.held
+    articles = [element for element in elements if element.article and not element.in_article]
+    lead = next((element for element in articles if 2 * element.held > sum(other.held for other in articles)), None)
+    if lead:
+        around, outer = set(), lead.outer
+        while outer:
+            around.add(outer)
+            outer = outer.outer
+    else:
+        around = {element for element in elements if 2 * element.held > total}
+    for element in elements:
+        element.inside = element.judged(element in around and element.said == -1 and element.tag not in FRAME_TAGS)
+
+
+def named_as(names: str) -> int:
+    """What the names of an element say: -1 boilerplate, 1 content, else 0.
+
+    Each name counts as a whole.  One that only contains a word of boilerplate
+    gives way to a content name beside it.
+    """
+    telling = [name for name in names.split() if not STATE_NAMES.fullmatch(name)]
+    if any(map(BOILERPLATE_NAME.fullmatch, telling)):
+        return -1
+    partly = [bool(BOILERPLATE_NAMES.search(name)) for name in telling]
+    if any(CONTENT_NAMES.search(name) for name, other in zip(telling, partly) if not other):
+        return 1
+    return -int(any(partly))
 
 
 class Blocks(HTMLParser):
@@ -113,8 +144,9 @@ class Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[Element] = []
-        self.number = 0
+        #: The page itself, and the elements that are open.
+        self.open = [Element("", None)]
+        self.elements = [*self.open]
         self.parts: list[str] = []
         self.linked = 0
 
@@ -127,9 +159,7 @@ class Blocks(HTMLParser):
             return
         text = " ".join("".join(self.parts).split())
         if text:
-            heading = any(element.name in HEADINGS for element in self.open)
-            path = tuple(element.number for element in self.open if element.name not in INLINE)
-            self.blocks.append(Block(text, min(self.linked, len(text)), path, verdict(self.open), heading, tuple(self.open)))
+            self.blocks.append(Block(text, min(self.linked, len(text)), self.open[-1]))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -145,14 +175,14 @@ class Blocks(HTMLParser):
             self.leave("p", ENDS_PARAGRAPH - {"p"})
         for name in SIBLINGS.get(tag, "").split():
             self.leave(name, {"ul", "ol", "dl", "table", "select"})
-        self.number += 1
         names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        article = tag in CONTENT_TAGS and not BOILERPLATE_NAMES.search(names)
-        self.open.append(Element(tag, self.number, self.said(tag, names), article))
+        article = tag in CONTENT_TAGS and named_as(names) != -1
+        self.open.append(Element(tag, self.open[-1], self.said(tag, names), article))
+        self.elements.append(self.open[-1])
 
     def leave_head(self) -> None:
         """End a head whose closing tag is left out."""
-        if self.open and self.open[-1].name == "head":
+        if self.open[-1].tag == "head":
             self.open.pop()
 
     def said(self, tag: str, names: str) -> int:
@@ -162,23 +192,19 @@ class Blocks(HTMLParser):
             return 1
         if tag in ("html", "body") or tag in INLINE and not names:
             return 0
-        if BOILERPLATE_NAMES.search(names):
-            return -1
-        if CONTENT_NAMES.search(names):
-            return 1
-        in_content = any(element.said == 1 for element in self.open)
-        return -int(not in_content and (tag == "header" or bool(HEADER_NAMES.search(names))))
+        header = tag == "header" or bool(HEADER_NAMES.search(names))
+        return named_as(names) or -int(header and not self.open[-1].in_content)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def leave(self, tag: str, upto: frozenset[str] | set[str] = frozenset()) -> None:
         """Close the innermost open ``tag`` and all within it, unless an element of ``upto`` lies between."""
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i].name == tag:
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
-            if self.open[i].name in upto:
+            if self.open[i].tag in upto:
                 return
 
     def handle_endtag(self, tag: str) -> None:
@@ -191,10 +217,9 @@ class Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.leave_head()
-        names = {element.name for element in self.open}
-        if not names & HIDDEN:
+        if not self.open[-1].hidden:
             self.parts.append(data)
-            if "a" in names:
+            if self.open[-1].linked:
                 self.linked += len(data.strip())
 
 
@@ -204,103 +229,54 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return without_wrappers(parser.blocks)
+    without_wrappers(parser.blocks, parser.elements)
+    return parser.blocks
 
 
 def score(block: Block) -> float:
     """How far the classifier takes ``block`` for content; negative: for boilerplate."""
     return (
         WEIGHTS["bias"]
-        + WEIGHTS["content"] * (block.inside == 1)
-        + WEIGHTS["boilerplate"] * (block.inside == -1)
+        + WEIGHTS["content"] * (block.element.inside == 1)
+        + WEIGHTS["boilerplate"] * (block.element.inside == -1)
         + WEIGHTS["length"] * min(len(block.text) / 40, 4)
         + WEIGHTS["links"] * block.linked / len(block.text)
-        + WEIGHTS["heading"] * block.heading
+        + WEIGHTS["heading"] * block.element.heading
     )
 
 
 def closeness(one: Block, other: Block) -> float:
     """Smoothness edge of two neighbours."""
-    shared = 0
-    for a, b in zip(one.path, other.path):
-        if a != b:
-            break
-        shared += 1
-    return SMOOTHNESS / (1 + max(0, len(one.path) + len(other.path) - 2 * shared - 2))
+    a, b = one.element.frame, other.element.frame
+    while a is not b:
+        lowest = max(a.depth, b.depth)
+        a, b = (element.outer.frame if element.depth == lowest else element for element in (a, b))
+    return SMOOTHNESS / (1 + max(0, one.element.depth + other.element.depth - 2 * a.depth - 2))
 
 
-def minimum_cut(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
-    """For every node whether it stays on the source's side of the minimum cut.
+def minimum_cut(scores: list[float], edges: list[float]) -> list[bool]:
+    """For every node of a chain whether it stays on the source's side of the minimum cut.
 
     A positive score is the capacity from the source, a negative one that to the
-    sink; ``edges`` has the capacities between nodes in both directions.
-    """
-    n = len(scores)
-    source, sink = n, n + 1
-    capacity: list[dict[int, float]] = [{} for _ in range(n + 2)]
-
-    def join(a: int, b: int, forth: float, back: float) -> None:
-        capacity[a][b] = capacity[a].get(b, 0.0) + forth
-        capacity[b][a] = capacity[b].get(a, 0.0) + back
-
-    for i, value in enumerate(scores):
-        join(*((source, i) if value > 0 else (i, sink)), abs(value), 0.0)
-    for (a, b), weight in edges.items():
-        join(a, b, weight, weight)
-
-    while True:
-        came = {source: source}
-        queue = deque([source])
-        while queue and sink not in came:
-            node = queue.popleft()
-            for other, room in capacity[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
-                    queue.append(other)
-        if sink not in came:
-            return [i in came for i in range(n)]
-        path, node = [], sink
-        while node != source:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(capacity[a][b] for a, b in path)
-        for a, b in path:
-            capacity[a][b] -= flow
-            capacity[b][a] += flow
-
-
-def label(scores: list[float], weights: list[float]) -> list[bool]:
-    """Content or not, for blocks in page order; ``weights[i]`` joins block ``i`` to the next one.
-
-    A score above the sum of a block's edges decides its label in any minimum
-    cut.  Such blocks go first and pass their edges on to their neighbours; only
-    the stretches between them need a flow.
+    sink; ``edges[i]`` joins node ``i`` to the next one.  In a chain one pass
+    finds the maximum flow: a node hands on what it has too much of, or asks for
+    what it lacks, as far as the edge allows.  A node that still has capacity
+    from the source left is on its side.
     """
-    joined = [(weights[i - 1] if i else 0) + (weights[i] if i < len(weights) else 0) for i in range(len(scores))]
-    clear = [abs(value) > edges for value, edges in zip(scores, joined)]
-    labels = [value > 0 for value in scores]
-    i = 0
-    while i < len(scores):
-        if clear[i]:
-            i += 1
-            continue
-        end = i
-        while end < len(scores) and not clear[end]:
-            end += 1
-        part = scores[i:end]
-        if i:
-            part[0] += weights[i - 1] if labels[i - 1] else -weights[i - 1]
-        if end < len(scores):
-            part[-1] += weights[end - 1] if labels[end] else -weights[end - 1]
-        labels[i:end] = minimum_cut(part, {(k, k + 1): weights[i + k] for k in range(len(part) - 1)})
-        i = end
-    return labels
+    handed, flow = [], 0.0
+    for score, edge in zip(scores, [*edges, 0.0]):
+        handed.append(score + flow)
+        flow = max(-edge, min(edge, handed[-1]))
+    sides: list[bool] = []
+    for left, edge in zip(reversed(handed), [0.0, *reversed(edges)]):
+        sides.append(left + (edge if sides and sides[-1] else -edge) > 1e-9)
+    return sides[::-1]
 
 
 def main_text(html: str | None) -> str:
     """The content blocks of a page, joined by blank lines; empty if there are none."""
     blocks = page_blocks(html or "")
-    content = label([score(block) for block in blocks], [closeness(*pair) for pair in zip(blocks, blocks[1:])])
+    content = minimum_cut([score(block) for block in blocks], [closeness(*pair) for pair in zip(blocks, blocks[1:])])
     return "\n\n".join(block.text for block, keep in zip(blocks, content) if keep)
 
 
