@@ -5,8 +5,8 @@ hexadecimal strings.  Other candidates are long unbroken strings.  A window
 slides over the parts of a candidate that stay within one character class, and
 its Shannon entropy is kept up to date from the counts of the character that
 enters and the one that leaves.  Windows at or above the class's threshold
-merge into a span, unless the allow list names the string as harmless or the
-span is a stand-in of documentation.
+merge into a span, unless the allow list names the string as harmless, or the
+span lies in words and names or is a stand-in of documentation.
 """
 
 from __future__ import annotations
@@ -58,6 +58,13 @@ ALLOWED = (
 STAND_IN = re.compile(r"example|sample|placeholder|changeme|x{6}|0{8}|12345678|abcdefgh", re.I)
 PIECE = re.compile(r"[^/=_-]+")
 PLAIN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}")
+#: A run of words such as ``HttpClient4Factory``, and its words.
+NAMING = re.compile(r"([A-Z]?[a-z]+|[A-Z]+)+([0-9]{1,4}([A-Z]?[a-z]+|[A-Z]+)*)?")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: Letters that the words of such a run have on average at least; those of random strings are shorter.
+WORD_LETTERS = 3.5
+#: Characters outside words and names from which on a span counts as random.
+SHORTEST_RANDOM = 16
 
 
 def random_windows(text: str, width: int, bits: float) -> list[tuple[int, int]]:
@@ -98,6 +105,20 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
+def is_naming(piece: str) -> bool:
+    """Whether ``piece`` is a word, a number or a run of words with at most one short number."""
+    if PLAIN.fullmatch(piece):
+        return True
+    words = WORD.findall(piece)
+    return bool(NAMING.fullmatch(piece)) and sum(map(len, words)) >= WORD_LETTERS * len(words)
+
+
+def is_harmless(value: str, start: int, end: int) -> bool:
+    """Whether the span of ``value`` is part of an address, a path or a name, or a made-up key of documentation."""
+    pieces = [m[0] for m in PIECE.finditer(value) if m.start() < end and start < m.end()]
+    return sum(len(piece) for piece in pieces if not is_naming(piece)) < SHORTEST_RANDOM or is_stand_in(value, start, end)
+
+
 def is_stand_in(value: str, start: int, end: int) -> bool:
     """Whether the span of ``value`` is a made-up key of documentation.
 
@@ -135,7 +156,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
             for run in kind.run.finditer(value)
             for start, end in random_windows(run[0], kind.width, kind.bits)
         ]
-        found = [(candidate.start() + start, candidate.start() + end) for start, end in merged(found) if not is_stand_in(value, start, end)]
+        found = [(candidate.start() + start, candidate.start() + end) for start, end in merged(found) if not is_harmless(value, start, end)]
         spans += [("entropy", *span) for span in found if not any(a <= span[0] and span[1] <= b for a, b in known)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
