@@ -64,20 +64,42 @@ def tiles(item: np.ndarray, text: np.ndarray, shortest: int = SEED_WORDS) -> lis
     gaps = np.flatnonzero(np.concatenate([[True], ~seeds, [True]]))
     length = min(len(item), int(np.diff(gaps).max()) - 1 + shortest - 1) if seeds.any() else 0
     while length >= shortest:
-        ours, theirs = item_hash.runs(length)[: len(item) - length + 1], text_hash.runs(length)[: len(text) - length + 1]
-        places = np.flatnonzero(np.isin(theirs, ours))
-        for start in places.tolist():
-            if not free_text[start : start + length].all():
-                continue
-            for own in np.flatnonzero(ours == theirs[start]).tolist():
-                if free_item[own : own + length].all() and np.array_equal(item[own : own + length], text[start : start + length]):
-                    free_item[own : own + length] = free_text[start : start + length] = False
-                    found.append((own, start, length))
-                    break
+        own = free_runs(free_item, length)
+        if not len(own):
+            length = min(length - 1, longest_run(free_item))
+            continue
+        places = free_runs(free_text, length)
+        ours, theirs = item_hash.runs(length)[own], text_hash.runs(length)[places]
+        both = np.isin(theirs, ours)
+        places, theirs = places[both], theirs[both]
+        # Every turn marks a tile or is done with all places of one hash.
+        while len(places):
+            start, same = int(places[0]), own[ours == theirs[0]]
+            match = next((i for i in same.tolist() if np.array_equal(item[i : i + length], text[start : start + length])), None)
+            if match is None:
+                left = theirs != theirs[0]
+            else:
+                free_item[match : match + length] = free_text[start : start + length] = False
+                found.append((match, start, length))
+                apart = np.abs(own - match) >= length
+                own, ours = own[apart], ours[apart]
+                left = places >= start + length
+            places, theirs = places[left], theirs[left]
         length -= 1
     return found
 
 
+def free_runs(free: np.ndarray, length: int) -> np.ndarray:
+    """Starts of all runs of ``length`` places that are free."""
+    total = np.concatenate([[0], np.cumsum(free)])
+    return np.flatnonzero(total[length:] - total[: len(total) - length] == length)
+
+
+def longest_run(free: np.ndarray) -> int:
+    """Length of the longest stretch of free places."""
+    return int(np.diff(np.flatnonzero(np.concatenate([[True], ~free, [True]]))).max()) - 1
+
+
 def seed_filter(seeds: DataFrame) -> np.ndarray:
     """A bit for each residue of the seeds; its size is fixed, however many seeds there are."""
     place = F.pmod("seed", F.lit(FILTER_BITS))
@@ -91,8 +113,9 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
 def contaminated(texts: DataFrame, key: str, text: str, items: DataFrame, item_key: str, item_text: str, coverage: float = COVERAGE) -> DataFrame:
     """``key``, ``item_key``, ``coverage`` and ``longest`` (words) of all pairs with at least this coverage.
 
-    Only pairs that share five consecutive words are compared; case and
-    punctuation do not count.  Empty and NULL texts and items match nothing.
+    Only pairs that share enough runs of five words to reach the coverage are
+    compared; case and punctuation do not count.  Rows that repeat a key are
+    compared each on its own, and so are such items.  Empty and NULL texts and items match nothing.
     """
     kind, item_kind = texts.schema[key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
     hashes = WordHashes()
@@ -100,11 +123,11 @@ def contaminated(texts: DataFrame, key: str, text: str, items: DataFrame, item_k
     def item_words(item, text) -> Iterator[tuple]:
         words = word_ids(hashes, text)
         if len(words) >= SEED_WORDS:
-            yield item, words.view(np.int64).tolist(), np.unique(shingles(words, SEED_WORDS)).view(np.int64).tolist()
+            yield item, words.view(np.int64).tolist(), shingles(words, SEED_WORDS).view(np.int64).tolist()
 
     slim_items = items.select(F.col(item_key).alias("item"), F.col(item_text).alias("text"))
     known = storage.stored(map_records(slim_items, item_words, f"item {item_kind}, item_words array<long>, seeds array<long>"), "items")
-    seeds = known.select("item", F.explode("seeds").alias("seed"))
+    seeds = known.select("item", F.size("item_words").alias("size"), F.explode("seeds").alias("seed")).groupBy("item", "size", "seed").agg(F.count("*").alias("times"))
     bits = texts.sparkSession.sparkContext.broadcast(seed_filter(seeds))
 
     def text_words(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -121,7 +144,9 @@ def contaminated(texts: DataFrame, key: str, text: str, items: DataFrame, item_k
 
     slim = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
     suspects = storage.stored(map_stream(slim, text_words, f"key {kind}, words array<long>, seeds array<long>"), "suspects")
-    pairs = suspects.select("key", F.explode("seeds").alias("seed")).join(seeds, "seed").select("key", "item").distinct()
+    shared = suspects.select("key", F.explode("seeds").alias("seed")).join(seeds, "seed").groupBy("key", "item", "size").agg(F.sum("times").alias("times"))
+    # A tile of n words has n - 4 seeds, at least a fifth of n; fewer shared seeds cannot cover enough of the item.
+    pairs = shared.where(F.col("times") * SEED_WORDS >= coverage * F.col("size")).select("key", "item")
 
     def compare(key, item, words, item_words) -> Iterator[tuple]:
         found = tiles(np.array(item_words, np.int64).view(np.uint64), np.array(words, np.int64).view(np.uint64))
