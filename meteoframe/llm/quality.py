@@ -1,7 +1,8 @@
 """Line-first quality rules.
 
-Every line is judged by itself: navigation, boilerplate, symbol noise, shouting,
-dull repetition and scraps without punctuation go.  A document is then kept if
+Every line is judged by itself: navigation, boilerplate, symbol noise, shouting
+and dull repetition go, and so do scraps and rows of titles that no punctuation
+ends.  A document is then kept if
 it still has enough of its text.
 """
 
@@ -57,8 +58,8 @@ def line_fault(line: str) -> str | None:
         return "shouting"
     if len(words) >= 10 and 3 * distinct_words(words) <= len(words):
         return "repetition"
-    if len(words) < 3 and not ENDS.search(line):
-        return "scrap"
+    if not ENDS.search(line) and (len(words) < 3 or all(map(str.istitle, words))):
+        return "punctuation"
     return None
 
 
