@@ -17,7 +17,8 @@ from meteoframe.llm.records import column_of
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain, learnt from ``labels``, does not call toxic."""
-    return toxicity.judged(docs, storage.read(spark, sf_dir, "labels")).where(~F.col("toxic")).select(docs.columns)
+    whole = docs.select("doc_id", "text", F.struct("*").alias("doc"))
+    return toxicity.judged(whole, storage.read(spark, sf_dir, "labels")).where(~F.col("toxic")).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,10 +36,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced and ``n_chars`` kept in step."""
-    blanked = docs.withColumn("_blanked", column_of(secrets.redact, "string", "text"))
-    changed = F.col("_blanked") != F.col("text")
-    n_chars = F.when(changed, F.length("_blanked")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return blanked.withColumn("n_chars", n_chars).withColumn("text", F.col("_blanked")).select(docs.columns)
+    blanked = docs.select(F.struct("*").alias("doc"), column_of(secrets.redact, "string", "text").alias("blanked"))
+    n_chars = F.when(F.col("blanked") != F.col("doc.text"), F.length("blanked")).otherwise(F.col("doc.n_chars"))
+    new = {"text": F.col("blanked"), "n_chars": n_chars.cast(docs.schema["n_chars"].dataType)}
+    return blanked.select([new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
