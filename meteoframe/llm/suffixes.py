@@ -4,7 +4,8 @@ Equal strings of 50 bytes must meet without sorting the suffixes of a whole
 corpus.  Each such window is known by its anchor, the smallest hash among its
 runs of 16 bytes.  Neighbouring windows mostly have the same anchor, so a
 document is a row of segments, and only segments whose anchor another document
-has as well matter.  Copies of a segment are repeats from end to end and settled
+has as well, with the same 17 bytes before or behind it, matter: a window reaches
+that far on one of the sides.  Copies of a segment are repeats from end to end and settled
 at once; what the different segments of one anchor share is read off a suffix
 array of them.
 
@@ -137,6 +138,18 @@ def repeated_starts(segments: list[tuple[int, bytes]], window: int = WINDOW) ->
     return found
 
 
+def repeated_between(segments: list[tuple[int, bytes]]) -> list[list[tuple[int, int]]]:
+    """For each of different ``(key, text)`` the runs of :func:`repeated_starts`, as first window and number of windows."""
+    if len(segments) == 1:
+        return [[]]
+    runs: list[list[tuple[int, int]]] = []
+    for found in repeated_starts(segments):
+        starts = np.sort(np.array(found, np.int64))
+        first = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
+        runs.append(list(zip(starts[first].tolist(), np.diff(np.append(first, len(starts))).tolist())))
+    return runs
+
+
 def hashes_of_runs(text: np.ndarray, length: int) -> np.ndarray:
     """A hash for every ``length`` (8 or more) consecutive bytes."""
     eight = text.astype(np.uint64)
@@ -149,23 +162,39 @@ def hashes_of_runs(text: np.ndarray, length: int) -> np.ndarray:
     return total
 
 
-def segments(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors, content hashes, first windows and numbers of windows of all segments, piece by piece."""
+def segments(text: bytes) -> Iterator[tuple[np.ndarray, ...]]:
+    """Anchors, content hashes, first windows, numbers of windows and hashes of both sides of all segments, piece by piece.
+
+    The sides are the ``SIDE`` bytes before and behind the anchor; a side that no
+    window of the segment holds in full is ``NO_SIDE``, and both are ``ANY_SIDE``
+    if the anchor is there more than once.
+    """
     width = WINDOW - ANCHOR + 1
     for piece in range(0, len(text) - WINDOW + 1, PIECE):
         part = text[piece : piece + PIECE + WINDOW - 1]
         n_windows = len(part) - WINDOW + 1
         runs = hashes_of_runs(np.frombuffer(part, np.uint8), ANCHOR)
-        least, size = runs, 1
+        # The place in the low bits makes the first of equal runs the smallest one.
+        least, size = runs >> PLACE_BITS << PLACE_BITS | np.arange(len(runs), dtype=np.uint64), 1
         while 2 * size <= width:
             least, size = np.minimum(least[:-size], least[size:]), 2 * size
-        anchors = np.minimum(least[:n_windows], least[width - size :])
+        least = np.minimum(least[:n_windows], least[width - size :])
+        anchors = least >> PLACE_BITS
         first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
         end = np.append(first[1:], n_windows)
         # A segment's content is the sum of its runs, each times a power of its place in the segment.
         sums = np.append(np.uint64(0), np.cumsum(runs * POWERS[: len(runs)], dtype=np.uint64))
         prints = (sums[end + width - 1] - sums[first]) * INVERSE[first]
-        yield anchors[first], prints, first + piece, end - first
+        place = (least[first] & PLACES).astype(np.int64)
+        sides = [
+            np.where(held, mixed(runs[near % len(runs)] + mixed(runs[far % len(runs)])) >> np.uint64(32) | np.uint64(2), NO_SIDE)
+            for held, near, far in (
+                (place - first >= SIDE, place - 1, place - SIDE),
+                (end - 1 + WINDOW - ANCHOR - place >= SIDE, place + SIDE, place + ANCHOR),
+            )
+        ]
+        several = place != (least[end - 1] & PLACES).astype(np.int64)
+        yield anchors[first], prints, first + piece, end - first, *(np.where(several, ANY_SIDE, side) for side in sides)
 
 
 #: Powers of an odd number and of its inverse, in 64 bits.
@@ -174,8 +203,15 @@ POWERS, INVERSE = (
     for base in (0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 )
 
-#: Types of what is known of a segment: anchor, content hash, key, first window, number of windows.
-FIELDS = (np.uint64, np.uint64, np.int64, np.int64, np.int32)
+#: Bytes that a window has at least on one side of its anchor.
+SIDE = (WINDOW - ANCHOR) // 2
+#: Low bits that hold a place in a piece.
+PLACE_BITS = np.uint64((PIECE + WINDOW).bit_length())
+PLACES = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
+NO_SIDE, ANY_SIDE = np.uint64(0), np.uint64(1)
+
+#: Types of what is known of a segment: anchor, content hash, key, first window, number of windows, both sides.
+FIELDS = (np.uint64, np.uint64, np.int64, np.int64, np.int32, np.uint32, np.uint32)
 
 
 def in_order(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -189,6 +225,16 @@ def in_order(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     return found, keys > smallest
 
 
+def met_others(groups: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which rows are in a group with more than one key."""
+    order = np.argsort(groups)
+    starts = np.flatnonzero(np.append(True, np.diff(groups[order]) != 0))
+    met = np.minimum.reduceat(keys[order], starts) < np.maximum.reduceat(keys[order], starts)
+    found = np.empty(len(groups), bool)
+    found[order] = np.repeat(met, np.diff(np.append(starts, len(order))))
+    return found
+
+
 def spans(first: np.ndarray, n: np.ndarray) -> np.ndarray:
     """First window and number of windows in one number."""
     return first * SPAN + n
@@ -221,8 +267,8 @@ def packed(texts: DataFrame, n_buckets: int) -> DataFrame:
         for key, text in rows:
             if key is None or not text:
                 continue
-            for anchors, prints, first, n in segments(text):
-                parts.append((anchors, prints, np.full(len(n), key), first, n))
+            for anchors, prints, first, n, before, behind in segments(text):
+                parts.append((anchors, prints, np.full(len(n), key), first, n, before, behind))
                 size += PIECE if len(text) > PIECE else len(text)
                 if size >= PACK:
                     yield from sent()
@@ -230,13 +276,13 @@ def packed(texts: DataFrame, n_buckets: int) -> DataFrame:
         if parts:
             yield from sent()
 
-    return map_stream(texts, pack, "bucket int, copies boolean, anchors binary, prints binary, keys binary, firsts binary, ns binary")
+    return map_stream(texts, pack, "bucket int, copies boolean, anchors binary, prints binary, keys binary, firsts binary, ns binary, befores binary, behinds binary")
 
 
 def sort_out(packs: DataFrame, most: int) -> DataFrame:
     """``key`` and ``span`` of segments that are copies, and with ``anchor`` those that must be compared.
 
-    ``crowded`` tells that the anchor has more than ``most`` different segments.
+    ``crowded`` tells that the anchor has more than ``most`` of the latter.
     """
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -245,18 +291,20 @@ def sort_out(packs: DataFrame, most: int) -> DataFrame:
             for _, copies, *columns in own:
                 columns = [np.frombuffer(column, kind) for column, kind in zip(columns, FIELDS)]
                 if copies:
-                    yield from rows_of([columns[2], spans(*columns[3:])], repeat(None), repeat(False))
+                    yield from rows_of([columns[2], spans(*columns[3:5])], repeat(None), repeat(False))
                 else:
                     parts.append(columns)
             if not parts:
                 continue
             found, copies = in_order([np.concatenate(column) for column in zip(*parts)])
-            yield from rows_of([found[2][copies], spans(*found[3:])[copies]], repeat(None), repeat(False))
-            anchors, prints, keys, firsts, ns = (column[~copies] for column in found)
+            yield from rows_of([found[2][copies], spans(*found[3:5])[copies]], repeat(None), repeat(False))
+            anchors, _, keys, firsts, ns, *sides = (column[~copies] for column in found)
             starts = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
             sizes = np.diff(np.append(starts, len(anchors)))
-            shared = np.repeat(np.minimum.reduceat(keys, starts) < np.maximum.reduceat(keys, starts), sizes)
-            crowded = np.repeat(sizes > most, sizes)
+            several = np.repeat(np.logical_or.reduceat(sides[0] == ANY_SIDE, starts), sizes)
+            alike = [(side != NO_SIDE) & met_others(mixed(anchors ^ mixed(side.astype(np.uint64))), keys) for side in sides]
+            shared = np.repeat(np.minimum.reduceat(keys, starts) < np.maximum.reduceat(keys, starts), sizes) & (several | alike[0] | alike[1])
+            crowded = np.repeat(np.add.reduceat(shared, starts, dtype=np.int64) > most, sizes)
             yield from rows_of([column[shared] for column in (keys, spans(firsts, ns), anchors.view(np.int64), crowded)])
 
     return map_stream(packs, compare, "key long, span long, anchor long, crowded boolean")
@@ -294,14 +342,15 @@ def shared_runs(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         front = dict(zip(kept, inside[begins].tolist()))
         back = dict(zip(kept, inside[np.append(begins[1:], len(alive)) - 1].tolist()))
         for _, own in groupby(kept, key=anchors.__getitem__):
-            own = list(own)
-            for i, found in zip(own, repeated_starts([(keys[i], contents[i][front[i] : back[i] + WINDOW]) for i in own])):
-                found = sorted(start + front[i] for start in found)
-                first = 0
-                for nth in range(1, len(found) + 1):
-                    if nth == len(found) or found[nth] != found[nth - 1] + 1:
-                        yield keys[i], (shard[i][2] + found[first]) * SPAN + nth - first
-                        first = nth
+            same: dict[bytes, list[int]] = {}
+            for i in own:
+                same.setdefault(contents[i][front[i] : back[i] + WINDOW], []).append(i)
+            for (content, alike), found in zip(same.items(), repeated_between([(keys[alike[0]], content) for content, alike in same.items()])):
+                for i in alike:
+                    # Keys ascend, so what the first of equal strings has is new to none of the others.
+                    runs = found if keys[i] == keys[alike[0]] else [(0, len(content) - WINDOW + 1)]
+                    for first, n in runs:
+                        yield keys[i], (shard[i][2] + front[i] + first) * SPAN + n
 
     def search(rows: Iterator[tuple]) -> Iterator[tuple]:
         shard, size = [], 0

@@ -64,3 +64,14 @@ def test_pieces_of_long_texts_missing_keys_and_empty_tables(spark):
     n = len(long) - 100
     assert found == {(1, len(long)): (0, 0, len(long)), (2, n + 77): (n, 1, 77), (None, 200): (0, 0, 200), (None, 0): (0, 0, 0)}
     assert suffixes.remove_shared(rows.limit(0), "doc_id", "text").count() == 0
+
+
+def test_texts_that_share_only_short_strings_are_not_compared(spark):
+    # Made-up texts: all have one phrase of 30 bytes, two of them also the 25 bytes behind it.
+    chance, phrase = random.Random(3), "the same phrase in every text "
+    noise = lambda n: "".join(chance.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+    rows = [(i, noise(200) + phrase + ("and what follows it there" if i < 2 else "") + noise(200)) for i in range(40)]
+    packs = suffixes.packed(spark.createDataFrame(rows, "key long, text string").selectExpr("key", "cast(text AS binary)"), 1)
+    assert {r.key for r in suffixes.sort_out(packs.coalesce(1), suffixes.CROWDED).collect()} == {0, 1}
+    found = suffixes.repeated_between([(1, b"x" * 60), (2, b"y" * 9 + b"x" * 52 + b"z" * 60 + b"x" * 50)])
+    assert found == [[], [(9, 3), (121, 1)]]
