@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -111,6 +112,36 @@ class Rolling:
         return getattr(F, self.fn)(c).over(frame)
 
 
+def with_measures(rows: DataFrame, w: WindowSpec, measures: list[Rolling]) -> DataFrame:
+    """``rows`` with each measure over the ordered window ``w``.
+
+    A mean or sum over a long frame is added up from the sums of a shorter
+    measure's frames where these fit into it: 168 rows are 7 times 24, so a row
+    costs a few steps more and not another 168.
+    """
+    lengths = {m.preceding + 1 for m in measures if m.fn != "lag"}
+
+    def part(m: Rolling) -> int:
+        n = m.preceding + 1
+        fits = [k for k in lengths if k < n <= k * k and n % k == 0]
+        return max(fits) if fits and m.fn in ("avg", "sum") else 0
+
+    long = [m for m in measures if part(m)]
+    parts = []
+    for m in long:
+        frame = w.rowsBetween(1 - part(m), 0)
+        parts += [F.sum(m.column).over(frame).alias(f"_sum_{m.name}"), F.count(m.column).over(frame).alias(f"_n_{m.name}")]
+    out = rows.select("*", *[m.over(w).alias(m.name) for m in measures if m not in long], *parts)
+    for m in long:
+        starts = range(0, m.preceding + 1, part(m))
+        total, n = [
+            reduce(Column.__add__, [F.coalesce(F.lag(name, k).over(w) if k else F.col(name), F.lit(0)) for k in starts])
+            for name in (f"_sum_{m.name}", f"_n_{m.name}")
+        ]
+        out = out.withColumn(m.name, F.when(n > 0, total / n if m.fn == "avg" else total))
+    return out.drop(*[f"{kind}_{m.name}" for m in long for kind in ("_sum", "_n")])
+
+
 def _with_halo(df: DataFrame, block: Column, in_halo: Column) -> DataFrame:
     """Copy rows flagged ``in_halo`` into the next block; mark originals."""
     blocks = F.when(in_halo, F.array(block, block + 1)).otherwise(F.array(block))
@@ -151,7 +182,7 @@ def rolling_rows(
     chunks = chunks.withColumn("_own_block", block).withColumn("_block", F.explode(blocks))
     rows = chunks.repartition(*group, "_block").withColumn("_pos", F.explode(F.sequence("_lo", "_hi")))
     w = Window.partitionBy(*group, "_block").orderBy("_pos")
-    out = rows.select("*", *[m.over(w).alias(m.name) for m in measures])
+    out = with_measures(rows, w, measures)
     helpers = ["_block", "_own_block", "_chunk", "_lo", "_hi", "_first", "_copies"]
     return out.where(F.col("_block") == F.col("_own_block")).drop(*helpers)
 

@@ -9,13 +9,13 @@ has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import local_date
-from meteoframe.functions.exact import as_decimal, beyond_decimal, exact_avg, exact_sum, finish_mean, whole
+from meteoframe.functions.exact import as_decimal, beyond_decimal, decimal_sum, exact_avg, exact_sum, finish_mean, nan_count, rest_sum, whole
 from meteoframe.operators.ranking import with_ranks
-from meteoframe.operators.windows import Rolling, positions, rolling_rows, rolling_time
+from meteoframe.operators.windows import Rolling, null_safe_join, positions, rolling_rows, rolling_time, with_measures
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
 from meteoframe.sources.sinks import workspace, write_table
 
@@ -112,9 +112,49 @@ def trend_order():
     ]
 
 
-def trends(fact: DataFrame) -> DataFrame:
+TREND_MEASURES = [
+    Rolling("temperature_previous_hour_c", "lag", "temperature_c", 1),
+    Rolling("temperature_24h_avg_c", "avg", "temperature_c", 23),
+    Rolling("precipitation_24h_sum_mm", "sum", "precipitation_mm", 23),
+    Rolling("wind_speed_24h_max_kmh", "max", "wind_speed_kmh", 23),
+    Rolling("temperature_7d_avg_c", "avg", "temperature_c", 167),
+]
+
+#: Most rows of a place name whose history is windowed in one piece.
+WHOLE_ROWS = 1 << 18
+
+
+def trends(fact: DataFrame, whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """Per-row trend measures per place name over row-count frames.
 
+    Names with up to ``whole_rows`` rows are windowed whole, so their rows are
+    shuffled once.  The others, at most one for every ``whole_rows`` rows of the
+    fact, are cut into blocks.
+    """
+    sizes = fact.groupBy("city_name").agg(F.count(F.lit(1)).alias("_n_rows"))
+    large = F.broadcast(sizes.where(F.col("_n_rows") > whole_rows).select("city_name"))
+    rolled = [
+        _rolled_whole(null_safe_join(fact, large, ["city_name"], "left_anti")),
+        _rolled_in_blocks(null_safe_join(fact, large, ["city_name"], "left_semi")),
+    ]
+    change = (F.col("temperature_c") - F.col("temperature_previous_hour_c")).alias("temperature_change_c")
+    small, cut = [rows.select("*", change).select(*TREND_COLUMNS) for rows in rolled]
+    return small.unionByName(cut)
+
+
+def _rolled_whole(fact: DataFrame) -> DataFrame:
+    """Trend measures with the whole history of a place name in one task."""
+    ordered, every = Window.partitionBy("city_name").orderBy(*trend_order()), Window.partitionBy("city_name")
+    t = F.col("temperature_c")
+    rolled = with_measures(fact, ordered, TREND_MEASURES)
+    total = whole(decimal_sum(t).over(every), rest_sum(t).over(every))
+    mean = finish_mean(total, F.count(t).over(every), nan_count(t).over(every))
+    return rolled.withColumn("temperature_overall_avg_c", mean)
+
+
+def _rolled_in_blocks(fact: DataFrame) -> DataFrame:
+    """Trend measures with no place name's history in one task.
+
     Rows are positioned per name (identical rows collapsed, pieces of one
     place-hour) and windowed in blocks with a halo of 167 rows.  The name's overall mean comes from the
     small per-piece table built for the numbering, so the fact is not scanned
@@ -138,20 +178,7 @@ def trends(fact: DataFrame) -> DataFrame:
             )
         },
     )
-    rolled = rolling_rows(
-        positioned,
-        ["city_name"],
-        [
-            Rolling("temperature_previous_hour_c", "lag", "temperature_c", 1),
-            Rolling("temperature_24h_avg_c", "avg", "temperature_c", 23),
-            Rolling("precipitation_24h_sum_mm", "sum", "precipitation_mm", 23),
-            Rolling("wind_speed_24h_max_kmh", "max", "wind_speed_kmh", 23),
-            Rolling("temperature_7d_avg_c", "avg", "temperature_c", 167),
-        ],
-    )
-    return rolled.withColumn(
-        "temperature_change_c", F.col("temperature_c") - F.col("temperature_previous_hour_c")
-    ).select(*TREND_COLUMNS)
+    return rolling_rows(positioned, ["city_name"], TREND_MEASURES)
 
 
 TIME_TREND_COLUMNS = [

@@ -5,11 +5,15 @@ import math
 
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows, spark_rows
 from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
 from meteoframe.operators.quality import below, freshness, null_rows, outside, repeated_values
 from meteoframe.operators.ranking import with_ranks
 from meteoframe.operators.scd2 import apply_read, history_from_reads
 from meteoframe.operators.windows import Rolling, positions, rolling_rows, rolling_time
+from meteoframe.plans.fact import keyed_readings
+from meteoframe.plans.marts import trends
+from meteoframe.sources import schemas
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -201,3 +205,16 @@ def test_snapshot_once_replay_and_rejection(spark):
     assert {r["valid_to"] for r in first.collect()} == {None}
     repeated = codes.unionByName(spark.createDataFrame([(61, "rain", "storm")], codes.schema))
     assert apply_read(None, repeated, "code", ["d", "c"], t1).count() == 0
+
+
+def test_trends_of_places_windowed_whole_and_in_blocks_are_equal(spark):
+    # Made-up readings: 400 hours of two places, with gaps, repeated loads, NULL and NaN.
+    rows = [
+        ("B" if i % 3 else None, "47.1", "8.5", "UTC", (T0 + dt.timedelta(hours=i // 2)).strftime("%Y-%m-%dT%H:%M"),
+         "nan" if i == 300 else None if i % 17 == 0 else str(i % 29 / 10), "60", str(i % 7 / 10), "3", str(i % 11), "90", T0)
+        for i in range(800)
+    ]
+    readings = keyed_readings(spark.createDataFrame(rows + rows[:50], schemas.RAW_WEATHER))
+    whole, cut = [trends(readings, whole_rows=n) for n in (1 << 20, 0)]
+    assert_same_rows(spark_rows(whole), spark_rows(cut))
+    assert whole.count() == 850

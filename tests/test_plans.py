@@ -54,3 +54,14 @@ def test_statistics_scan_reads_needed_columns(spark, small_dir):
         assert needed in schema_part
     for unneeded in ("relative_humidity_2m", "wind_direction_10m", "weather_code", "timezone"):
         assert unneeded not in schema_part
+
+
+def _stages(df) -> list[str]:
+    """The plan's text cut at its shuffles, the last step first."""
+    return _plan(df).split("Exchange hashpartitioning")
+
+
+def test_readings_are_shuffled_once_for_the_trends_of_small_places(spark, small_dir):
+    large = marts.trends(fact.fact_from_source(spark, small_dir), whole_rows=1 << 40)
+    places = _plan(large).split("\n   +- ")[0].split("BroadcastExchange")[0]
+    assert places.count("Exchange hashpartitioning(city_name") == 1 and places.count("Exchange") == 1
