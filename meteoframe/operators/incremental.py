@@ -64,14 +64,11 @@ def latest_per_key(df: DataFrame, key: list[str], version_col: str) -> DataFrame
     """Rows with the greatest ``version_col`` of their key; identical kept rows
     collapse to one, differing kept rows all stay.
 
-    Identical rows are collapsed first (partial aggregation map-side, so
-    repeated copies never gather in one task); the window then holds one
-    key's distinct versions only.
+    Every row is shuffled once, to the task of its key, where older versions go
+    before identical rows collapse; nothing gathers in memory before that.
     """
-    distinct = df.distinct()
-    w = Window.partitionBy(*key)
-    latest = distinct.withColumn("_latest", F.max(version_col).over(w))
-    return latest.where(F.col(version_col) == F.col("_latest")).drop("_latest")
+    latest = df.withColumn("_latest", F.max(version_col).over(Window.partitionBy(*key)))
+    return latest.where(F.col(version_col) == F.col("_latest")).drop("_latest").distinct()
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:

@@ -65,3 +65,8 @@ def test_readings_are_shuffled_once_for_the_trends_of_small_places(spark, small_
     large = marts.trends(fact.fact_from_source(spark, small_dir), whole_rows=1 << 40)
     places = _plan(large).split("\n   +- ")[0].split("BroadcastExchange")[0]
     assert places.count("Exchange hashpartitioning(city_name") == 1 and places.count("Exchange") == 1
+
+
+def test_latest_loads_are_shuffled_once_and_not_collected_before(spark, small_dir):
+    stages = _stages(fact.dedup_latest_readings(spark, small_dir))
+    assert len(stages) == 2 and "Aggregate" not in stages[1]
