@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import ntz_literal
-from meteoframe.functions.keys import surrogate_key
+from meteoframe.functions.keys import NULL_PLACEHOLDER, surrogate_key
 from meteoframe.operators.quality import pass_or_fail
 from meteoframe.operators.vault import hub, link, satellite
 from meteoframe.plans.fact import key_sql
@@ -86,12 +86,17 @@ def measurement_states(staged: DataFrame) -> DataFrame:
     """Satellite rows whose ``load_date`` is the first load that brought the
     state; NaN becomes NULL, which the hashdiff does not tell apart."""
     number = lambda name: F.when(~F.isnan(name), F.col(name)) if staged.schema[name].dataType.typeName() == "double" else F.col(name)
-    keyed = staged.select(
-        surrogate_key(staged, "city_name").alias("hub_city_hk"), "measured_at", surrogate_key(staged, *MEASURES).alias("hashdiff"),
-        F.struct(*[number(name).alias(name) for name in MEASURES]).alias("_state"), "loaded_at",
+    # Readings go to the task of their place-hour first: hashed there, they travel without the two keys.
+    place = F.coalesce("city_name", F.lit(NULL_PLACEHOLDER)).alias("city_name")
+    readings = staged.select(place, "measured_at", *MEASURES, "loaded_at").repartition("city_name", "measured_at")
+    keyed = readings.withColumn("hashdiff", surrogate_key(readings, *MEASURES)).withColumns({name: number(name) for name in MEASURES})
+    states = keyed.groupBy("city_name", "measured_at", "hashdiff").agg(
+        *[F.min(name).alias(name) for name in MEASURES], F.min("loaded_at").alias("load_date")
+    )
+    return states.select(
+        surrogate_key(states, "city_name").alias("hub_city_hk"), "measured_at", "hashdiff", *MEASURES, "load_date",
+        F.lit(SOURCE).alias("record_source"),
     )
-    states = keyed.groupBy(*STATE_KEY).agg(F.min("_state").alias("_state"), F.min("loaded_at").alias("load_date"))
-    return states.select(*STATE_KEY, "_state.*", "load_date", F.lit(SOURCE).alias("record_source"))
 
 
 def insert_states(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame:

@@ -70,3 +70,8 @@ def test_readings_are_shuffled_once_for_the_trends_of_small_places(spark, small_
 def test_latest_loads_are_shuffled_once_and_not_collected_before(spark, small_dir):
     stages = _stages(fact.dedup_latest_readings(spark, small_dir))
     assert len(stages) == 2 and "Aggregate" not in stages[1]
+
+
+def test_measurement_states_are_not_collected_before_their_shuffle(spark, small_dir):
+    stages = _stages(vault.measurement_states(fact.fact_from_source(spark, small_dir)))
+    assert len(stages) == 2 and "Aggregate" not in stages[1]
