@@ -1,7 +1,7 @@
 """Raw rows streamed through staging and keying into the fact.
 
-The stream stages and keys every new raw file and lands the rows, one folder per
-micro-batch, in a Parquet sink (exactly-once through the checkpoint).  Landed
+The stream stages and keys every new raw file and lands the rows, with the number
+of their micro-batch, in a Parquet sink (exactly-once through the checkpoint).  Landed
 micro-batches are then applied to the stored fact one after another, each under
 its number, which the fact keeps: after a stop the next run goes on with the
 first micro-batch that the fact lacks, and none is applied twice.
@@ -41,7 +41,9 @@ def land_keyed(spark: SparkSession, root: str, out: str, max_files_per_trigger:
     last = landed(spark, out).agg(F.max(ARRIVAL)).first()[0] or 0
     number = F.lit((last // RUN + 1) * RUN) + F.unix_millis(F.current_timestamp())
     stream = keyed_readings(raw_changes(spark, root, max_files_per_trigger)).withColumn(ARRIVAL, number)
-    run_available(stream, f"{out}/landed", f"{out}/_checkpoint", partition_by=[ARRIVAL])
+    # No folder per micro-batch: a partitioned write sorts each task's rows.  A
+    # file holds one micro-batch, so readers find it by its statistics.
+    run_available(stream, f"{out}/landed", f"{out}/_checkpoint")
 
 
 def apply_landed(spark: SparkSession, out: str) -> None:

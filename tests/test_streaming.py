@@ -6,6 +6,7 @@ from compare import assert_same_rows, spark_rows
 from meteoframe.plans import fact, ingest, marts, quality, vault
 from meteoframe.plans.incremental import BATCH, replay_admissions
 from meteoframe.sources import schemas, tables
+from meteoframe.sources.sinks import subfolders
 from meteoframe.streaming import aggregates, feeds, hubs, landing, trends
 from meteoframe.streaming import fact as stream_fact
 
@@ -138,3 +139,10 @@ def test_land_stream_restart(spark, small_dir, scratch):
     assert_same_rows(spark_rows(got), spark_rows(ingest.flatten_payloads(spark, small_dir)))
     failed = spark.read.parquet(f"{out}/failed_requests")
     assert_same_rows(spark_rows(failed), spark_rows(ingest.failed_requests(spark, small_dir)))
+
+
+def test_landed_rows_are_written_without_a_folder_for_each_micro_batch(spark, small_dir, scratch):
+    # Such folders make every task sort all its rows before it writes.
+    stream_fact.land_keyed(spark, small_dir, scratch)
+    assert not [name for name in subfolders(spark, f"{scratch}/landed") if "=" in name]
+    assert stream_fact.landed(spark, scratch).count() == tables.raw_weather(spark, small_dir).count()
