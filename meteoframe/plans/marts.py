@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meteoframe.functions.casts import local_date
 from meteoframe.functions.exact import as_decimal, beyond_decimal, decimal_sum, exact_avg, exact_sum, finish_mean, nan_count, rest_sum, whole
 from meteoframe.operators.ranking import with_ranks
-from meteoframe.operators.windows import Rolling, null_safe_join, positions, rolling_rows, rolling_time, with_measures
+from meteoframe.operators.windows import Rolling, null_safe_join, positions, rolling_rows, rolling_time
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
 from meteoframe.sources.sinks import workspace, write_table
 
@@ -146,7 +146,7 @@ def _rolled_whole(fact: DataFrame) -> DataFrame:
     """Trend measures with the whole history of a place name in one task."""
     ordered, every = Window.partitionBy("city_name").orderBy(*trend_order()), Window.partitionBy("city_name")
     t = F.col("temperature_c")
-    rolled = with_measures(fact, ordered, TREND_MEASURES)
+    rolled = fact.select("*", *[m.over(ordered).alias(m.name) for m in TREND_MEASURES])
     total = whole(decimal_sum(t).over(every), rest_sum(t).over(every))
     mean = finish_mean(total, F.count(t).over(every), nan_count(t).over(every))
     return rolled.withColumn("temperature_overall_avg_c", mean)
