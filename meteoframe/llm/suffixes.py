@@ -31,7 +31,9 @@ WINDOW, ANCHOR = 50, 16
 #: Bytes of a text that are cut into segments at a time.
 PIECE = 1 << 20
 #: Bytes of text whose segments are sent on together, and that one bucket of anchors stands for.
-PACK, BUCKET = 1 << 23, 1 << 23
+PACK, BUCKET = 1 << 22, 1 << 23
+#: Packed rows that are turned into Python objects at a time.
+PACKS_AT_ONCE = 8
 #: Different segments of one anchor from which on its windows are dealt out singly.
 CROWDED = 5000
 #: More windows than any segment has.
@@ -218,7 +220,8 @@ def in_order(found: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
     """Segments by anchor, content and key, and which of them are copies from a text with a smaller key."""
     anchors, prints, keys = found[:3]
     order = np.lexsort((keys, prints, anchors))
-    found = [column[order] for column in found]
+    for nth, column in enumerate(found):  # in place, so that no two copies of all columns exist
+        found[nth] = column[order]
     anchors, prints, keys = found[:3]
     new = np.append(True, (anchors[1:] != anchors[:-1]) | (prints[1:] != prints[:-1]))
     smallest = keys[np.flatnonzero(new)][np.cumsum(new) - 1]
@@ -253,7 +256,9 @@ def packed(texts: DataFrame, n_buckets: int) -> DataFrame:
         parts, size = [], 0
 
         def sent() -> Iterator[tuple]:
-            found, copies = in_order([np.concatenate(column).astype(kind) for column, kind in zip(zip(*parts), FIELDS)])
+            columns = [np.concatenate(column) for column in zip(*parts)]
+            parts.clear()
+            found, copies = in_order(columns)
             if copies.any():
                 yield int(found[0][0] % np.uint64(n_buckets)), True, *(column[copies].tobytes() for column in found)
             found = [column[~copies] for column in found]
@@ -268,15 +273,17 @@ def packed(texts: DataFrame, n_buckets: int) -> DataFrame:
             if key is None or not text:
                 continue
             for anchors, prints, first, n, before, behind in segments(text):
-                parts.append((anchors, prints, np.full(len(n), key), first, n, before, behind))
+                columns = (anchors, prints, np.full(len(n), key), first, n, before, behind)
+                parts.append([column.astype(kind, copy=False) for column, kind in zip(columns, FIELDS)])
                 size += PIECE if len(text) > PIECE else len(text)
                 if size >= PACK:
                     yield from sent()
-                    parts, size = [], 0
+                    size = 0
         if parts:
             yield from sent()
 
-    return map_stream(texts, pack, "bucket int, copies boolean, anchors binary, prints binary, keys binary, firsts binary, ns binary, befores binary, behinds binary")
+    schema = "bucket int, copies boolean, anchors binary, prints binary, keys binary, firsts binary, ns binary, befores binary, behinds binary"
+    return map_stream(texts, pack, schema, PACKS_AT_ONCE)
 
 
 def sort_out(packs: DataFrame, most: int) -> DataFrame:

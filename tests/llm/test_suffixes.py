@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from meteoframe.llm import suffixes
@@ -75,3 +76,17 @@ def test_texts_that_share_only_short_strings_are_not_compared(spark):
     assert {r.key for r in suffixes.sort_out(packs.coalesce(1), suffixes.CROWDED).collect()} == {0, 1}
     found = suffixes.repeated_between([(1, b"x" * 60), (2, b"y" * 9 + b"x" * 52 + b"z" * 60 + b"x" * 50)])
     assert found == [[], [(9, 3), (121, 1)]]
+
+
+def test_segments_are_sent_on_a_few_rows_at_a_time(spark):
+    class Rows:
+        """Takes the step that would run on each partition."""
+
+        def mapInArrow(self, step, schema):
+            return step
+
+    texts = [" ".join(str(number * 7919 + place) for place in range(300)).encode() for number in range(20)]
+    batch = pa.record_batch({"key": pa.array(range(20), pa.int64()), "text": pa.array(texts, pa.binary())})
+    sent = [part.num_rows for part in suffixes.packed(Rows(), 100)(iter([batch]))]
+    assert sum(sent) >= 100
+    assert max(sent) <= 8
