@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.windows import null_safe_join
+from meteoframe.operators.windows import dealt_out, null_safe_join
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
@@ -60,14 +60,16 @@ def admit_newer(
     return joined.where(keep).drop("_mark", "_target_rows")
 
 
-def latest_per_key(df: DataFrame, key: list[str], version_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: list[str], version_col: str, n_rows: int = 0) -> DataFrame:
     """Rows with the greatest ``version_col`` of their key; identical kept rows
     collapse to one, differing kept rows all stay.
 
     Every row is shuffled once, to the task of its key, where older versions go
     before identical rows collapse; nothing gathers in memory before that.
+    ``n_rows``, the most rows that ``df`` can have, lets large tables be dealt
+    out to more tasks than the session's number of shuffle partitions.
     """
-    latest = df.withColumn("_latest", F.max(version_col).over(Window.partitionBy(*key)))
+    latest = dealt_out(df, n_rows, *key).withColumn("_latest", F.max(version_col).over(Window.partitionBy(*key)))
     return latest.where(F.col(version_col) == F.col("_latest")).drop("_latest").distinct()
 
 

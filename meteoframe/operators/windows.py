@@ -49,6 +49,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+#: Rows of a large table that a task gets on average.
+TASK_ROWS = 1 << 20
+
+
+def dealt_out(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``df`` (at most ``n_rows`` rows) with equal ``keys`` in one task, and more tasks the more rows there are.
+
+    What a task sorts thus stays in memory, however large the table.  If the
+    session's number of shuffle partitions is enough, Spark deals out the rows.
+    """
+    n_tasks = -(-n_rows // TASK_ROWS)
+    if n_tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df
+    return df.repartition(n_tasks, *keys)
+
+
 def positions(
     df: DataFrame,
     group: list[str],

@@ -43,7 +43,7 @@ def fact_from_source(spark: SparkSession, source_dir: str) -> DataFrame:
 def latest_loads(fact: DataFrame) -> DataFrame:
     """Latest load of each place-hour: rows with non-NULL ``measured_at`` and
     the greatest ``loaded_at`` of their ``weather_id``; identical rows once."""
-    return latest_per_key(fact.where(F.col("measured_at").isNotNull()), ["weather_id"], "loaded_at")
+    return latest_per_key(fact.where(F.col("measured_at").isNotNull()), ["weather_id"], "loaded_at", fact.count())
 
 
 def by_date(fact: DataFrame) -> DataFrame:

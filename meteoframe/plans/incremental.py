@@ -47,7 +47,7 @@ def apply_append(target: DataFrame, batch: DataFrame, by: Optional[list[str]] =
 def apply_lookback(target: DataFrame, batch: DataFrame, lookback: str = LOOKBACK) -> DataFrame:
     """Re-admit rows up to ``lookback`` before the global mark, keep the latest
     load of each key among them, and replace the target rows of those keys."""
-    kept = latest_per_key(admitted(target, batch, lookback=lookback), ["weather_id"], "loaded_at")
+    kept = latest_per_key(admitted(target, batch, lookback=lookback), ["weather_id"], "loaded_at", batch.count())
     return upsert(target, kept, ["weather_id"])
 
 
@@ -78,7 +78,7 @@ def update_fact_table(
     new = admitted(read_fact(spark, path), batch, by=by, lookback=lookback)
     if not lookback:
         return versions.append(by_date(new), path, "measured_at", PARTITION, name)
-    kept = latest_per_key(new, ["weather_id"], "loaded_at")
+    kept = latest_per_key(new, ["weather_id"], "loaded_at", batch.count())
     return versions.merge(by_date(kept), path, ["weather_id"], "measured_at", PARTITION)
 
 
@@ -172,7 +172,7 @@ def missing_hours(keyed: DataFrame, fact: DataFrame) -> DataFrame:
     stored = fact.select(F.col("city_name").alias("_name"), F.col("weather_id").alias("_id")).distinct()
     same = F.col("city_name").eqNullSafe(F.col("_name")) & (F.col("weather_id") == F.col("_id"))
     missing = keyed.where(F.col("measured_at").isNotNull()).join(stored, same, "left_anti")
-    return latest_per_key(missing, ["city_name", "weather_id"], "loaded_at")
+    return latest_per_key(missing, ["city_name", "weather_id"], "loaded_at", keyed.count())
 
 
 # --------------------------------------------------------------------------

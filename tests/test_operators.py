@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from meteoframe.operators import windows
 from meteoframe.operators.incremental import admit_newer, latest_per_key, upsert
 from meteoframe.operators.quality import below, freshness, null_rows, outside, repeated_values
 from meteoframe.operators.ranking import with_ranks
@@ -218,3 +219,11 @@ def test_trends_of_places_windowed_whole_and_in_blocks_are_equal(spark):
     whole, cut = [trends(readings, whole_rows=n) for n in (1 << 20, 0)]
     assert_same_rows(spark_rows(whole), spark_rows(cut))
     assert whole.count() == 850
+
+
+def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 100)
+    rows = spark.range(4000).selectExpr("id % 2000 AS k", "id AS version")
+    latest = latest_per_key(rows, ["k"], "version", rows.count())
+    assert sorted(row.version for row in latest.collect()) == list(range(2000, 4000))
+    assert latest.select(F.spark_partition_id()).distinct().count() == 40
