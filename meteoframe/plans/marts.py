@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meteoframe.functions.casts import local_date
 from meteoframe.functions.exact import as_decimal, beyond_decimal, decimal_sum, exact_avg, exact_sum, finish_mean, nan_count, rest_sum, whole
 from meteoframe.operators.ranking import with_ranks
-from meteoframe.operators.windows import Rolling, null_safe_join, positions, rolling_rows, rolling_time
+from meteoframe.operators.windows import Rolling, dealt_out, null_safe_join, positions, rolling_rows, rolling_time
 from meteoframe.plans.fact import FACT_SQL, LATEST_LOADS_SQL, fact_from_source, latest_loads
 from meteoframe.sources.sinks import workspace, write_table
 
@@ -133,8 +133,9 @@ def trends(fact: DataFrame, whole_rows: int = WHOLE_ROWS) -> DataFrame:
     """
     sizes = fact.groupBy("city_name").agg(F.count(F.lit(1)).alias("_n_rows"))
     large = F.broadcast(sizes.where(F.col("_n_rows") > whole_rows).select("city_name"))
+    small = null_safe_join(fact, large, ["city_name"], "left_anti")
     rolled = [
-        _rolled_whole(null_safe_join(fact, large, ["city_name"], "left_anti")),
+        _rolled_whole(dealt_out(small, fact.count(), "city_name")),
         _rolled_in_blocks(null_safe_join(fact, large, ["city_name"], "left_semi")),
     ]
     change = (F.col("temperature_c") - F.col("temperature_previous_hour_c")).alias("temperature_change_c")
