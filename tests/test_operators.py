@@ -227,3 +227,13 @@ def test_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
     latest = latest_per_key(rows, ["k"], "version", rows.count())
     assert sorted(row.version for row in latest.collect()) == list(range(2000, 4000))
     assert latest.select(F.spark_partition_id()).distinct().count() == 40
+
+
+def test_places_of_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 50)
+    rows = [
+        (f"place {n % 50}", "1.0", "2.0", "UTC", f"2025-01-01T{n // 50:02d}:00", "1.5", "50", "0.0", "1", "3.0", "90", T0) for n in range(1000)
+    ]
+    rolled = trends(keyed_readings(spark.createDataFrame(rows, schemas.RAW_WEATHER)))
+    assert rolled.count() == 1000
+    assert rolled.select(F.spark_partition_id()).distinct().count() > 8
