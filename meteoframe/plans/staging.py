@@ -93,7 +93,7 @@ _NUMBER = f"trim(RAW) RLIKE r'{NUMBER_PATTERN}'"
 _VIEW_CASTS = {
     safe_double: f"CASE WHEN {_NUMBER} THEN try_cast(trim(RAW) AS DOUBLE) WHEN lower(trim(RAW)) = 'nan' THEN double('NaN') END",
     safe_whole: f"CASE WHEN {_NUMBER} THEN try_cast(try_cast(trim(RAW) AS DECIMAL(38,0)) AS BIGINT) END",
-    safe_timestamp: f"CASE WHEN translate(RAW, 'T', ' ') RLIKE r'{TIMESTAMP_PATTERN}' THEN try_cast(translate(RAW, 'T', ' ') AS TIMESTAMP_NTZ) END",
+    safe_timestamp: f"CASE WHEN RAW RLIKE r'{TIMESTAMP_PATTERN}' THEN try_cast(RAW AS TIMESTAMP_NTZ) END",
 }
 
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from meteoframe.functions.casts import safe_timestamp
 from meteoframe.plans import ingest
 from meteoframe.sources import schemas
 
@@ -78,6 +79,22 @@ def _replies(spark, bodies, status=200):
     return spark.createDataFrame(rows, schemas.RESPONSES)
 
 
+def test_coordinates_are_printed_once_a_reply(spark):
+    # Made-up reply with two hours.
+    body = json.dumps({"hourly": {a: [1, 2] for a in ARRAYS}})
+    rows = ingest.flatten(ingest.parse_replies(_replies(spark, [body])))
+    assert [(r.latitude, r.longitude, r.temperature_2m) for r in rows.collect()] == [("47.31", "-0.5", "1"), ("47.31", "-0.5", "2")]
+    by_hour = rows._jdf.queryExecution().optimizedPlan().toString().split("Generate posexplode")[0]
+    assert "AS latitude" not in by_hour and "AS longitude" not in by_hour
+
+
+def test_time_cast_reads_the_text_as_it_is(spark):
+    texts = ["2026-01-01T10:00", "2026-01-01 10:00:30", "2026-01-01TT10:00", "2026-01-01", "2026-02-30T10:00"]
+    cast = spark.createDataFrame([(t,) for t in texts], "t string").select(safe_timestamp("t").alias("at"))
+    assert [r["at"] for r in cast.collect()] == [dt.datetime(2026, 1, 1, 10), dt.datetime(2026, 1, 1, 10, 0, 30), None, None, None]
+    assert "translate" not in cast._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _body(**arrays):
     # Made-up reply for the test; only its shape matters.
     hourly = {a: arrays.get(a, [1.5, None, 3]) for a in ARRAYS if a not in arrays.get("_drop", [])}
