stream_weather_trends: tasks hold fewer rows, so nothing spills

Symptom: on 9.6 million readings, with 4 GB for 8 tasks, stream_weather_trends spilled 3,741 MB of memory (780 MB on disk). It also ran out of room sooner the larger the table was.
Evidence: two steps spilled. The landing write sorted all rows of a scan task by bucket folder (1,527 MB), and the trends write sorted rows that the windows had just sorted, in few tasks of over a million rows each (2,215 MB).
Fix: keyed rows land without bucket folders, so they are not sorted. Trends are dealt out to a multiple of the bucket count, half as many rows to a task, and each task writes one bucket. Blocks of very large places get more tasks as well. The first refresh no longer looks up which places are new. Now a refresh of a few late places reads the landed rows of all places, and a stream that landed rows in the old layout needs a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2214 -> 1778 s, shuffle 2.54 -> 2.61 GB, spill 2.12 -> 0.00 GB, read 4.39 -> 4.95 GB, longest task 66 -> 67 s, peak JVM execution memory of a task 1376 -> 252 MB; at 6 GB of input CPU 11248 -> 7942 s, shuffle 26.39 -> 15.14 GB, spill 8.60 -> 0.00 GB, read 19.76 -> 29.50 GB, longest task 101 -> 64 s, peak JVM execution memory of a task 1510 -> 805 MB; with hot keys, at 1 GB of input CPU 2098 -> 1823 s, shuffle 7.53 -> 5.17 GB, spill 2.50 -> 0.00 GB, read 4.10 -> 5.66 GB, longest task 52 -> 63 s, peak JVM execution memory of a task 1477 -> 268 MB.

@@ -53,12 +53,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 TASK_ROWS = 1 << 20
 
 
-def dealt_out(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+def dealt_out(df: DataFrame, n_rows: int, *keys: str, buckets: int = 0) -> DataFrame:
     """``df`` (at most ``n_rows`` rows) with equal ``keys`` in one task, and more tasks the more rows there are.
 
     What a task sorts thus stays in memory, however large the table.  If the
     session's number of shuffle partitions is enough, Spark deals out the rows.
+
+    ``buckets`` is for rows that are then written into a folder for each hash
+    bucket of ``keys``.  The number of tasks is a multiple of it, so a task
+    writes into one folder.  The write sorts the rows once more, so a task gets
+    half as many.
     """
+    if buckets:
+        return df.repartition(buckets * max(1, -(-2 * n_rows // (TASK_ROWS * buckets))), *keys)
     n_tasks = -(-n_rows // TASK_ROWS)
     if n_tasks <= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return df
@@ -139,6 +146,7 @@ def rolling_rows(
     measures: list[Rolling],
     block_rows: int = 8192,
     chunk_rows: int = 1024,
+    n_rows: int = 0,
 ) -> DataFrame:
     """Row-count frames over rows positioned by :func:`positions`; returns
     one row per original row (copies expanded) with the measures.
@@ -147,7 +155,11 @@ def rolling_rows(
     ``chunk_rows``; chunk rows are shuffled to their block of ``block_rows``
     positions (a chunk touching the last frame-length positions of a block is
     also sent to the next block as its halo) and only then expanded to rows,
-    so no task holds more than a block and its halo.
+    so no window holds more than a block and its halo.
+
+    A task gets several blocks.  ``n_rows``, the number of original rows, keeps
+    the rows that a task sorts from growing with the table: Spark judges tasks by
+    their shuffled bytes, which are few for rows that are still to be expanded.
     """
     reach = max(m.preceding for m in measures)
     block_rows = max(block_rows, 2 * reach)
@@ -165,7 +177,10 @@ def rolling_rows(
     in_halo = F.col("_hi") > (block + 1) * block_rows - reach
     blocks = F.when(in_halo, F.array(block, block + 1)).otherwise(F.array(block))
     chunks = chunks.withColumn("_own_block", block).withColumn("_block", F.explode(blocks))
-    rows = chunks.repartition(*group, "_block").withColumn("_pos", F.explode(F.sequence("_lo", "_hi")))
+    # These rows are wide, and a partitioned write sorts them once more.
+    n_tasks = -(-4 * n_rows // TASK_ROWS)
+    dealt = chunks.repartition(*([n_tasks] if n_tasks > 1 else []), *group, "_block")
+    rows = dealt.withColumn("_pos", F.explode(F.sequence("_lo", "_hi")))
     w = Window.partitionBy(*group, "_block").orderBy("_pos")
     out = rows.select("*", *[m.over(w).alias(m.name) for m in measures])
     helpers = ["_block", "_own_block", "_chunk", "_lo", "_hi", "_first", "_copies"]

@@ -124,19 +124,22 @@ TREND_MEASURES = [
 WHOLE_ROWS = 1 << 18
 
 
-def trends(fact: DataFrame, whole_rows: int = WHOLE_ROWS) -> DataFrame:
+def trends(fact: DataFrame, whole_rows: int = WHOLE_ROWS, buckets: int = 0) -> DataFrame:
     """Per-row trend measures per place name over row-count frames.
 
     Names with up to ``whole_rows`` rows are windowed whole, so their rows are
     shuffled once.  The others, at most one for every ``whole_rows`` rows of the
-    fact, are cut into blocks.
+    fact, are cut into blocks.  ``buckets`` is the number of folders, by hash of
+    the name, that the result is written into (see :func:`dealt_out`).
     """
     sizes = fact.groupBy("city_name").agg(F.count(F.lit(1)).alias("_n_rows"))
-    large = F.broadcast(sizes.where(F.col("_n_rows") > whole_rows).select("city_name"))
+    is_large = F.col("_n_rows") > whole_rows
+    large = F.broadcast(sizes.where(is_large).select("city_name"))
+    n_small, n_large = sizes.agg(*[F.coalesce(F.sum(F.when(size, F.col("_n_rows"))), F.lit(0)) for size in (~is_large, is_large)]).first()
     small = null_safe_join(fact, large, ["city_name"], "left_anti")
     rolled = [
-        _rolled_whole(dealt_out(small, fact.count(), "city_name")),
-        _rolled_in_blocks(null_safe_join(fact, large, ["city_name"], "left_semi")),
+        _rolled_whole(dealt_out(small, n_small, "city_name", buckets=buckets)),
+        _rolled_in_blocks(null_safe_join(fact, large, ["city_name"], "left_semi"), n_large),
     ]
     change = (F.col("temperature_c") - F.col("temperature_previous_hour_c")).alias("temperature_change_c")
     small, cut = [rows.select("*", change).select(*TREND_COLUMNS) for rows in rolled]
@@ -153,8 +156,8 @@ def _rolled_whole(fact: DataFrame) -> DataFrame:
     return rolled.withColumn("temperature_overall_avg_c", mean)
 
 
-def _rolled_in_blocks(fact: DataFrame) -> DataFrame:
-    """Trend measures with no place name's history in one task.
+def _rolled_in_blocks(fact: DataFrame, n_rows: int) -> DataFrame:
+    """Trend measures of ``n_rows`` rows with no place name's history in one task.
 
     Rows are positioned per name (identical rows collapsed, pieces of one
     place-hour) and windowed in blocks with a halo of 167 rows.  The name's overall mean comes from the
@@ -179,7 +182,7 @@ def _rolled_in_blocks(fact: DataFrame) -> DataFrame:
             )
         },
     )
-    return rolling_rows(positioned, ["city_name"], TREND_MEASURES)
+    return rolling_rows(positioned, ["city_name"], TREND_MEASURES, n_rows=n_rows)
 
 
 TIME_TREND_COLUMNS = [

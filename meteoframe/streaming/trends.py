@@ -1,10 +1,9 @@
 """Trend measures kept current as raw rows stream in.
 
-The stream lands keyed rows partitioned by a hash bucket of the place name.
-A refresh then recomputes the trends of only the place names that received
-rows since the last refresh (from their whole history, so their windows are
-complete) and replaces those names' rows in their bucket partitions of the
-trends table.  Late rows
+The stream lands keyed rows as they come.  A refresh then recomputes the trends
+of only the place names that received rows since the last refresh (from their
+whole history, so their windows are complete) and replaces those names' rows in
+the trends table, which is partitioned by a hash bucket of the name.  Late rows
 therefore update the later rows of their place.  A refresh stopped before it
 records its progress is simply redone: rewriting a bucket is idempotent.
 """
@@ -30,8 +29,11 @@ DEFAULT_BUCKETS = 64
 
 
 def bucket_of(name: str, buckets: int) -> Column:
-    """Hash bucket of a place name (NULL names share one bucket)."""
-    return F.pmod(F.xxhash64(F.col(name)), F.lit(buckets))
+    """Hash bucket of a place name (NULL names share one bucket).
+
+    Spark deals out rows by the same hash, so a task of a multiple of ``buckets``
+    tasks has rows of one bucket."""
+    return F.pmod(F.hash(F.col(name)), F.lit(buckets))
 
 
 def refresh_trends(
@@ -52,18 +54,20 @@ def refresh_trends(
         last = spark.read.parquet(progress_path).agg(F.max(BATCH_TIME)).first()[0]
         if last is not None:
             fresh = keyed.where(F.col(BATCH_TIME) > F.lit(last))
-    names = fresh.select("city_name", BUCKET).distinct()
+    names = fresh.select("city_name").distinct()
     n = names.count()
     if n == 0:
         return 0
     newest = fresh.agg(F.max(BATCH_TIME).alias(BATCH_TIME))
-    # At most `buckets` rows: a broadcast that also prunes bucket partitions.
-    touched_buckets = F.broadcast(names.select(BUCKET).distinct())
-    rows = null_safe_join(keyed.join(touched_buckets, BUCKET, "left_semi"), names, ["city_name", BUCKET], "left_semi")
-    rebuilt = trends(rows.select(*schemas.FACT_COLUMNS)).withColumn(BUCKET, bucket_of("city_name", buckets))
+    # Before the first refresh every name is new.
+    rows = keyed if fresh is keyed else null_safe_join(keyed, names, ["city_name"], "left_semi")
+    bucket = bucket_of("city_name", buckets).alias(BUCKET)
+    rebuilt = trends(rows.select(*schemas.FACT_COLUMNS), buckets=buckets).select("*", bucket)
     if exists(spark, trends_path):
+        # At most `buckets` rows: a broadcast that also prunes bucket partitions.
+        touched_buckets = F.broadcast(names.select(bucket).distinct())
         stored = spark.read.parquet(trends_path).join(touched_buckets, BUCKET, "left_semi")
-        kept = null_safe_join(stored, names, ["city_name", BUCKET], "left_anti").select(*rebuilt.columns)
+        kept = null_safe_join(stored, names, ["city_name"], "left_anti").select(*rebuilt.columns)
         rebuilt = rebuilt.unionByName(kept)
     overwrite_partitions(rebuilt, trends_path, [BUCKET])
     append_table(newest, progress_path)
@@ -79,11 +83,9 @@ def stream_weather_trends(
 ) -> DataFrame:
     """Land new raw rows and refresh the trends of the places they touch."""
     out = output_dir or workspace(spark, "stream_weather_trends")
-    stream = (
-        keyed_readings(raw_changes(spark, source_dir, max_files_per_trigger))
-        .withColumn(BUCKET, bucket_of("city_name", buckets))
-        .withColumn(BATCH_TIME, F.current_timestamp())
-    )
-    run_available(stream, f"{out}/keyed", f"{out}/_checkpoint", partition_by=[BUCKET])
+    stream = keyed_readings(raw_changes(spark, source_dir, max_files_per_trigger)).withColumn(BATCH_TIME, F.current_timestamp())
+    # No folder per bucket: a partitioned write sorts each task's rows, and a task
+    # that reads a large table gets more of them than fit in memory.
+    run_available(stream, f"{out}/keyed", f"{out}/_checkpoint")
     refresh_trends(spark, f"{out}/keyed", f"{out}/trends", f"{out}/refreshed", buckets)
     return spark.read.parquet(f"{out}/trends").select(*TREND_COLUMNS)

@@ -237,3 +237,14 @@ def test_places_of_large_tables_are_dealt_out_to_more_tasks(spark, monkeypatch):
     rolled = trends(keyed_readings(spark.createDataFrame(rows, schemas.RAW_WEATHER)))
     assert rolled.count() == 1000
     assert rolled.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_blocks_of_large_places_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_ROWS", 400)
+    # Made-up readings of one place: the copies of a row are few bytes until they are expanded.
+    rows = spark.range(20).selectExpr("'a' AS g", "id AS t", "double(id) AS x", "1000L AS _copies", "id * 1000 + 1 AS _first")
+    measures = [Rolling("before", "lag", "x", 1)]
+    few, many = [rolling_rows(rows, ["g"], measures, block_rows=1024, n_rows=n) for n in (0, 20000)]
+    assert_same_rows(spark_rows(few), spark_rows(many))
+    tasks = [rolled.select(F.spark_partition_id()).distinct().count() for rolled in (few, many)]
+    assert tasks[1] > 8 >= tasks[0]

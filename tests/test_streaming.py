@@ -1,5 +1,7 @@
 """Streaming jobs over several arriving files, with restarts."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
@@ -146,3 +148,29 @@ def test_landed_rows_are_written_without_a_folder_for_each_micro_batch(spark, sm
     stream_fact.land_keyed(spark, small_dir, scratch)
     assert not [name for name in subfolders(spark, f"{scratch}/landed") if "=" in name]
     assert stream_fact.landed(spark, scratch).count() == tables.raw_weather(spark, small_dir).count()
+
+
+def test_trends_land_without_a_folder_for_each_bucket(spark, small_dir, scratch):
+    # Such folders make every task sort all its rows before it writes.
+    trends.stream_weather_trends(spark, small_dir, scratch, buckets=4)
+    assert not [name for name in subfolders(spark, f"{scratch}/keyed") if "=" in name]
+    assert len([name for name in subfolders(spark, f"{scratch}/trends") if "=" in name]) == 4
+
+
+def test_trends_of_new_rows_without_a_name_and_of_repeated_rows(spark, scratch):
+    # Made-up readings of three places, one without a name.
+    row = lambda name, hour, t: (name, "1.0", "2.0", "UTC", f"2025-01-01T{hour:02d}:00", t, "50", "0.0", "1", "3.0", "90", dt.datetime(2025, 1, 2))
+    first = [row(name, hour, str(hour)) for name in (None, "Ash", "Elm") for hour in (3, 4, 5)]
+    later = [row(None, 1, "9.5"), row(None, 1, "9.5"), row("Ash", 4, None)]
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for rows in (first, later, []):
+        _arrive(spark.createDataFrame(rows, schemas.RAW_WEATHER), src)
+        got = trends.stream_weather_trends(spark, src, out, buckets=4)
+        assert_same_rows(spark_rows(got), spark_rows(marts.trends(fact.keyed_readings(_batch_view(spark, src)))))
+    assert got.count() == 12
+
+
+def test_a_task_has_trends_of_one_bucket(spark, small_dir):
+    rolled = marts.trends(fact.fact_from_source(spark, small_dir), buckets=4)
+    places = rolled.select(F.spark_partition_id().alias("task"), trends.bucket_of("city_name", 4).alias("bucket")).distinct()
+    assert places.count() == places.select("task").distinct().count() == 4
