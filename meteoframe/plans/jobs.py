@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Optional
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.casts import ntz_literal
@@ -20,6 +22,19 @@ from meteoframe.sources import schemas, tables, versions
 from meteoframe.sources.sinks import layer_namespace, name_table, name_view, publish_table, publish_view, workspace
 
 
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` computed once and kept on the executors' disks inside the block.
+
+    It is dropped even if the block fails: a later run in the session would
+    otherwise read the old rows."""
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def hourly_job(
     spark: SparkSession,
     replies: DataFrame,
@@ -59,15 +74,15 @@ def refresh(
     VAULT, QUALITY); staged relations are views.  Check failures are reported, never raised, and remove no
     rows.  Returns (relation, n_rows) for every relation written.
 
-    The fact is written once and every later relation reads it back, so the
-    staging casts and key hashing run once per refresh.
+    The fact is written once and the marts read it back, so the key hashing runs
+    once per refresh.  The vault is built from one pass over the staged readings.
     """
     counts: list[tuple[str, int]] = []
 
-    def save(df: DataFrame, name: str, layer: str) -> DataFrame:
-        out = spark.read.parquet(publish_table(df, warehouse, name, layer))
-        counts.append((name, out.count()))
-        return out
+    def save(df: DataFrame, name: str, layer: str) -> None:
+        written = Observation()
+        publish_table(df.observe(written, F.count(F.lit(1)).alias("n_rows")), warehouse, name, layer)
+        counts.append((name, written.get["n_rows"]))
 
     places = staging.stage_places(
         tables.load_seed(spark, tables.table_path(spark, source_dir, "locations"), schemas.LOCATIONS)
@@ -81,21 +96,22 @@ def refresh(
     )
     raw = tables.raw_weather(spark, source_dir)
     staged = publish_view(staging.stage_readings(raw), "stg_weather")
-    counts.append(("stg_weather", staged.count()))
+    with stored(vault.observed(staged)) as seen:
+        counts.append(("stg_weather", seen.agg(F.coalesce(F.sum("n_readings"), F.lit(0))).first()[0]))
 
-    fact_path = f"{warehouse}/{layer_namespace('marts')}/mart_weather_current"
-    new_rows = keyed_readings(raw)
-    update_fact_table(spark, fact_path, new_rows)
-    fact = read_fact(spark, fact_path)
-    counts.append(("mart_weather_current", fact.count()))
+        fact_path = f"{warehouse}/{layer_namespace('marts')}/mart_weather_current"
+        new_rows = keyed_readings(raw)
+        update_fact_table(spark, fact_path, new_rows)
+        fact = read_fact(spark, fact_path)
+        counts.append(("mart_weather_current", versions.latest(versions.entries(spark, fact_path))[0]))
 
-    save(marts.trends(fact), "mart_weather_trends", "marts")
-    save(marts.rank_cities(marts.city_statistics(fact)), "mart_city_rankings", "marts")
-    save(summarize_days(fact, backend_factory), "mart_weather_summary", "marts")
+        save(marts.trends(fact), "mart_weather_trends", "marts")
+        save(marts.rank_cities(marts.city_statistics(fact)), "mart_city_rankings", "marts")
+        save(summarize_days(fact, backend_factory), "mart_weather_summary", "marts")
 
-    save(vault.city_hub(staged, as_of), "hub_city", "vault")
-    save(vault.condition_hub(staged, as_of), "hub_weather_condition", "vault")
-    save(vault.city_condition_link(staged, as_of), "link_city_condition", "vault")
+        save(vault.city_hub(seen, as_of), "hub_city", "vault")
+        save(vault.condition_hub(seen, as_of), "hub_weather_condition", "vault")
+        save(vault.city_condition_link(seen, as_of), "link_city_condition", "vault")
     save(quality.report(staged, places), "quality_report", "quality")
     return spark.createDataFrame(counts, "relation string, n_rows bigint")
 

@@ -133,12 +133,14 @@ def trends(fact: DataFrame, whole_rows: int = WHOLE_ROWS, buckets: int = 0) -> D
     the name, that the result is written into (see :func:`dealt_out`).
     """
     sizes = fact.groupBy("city_name").agg(F.count(F.lit(1)).alias("_n_rows"))
-    is_large = F.col("_n_rows") > whole_rows
-    large = F.broadcast(sizes.where(is_large).select("city_name"))
-    n_small, n_large = sizes.agg(*[F.coalesce(F.sum(F.when(size, F.col("_n_rows"))), F.lit(0)) for size in (~is_large, is_large)]).first()
+    # The few names of large places are listed once, for both sides of the cut.
+    cut_names = F.collect_list(F.when(F.col("_n_rows") > whole_rows, F.struct("city_name", "_n_rows")))
+    n_rows, names = sizes.agg(F.coalesce(F.sum("_n_rows"), F.lit(0)), cut_names).first()
+    n_large = sum(size for _, size in names)
+    large = F.broadcast(fact.sparkSession.createDataFrame([(name,) for name, _ in names], "city_name string"))
     small = null_safe_join(fact, large, ["city_name"], "left_anti")
     rolled = [
-        _rolled_whole(dealt_out(small, n_small, "city_name", buckets=buckets)),
+        _rolled_whole(dealt_out(small, n_rows - n_large, "city_name", buckets=buckets)),
         _rolled_in_blocks(null_safe_join(fact, large, ["city_name"], "left_semi"), n_large),
     ]
     change = (F.col("temperature_c") - F.col("temperature_previous_hour_c")).alias("temperature_change_c")

@@ -48,6 +48,16 @@ def _stamp(df: DataFrame, staged: DataFrame, as_of: dt.datetime | None) -> DataF
     return df.drop("load_date").crossJoin(F.broadcast(newest)).select(*df.columns)
 
 
+def observed(staged: DataFrame) -> DataFrame:
+    """What the hubs and the link need of the readings: one row per distinct
+    (name, latitude, longitude, code), its newest load and its readings.
+
+    They are the same whether built from the readings or from these few rows."""
+    return staged.groupBy("city_name", "latitude", "longitude", "weather_code").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_readings")
+    )
+
+
 def city_hub(staged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One row per distinct (name, latitude, longitude), keyed on the name."""
     out = hub(staged, ["city_name"], ["city_name", "latitude", "longitude"], "hub_city_hk", _load_date(as_of), SOURCE)

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from meteoframe.plans import history, ingest, jobs, staging, summary
+from compare import assert_same_rows, spark_rows
+from meteoframe.plans import history, ingest, jobs, staging, summary, vault
 from meteoframe.plans.staging import TYPED_COLUMNS, stage_readings
 from meteoframe.sources import schemas, tables
 
@@ -124,3 +125,57 @@ def test_prompt_counts_values_of_any_size(spark):
     number = lambda label: float(prompts["Ash"].split(f"{label}=")[1].split("mm")[0].split("kmh")[0])
     assert (number("Precipitation"), number("AvgWind")) == (2e30, 1.5e40)
     assert prompts["Elm"].endswith("AvgTemp=1.0C, MaxTemp=1.0C, MinTemp=1.0C, Precipitation=0.3mm, AvgWind=3.0kmh")
+
+
+VAULT = (vault.city_hub, vault.condition_hub, vault.city_condition_link)
+
+
+def test_refresh_reads_the_readings_once_for_the_vault(spark, small_dir, scratch, monkeypatch):
+    plans = []
+
+    def noted(build):
+        def wrapper(staged, as_of=None):
+            out = build(staged, as_of)
+            plans.append(out._jdf.queryExecution().executedPlan().toString())
+            return out
+
+        return wrapper
+
+    for build in VAULT:
+        monkeypatch.setattr(vault, build.__name__, noted(build))
+    jobs.refresh(spark, small_dir, scratch)
+    assert len(plans) == 3 and all("InMemoryTableScan" in plan for plan in plans)
+
+
+def test_vault_from_observed_rows_equals_vault_from_readings(spark):
+    # Made-up readings with repeated rows, no name, no code, NaN and both zeros.
+    at = dt.datetime(2025, 1, 1)
+    rows = [
+        ("Ash", "0.0", "1.0", "3", at), ("Ash", "-0.0", "1.0", "3", at + dt.timedelta(hours=1)), ("Ash", "nan", "1.0", None, at),
+        (None, None, None, "3", at), (None, None, None, "3", at), ("Elm", "2.0", "1.0", "x", None),
+    ]
+    raw = spark.createDataFrame(
+        [(name, lat, long, "UTC", "2025-01-01T00:00", "1.5", "50", "0.0", code, "3.0", "90", when) for name, lat, long, code, when in rows],
+        schemas.RAW_WEATHER,
+    )
+    for readings in (raw, raw.where("loaded_at IS NULL"), raw.limit(0)):
+        staged = stage_readings(readings)
+        for build in VAULT:
+            assert_same_rows(spark_rows(build(vault.observed(staged))), spark_rows(build(staged)))
+
+
+def test_refresh_of_empty_tables_and_a_second_refresh(spark, small_dir, scratch):
+    for name, schema in (("raw_weather", schemas.RAW_WEATHER), ("locations", schemas.LOCATIONS), ("weather_codes", schemas.WEATHER_CODES)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/empty/{name}")
+    report = {r["relation"]: r["n_rows"] for r in jobs.refresh(spark, f"{scratch}/empty", f"{scratch}/w").collect()}
+    assert report.pop("quality_report") == 11 and set(report.values()) == {0}
+    first, second = [jobs.refresh(spark, small_dir, f"{scratch}/w").collect() for _ in range(2)]
+    assert first == second
+
+
+def test_stored_rows_are_dropped_after_a_failure(spark, small_dir, scratch, monkeypatch):
+    # Rows kept from a failed run would hide what other sessions add to the tables.
+    monkeypatch.setattr(jobs, "update_fact_table", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.refresh(spark, small_dir, scratch)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -67,6 +67,11 @@ def test_readings_are_shuffled_once_for_the_trends_of_small_places(spark, small_
     assert places.count("Exchange hashpartitioning(city_name") == 1 and places.count("Exchange") == 1
 
 
+def test_trends_look_for_large_places_once(spark, small_dir):
+    # One scan for the places windowed whole, two shared ones for the others.
+    assert _plan(marts.trends(fact.fact_from_source(spark, small_dir))).count("FileScan") == 3
+
+
 def test_latest_loads_are_shuffled_once_and_not_collected_before(spark, small_dir):
     stages = _stages(fact.dedup_latest_readings(spark, small_dir))
     assert len(stages) == 2 and "Aggregate" not in stages[1]
