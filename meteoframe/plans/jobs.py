@@ -170,14 +170,16 @@ def publish(
 def apply_new_loads(spark: SparkSession, raw_path: str, fact_path: str) -> None:
     """Apply every load of the raw table that came after those in the fact, oldest first.
 
-    A load that an earlier run landed but could not apply is thus caught up."""
+    A load that an earlier run landed but could not apply is thus caught up.  The
+    raw table is read once, however many loads are new."""
     raw = tables.read_table(spark, raw_path, schemas.RAW_WEATHER)
     done = versions.applied(versions.entries(spark, fact_path))
     last = dt.datetime.fromisoformat(max(done)) if done else read_fact(spark, fact_path).agg(F.max("loaded_at")).first()[0]
     new = raw if last is None else raw.where(F.col("loaded_at") > ntz_literal(last))
-    for load in sorted(row[0] for row in new.select("loaded_at").distinct().collect()):
-        batch = keyed_readings(raw.where(F.col("loaded_at") == ntz_literal(load)))
-        update_fact_table(spark, fact_path, batch, name=load.isoformat(timespec="microseconds"))
+    with stored(new):
+        for load in sorted(row[0] for row in new.select("loaded_at").distinct().collect()):
+            batch = keyed_readings(new.where(F.col("loaded_at") == ntz_literal(load)))
+            update_fact_table(spark, fact_path, batch, name=load.isoformat(timespec="microseconds"))
 
 
 def run_schedule(spark: SparkSession, source_dir: str, warehouse: str, ingest: Callable[[], DataFrame], backend_factory=None) -> DataFrame:
@@ -206,9 +208,10 @@ def run_schedule(spark: SparkSession, source_dir: str, warehouse: str, ingest: C
         publish_table(marts.trends(fact), warehouse, "mart_weather_trends", "marts")
         publish_table(marts.rank_cities(marts.city_statistics(fact)), warehouse, "mart_city_rankings", "marts")
         publish_table(summarize_days(fact, backend_factory), warehouse, "mart_weather_summary", "marts")
-        publish_table(vault.city_hub(staged()), warehouse, "hub_city", "vault")
-        publish_table(vault.condition_hub(staged()), warehouse, "hub_weather_condition", "vault")
-        publish_table(vault.city_condition_link(staged()), warehouse, "link_city_condition", "vault")
+        with stored(vault.observed(staged())) as seen:
+            publish_table(vault.city_hub(seen), warehouse, "hub_city", "vault")
+            publish_table(vault.condition_hub(seen), warehouse, "hub_weather_condition", "vault")
+            publish_table(vault.city_condition_link(seen), warehouse, "link_city_condition", "vault")
         return 0, versions.latest(versions.entries(spark, fact_path))[0]
 
     def test() -> tuple[int, int]:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from meteoframe.plans import history, ingest, jobs, staging, summary, vault
 from meteoframe.plans.staging import TYPED_COLUMNS, stage_readings
-from meteoframe.sources import schemas, tables
+from meteoframe.plans.fact import fact_from_source, read_fact, write_fact
+from meteoframe.sources import schemas, tables, versions
 
 ARRAYS = schemas.HOURLY_ARRAYS
 
@@ -179,3 +180,23 @@ def test_stored_rows_are_dropped_after_a_failure(spark, small_dir, scratch, monk
     with pytest.raises(ZeroDivisionError):
         jobs.refresh(spark, small_dir, scratch)
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_new_loads_are_read_once(spark, small_dir, scratch, monkeypatch):
+    raw = tables.raw_weather(spark, small_dir)
+    *_, last, before, newest = sorted(r[0] for r in raw.select("loaded_at").distinct().collect())
+    fact_path, plans, update = f"{scratch}/fact", [], jobs.update_fact_table
+    write_fact(fact_from_source(spark, small_dir).where(F.col("loaded_at") <= F.lit(last).cast("timestamp_ntz")), fact_path)
+    known = read_fact(spark, fact_path).count()
+
+    def noted(session, path, batch, **options):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        return update(session, path, batch, **options)
+
+    monkeypatch.setattr(jobs, "update_fact_table", noted)
+    for _ in range(2):
+        jobs.apply_new_loads(spark, tables.table_path(spark, small_dir, "raw_weather"), fact_path)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+    assert versions.applied(versions.entries(spark, fact_path)) == {t.isoformat(timespec="microseconds") for t in (before, newest)}
+    assert read_fact(spark, fact_path).count() >= known
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
